@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "8192",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 OUTPUT_DIR_KEY = "reckon.output.dir"
@@ -39,10 +40,12 @@ def build_session(master: str = "local[*]", app: str = "reckon",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder named by the cluster.
+    """The reliable checkpoint folder of the session.
 
-    Jobs cut long lineages with ``DataFrame.checkpoint()``; the folder comes from
-    ``spark.checkpoint.dir`` (shared storage on a cluster).
+    Jobs cut long lineages with ``DataFrame.checkpoint()``. The folder is the one
+    already set on the context, else ``spark.checkpoint.dir`` (shared storage on a
+    cluster), else a folder under the session's output root, which a cluster
+    also keeps on shared storage.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,8 +53,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running this job")
+        configured = os.path.join(output_root(spark), "_checkpoints", sc.applicationId)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
