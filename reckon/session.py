@@ -78,3 +78,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return os.path.join(output_root(spark), job, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Modules whose functions run inside Arrow tasks call this at import, so the
+    tasks work on executors where the package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
