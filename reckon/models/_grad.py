@@ -1,0 +1,245 @@
+"""Reverse-mode gradients over NumPy arrays, private to the model trainers.
+
+Only the handful of operations the click and multi-task models use: matrix
+products, element-wise arithmetic with broadcasting, ReLU, dropout, row gathers
+from embedding tables, concatenation, reductions, softmax and the sigmoid
+log loss. Each ``Node`` keeps its value, its parents and how to pass a
+gradient back to them.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+class Node:
+    __slots__ = ("value", "grad", "parents", "back", "sparse_rows")
+
+    def __init__(self, value, parents=(), back=None):
+        self.value = np.asarray(value, dtype=np.float64)
+        self.grad = None
+        self.parents = parents
+        self.back = back
+        self.sparse_rows = None
+
+    @property
+    def shape(self):
+        return self.value.shape
+
+    def __add__(self, other):
+        return add(self, other)
+
+    def __mul__(self, other):
+        return mul(self, other)
+
+    def __sub__(self, other):
+        return add(self, scale(_node(other), -1.0))
+
+
+def _node(x) -> Node:
+    return x if isinstance(x, Node) else Node(x)
+
+
+def _unbroadcast(grad: np.ndarray, shape) -> np.ndarray:
+    while grad.ndim > len(shape):
+        grad = grad.sum(axis=0)
+    for axis, size in enumerate(shape):
+        if size == 1 and grad.shape[axis] != 1:
+            grad = grad.sum(axis=axis, keepdims=True)
+    return grad
+
+
+def _acc(node: Node, g: np.ndarray) -> None:
+    node.grad = g if node.grad is None else node.grad + g
+
+
+def add(a, b) -> Node:
+    a, b = _node(a), _node(b)
+    out = Node(a.value + b.value, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g, a.shape)), _acc(b, _unbroadcast(g, b.shape)))
+    return out
+
+
+def mul(a, b) -> Node:
+    a, b = _node(a), _node(b)
+    out = Node(a.value * b.value, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g * b.value, a.shape)), _acc(b, _unbroadcast(g * a.value, b.shape)))
+    return out
+
+
+def scale(a: Node, c: float) -> Node:
+    out = Node(a.value * c, (a,))
+    out.back = lambda g: _acc(a, g * c)
+    return out
+
+
+def matmul(a: Node, b: Node) -> Node:
+    out = Node(a.value @ b.value, (a, b))
+
+    def back(g):
+        _acc(a, g @ np.swapaxes(b.value, -1, -2))
+        gb = np.swapaxes(a.value, -1, -2) @ g
+        _acc(b, _unbroadcast(gb, b.shape))
+    out.back = back
+    return out
+
+
+def relu(a: Node) -> Node:
+    mask = a.value > 0
+    out = Node(a.value * mask, (a,))
+    out.back = lambda g: _acc(a, g * mask)
+    return out
+
+
+def tanh(a: Node) -> Node:
+    t = np.tanh(a.value)
+    out = Node(t, (a,))
+    out.back = lambda g: _acc(a, g * (1 - t * t))
+    return out
+
+
+def dropout(a: Node, rate: float, rng: np.random.Generator | None) -> Node:
+    """Inverted dropout in training (``rng`` given); identity otherwise."""
+    if rng is None or rate <= 0:
+        return a
+    keep = (rng.random(a.shape) >= rate) / (1.0 - rate)
+    out = Node(a.value * keep, (a,))
+    out.back = lambda g: _acc(a, g * keep)
+    return out
+
+
+def square(a: Node) -> Node:
+    return mul(a, a)
+
+
+def sum_axis(a: Node, axis: int, keepdims: bool = False) -> Node:
+    out = Node(a.value.sum(axis=axis, keepdims=keepdims), (a,))
+
+    def back(g):
+        gg = g if keepdims else np.expand_dims(g, axis)
+        _acc(a, np.broadcast_to(gg, a.shape).copy())
+    out.back = back
+    return out
+
+
+def max_axis(a: Node, axis: int) -> Node:
+    idx = np.argmax(a.value, axis=axis)
+    out = Node(np.take_along_axis(a.value, np.expand_dims(idx, axis), axis).squeeze(axis), (a,))
+
+    def back(g):
+        full = np.zeros(a.shape)
+        np.put_along_axis(full, np.expand_dims(idx, axis), np.expand_dims(g, axis), axis)
+        _acc(a, full)
+    out.back = back
+    return out
+
+
+def concat(nodes: list[Node], axis: int = -1) -> Node:
+    sizes = [n.shape[axis] for n in nodes]
+    out = Node(np.concatenate([n.value for n in nodes], axis=axis), tuple(nodes))
+
+    def back(g):
+        parts = np.split(g, np.cumsum(sizes)[:-1], axis=axis)
+        for n, p in zip(nodes, parts):
+            _acc(n, p)
+    out.back = back
+    return out
+
+
+def reshape(a: Node, shape) -> Node:
+    out = Node(a.value.reshape(shape), (a,))
+    out.back = lambda g: _acc(a, g.reshape(a.shape))
+    return out
+
+
+def transpose(a: Node, axes) -> Node:
+    inv = np.argsort(axes)
+    out = Node(np.transpose(a.value, axes), (a,))
+    out.back = lambda g: _acc(a, np.transpose(g, inv))
+    return out
+
+
+def take(a: Node, index, axis: int) -> Node:
+    """Select positions ``index`` along ``axis`` (a fixed integer array)."""
+    out = Node(np.take(a.value, index, axis=axis), (a,))
+
+    def back(g):
+        full = np.zeros(a.shape)
+        sl = [slice(None)] * a.value.ndim
+        sl[axis] = index
+        np.add.at(full, tuple(sl), g)
+        _acc(a, full)
+    out.back = back
+    return out
+
+
+def gather(table: Node, idx: np.ndarray) -> Node:
+    """Rows of an embedding table; the gradient is kept as (rows, values) for sparse updates."""
+    out = Node(table.value[idx], (table,))
+
+    def back(g):
+        flat_idx = idx.reshape(-1)
+        flat_g = g.reshape(len(flat_idx), -1)
+        rows, inv = np.unique(flat_idx, return_inverse=True)
+        summed = np.zeros((len(rows), flat_g.shape[1]))
+        np.add.at(summed, inv, flat_g)
+        summed = summed.reshape((len(rows),) + table.shape[1:])
+        if table.sparse_rows is None:
+            table.sparse_rows = (rows, summed)
+        else:
+            r0, s0 = table.sparse_rows
+            allr = np.concatenate([r0, rows])
+            alls = np.concatenate([s0, summed])
+            ur, ui = np.unique(allr, return_inverse=True)
+            acc = np.zeros((len(ur),) + table.shape[1:])
+            np.add.at(acc, ui, alls)
+            table.sparse_rows = (ur, acc)
+    out.back = back
+    return out
+
+
+def softmax(a: Node, axis: int = -1) -> Node:
+    z = a.value - a.value.max(axis=axis, keepdims=True)
+    e = np.exp(z)
+    s = e / e.sum(axis=axis, keepdims=True)
+    out = Node(s, (a,))
+    out.back = lambda g: _acc(a, s * (g - (g * s).sum(axis=axis, keepdims=True)))
+    return out
+
+
+def sigmoid_log_loss(logit: Node, y: np.ndarray, weight: np.ndarray | None = None) -> Node:
+    """Mean of log(1 + e^z) − y·z (weighted when ``weight`` is given)."""
+    z = logit.value
+    w = np.ones_like(z) if weight is None else weight
+    denom = max(w.sum(), 1e-12)
+    loss = (np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - y * z) * w
+    out = Node(loss.sum() / denom, (logit,))
+    p = 1.0 / (1.0 + np.exp(-z))
+    out.back = lambda g: _acc(logit, g * (p - y) * w / denom)
+    return out
+
+
+def squared_error(pred: Node, y: np.ndarray, weight: np.ndarray) -> Node:
+    """Σ w·(pred − y)² / Σ w."""
+    d = pred.value - y
+    denom = max(weight.sum(), 1e-12)
+    out = Node((weight * d * d).sum() / denom, (pred,))
+    out.back = lambda g: _acc(pred, g * 2 * d * weight / denom)
+    return out
+
+
+def backward(loss: Node) -> None:
+    order, seen = [], set()
+
+    def visit(n):
+        if id(n) in seen:
+            return
+        seen.add(id(n))
+        for p in n.parents:
+            visit(p)
+        order.append(n)
+    visit(loss)
+    loss.grad = np.ones_like(loss.value)
+    for n in reversed(order):
+        if n.back is not None and n.grad is not None:
+            n.back(n.grad)

@@ -1,0 +1,351 @@
+"""Click-through models over the encoded click table.
+
+Each batch holds ``dense`` (n × 13 scaled numeric values), ``idx`` (n × 26
+global category ids: a feature's vocabulary offset plus its index) and
+``label``. Models define their weights, a forward pass to a logit and the
+weights that take L2 penalties; ``reckon.models.training`` fits them.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reckon.models import _grad as G
+
+EMBED = 8
+MLP_WIDTHS = (256, 128, 64)
+
+
+def _glorot(rng, fan_in, fan_out):
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, (fan_in, fan_out))
+
+
+def mlp_params(rng, prefix: str, fan_in: int, widths, out: int | None = 1) -> dict:
+    p, d = {}, fan_in
+    for i, w in enumerate(widths):
+        p[f"{prefix}W{i}"] = _glorot(rng, d, w)
+        p[f"{prefix}b{i}"] = np.zeros(w)
+        d = w
+    if out is not None:
+        p[f"{prefix}Wo"] = _glorot(rng, d, out)
+        p[f"{prefix}bo"] = np.zeros(out)
+    return p
+
+
+def mlp(P, prefix: str, x: G.Node, n_layers: int, dropout: float, rng, out: bool = True) -> G.Node:
+    h = x
+    for i in range(n_layers):
+        h = G.relu(G.add(G.matmul(h, P[f"{prefix}W{i}"]), P[f"{prefix}b{i}"]))
+        h = G.dropout(h, dropout, rng)
+    if out:
+        h = G.add(G.matmul(h, P[f"{prefix}Wo"]), P[f"{prefix}bo"])
+    return h
+
+
+def _flat(node: G.Node) -> G.Node:
+    return G.reshape(node, (node.shape[0], -1))
+
+
+def _vec(node: G.Node) -> G.Node:
+    return G.reshape(node, (-1,))
+
+
+class ClickModel:
+    """Shared parts: sizes, embeddings, the binary log loss and probabilities."""
+
+    sparse: tuple = ()
+    frozen: tuple = ()
+
+    def __init__(self, vocab: int, n_dense: int = 13, n_fields: int = 26, embed: int = EMBED):
+        self.vocab, self.n_dense, self.n_fields, self.embed = vocab, n_dense, n_fields, embed
+        self.l2 = {}
+
+    def embedded(self, P, batch) -> G.Node:
+        """x = [numeric values, flattened category embeddings]."""
+        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        return G.concat([G.Node(batch["dense"].astype(float)), _flat(e)], axis=1)
+
+    def loss(self, P, batch, rng) -> G.Node:
+        return G.sigmoid_log_loss(self.logit(P, batch, rng), batch["label"].astype(float))
+
+    def predict(self, P, batch) -> dict:
+        z = self.logit(P, batch, None).value
+        return {"probability": 1.0 / (1.0 + np.exp(-z))}
+
+
+class FM(ClickModel):
+    """σ(w0 + Σ w_i·x_i + ½ Σ_f [(Σ v_if·x_i)² − Σ v_if²·x_i²]) on the one-hot vector."""
+
+    sparse = ("w_sparse", "v_sparse")
+
+    def __init__(self, vocab, k: int = 8, w_reg: float = 1e-4, v_reg: float = 1e-4, **kw):
+        super().__init__(vocab, **kw)
+        self.k = k
+        self.l2 = {"w_dense": w_reg, "w_sparse": w_reg, "v_dense": v_reg, "v_sparse": v_reg}
+
+    def init_params(self, rng):
+        return {"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.vocab, 1)),
+                "v_dense": rng.normal(0, 0.01, (self.n_dense, self.k)),
+                "v_sparse": rng.normal(0, 0.01, (self.vocab, self.k))}
+
+    def logit(self, P, batch, rng) -> G.Node:
+        x = G.Node(batch["dense"].astype(float))
+        idx = batch["idx"].astype(np.int64)
+        linear = G.add(G.add(G.matmul(x, G.reshape(P["w_dense"], (-1, 1))), P["w0"]),
+                       G.sum_axis(G.gather(P["w_sparse"], idx), 1))
+        vs = G.gather(P["v_sparse"], idx)
+        s = G.add(G.matmul(x, P["v_dense"]), G.sum_axis(vs, 1))
+        sq = G.add(G.matmul(G.square(x), G.square(P["v_dense"])), G.sum_axis(G.square(vs), 1))
+        pair = G.scale(G.sum_axis(G.add(G.square(s), G.scale(sq, -1.0)), 1, keepdims=True), 0.5)
+        return _vec(G.add(linear, pair))
+
+
+class EmbeddingModel(ClickModel):
+    sparse = ("E",)
+
+    def base_params(self, rng):
+        return {"E": rng.normal(0, 0.05, (self.vocab, self.embed))}
+
+    @property
+    def width(self) -> int:
+        return self.n_dense + self.n_fields * self.embed
+
+
+class WideDeep(EmbeddingModel):
+    """σ(½(wide + deep)): linear over numeric and one-hot inputs; MLP over category embeddings only."""
+
+    sparse = ("E", "w_sparse")
+
+    def init_params(self, rng):
+        p = self.base_params(rng)
+        p.update({"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.vocab, 1))})
+        p.update(mlp_params(rng, "d", self.n_fields * self.embed, MLP_WIDTHS))
+        return p
+
+    def logit(self, P, batch, rng):
+        idx = batch["idx"].astype(np.int64)
+        x = G.Node(batch["dense"].astype(float))
+        wide = G.add(G.add(G.matmul(x, G.reshape(P["w_dense"], (-1, 1))), P["w0"]),
+                     G.sum_axis(G.gather(P["w_sparse"], idx), 1))
+        deep = mlp(P, "d", _flat(G.gather(P["E"], idx)), len(MLP_WIDTHS), 0.2, rng)
+        return _vec(G.scale(G.add(wide, deep), 0.5))
+
+
+class DeepFM(EmbeddingModel):
+    """σ(½(FM(x) + MLP(x))) with x = [numeric, embeddings]; the FM has its own k factors."""
+
+    def __init__(self, vocab, k: int = 8, reg: float = 1e-4, **kw):
+        super().__init__(vocab, **kw)
+        self.k = k
+        self.l2 = {"fm_w": reg, "fm_v": reg}
+
+    def init_params(self, rng):
+        p = self.base_params(rng)
+        p.update({"fm_w0": np.zeros(1), "fm_w": np.zeros(self.width), "fm_v": rng.normal(0, 0.01, (self.width, self.k))})
+        p.update(mlp_params(rng, "d", self.width, MLP_WIDTHS))
+        return p
+
+    def logit(self, P, batch, rng):
+        x = self.embedded(P, batch)
+        linear = G.add(G.matmul(x, G.reshape(P["fm_w"], (-1, 1))), P["fm_w0"])
+        s = G.matmul(x, P["fm_v"])
+        sq = G.matmul(G.square(x), G.square(P["fm_v"]))
+        fm = G.add(linear, G.scale(G.sum_axis(G.add(G.square(s), G.scale(sq, -1.0)), 1, keepdims=True), 0.5))
+        deep = mlp(P, "d", x, len(MLP_WIDTHS), 0.2, rng)
+        return _vec(G.scale(G.add(fm, deep), 0.5))
+
+
+class DeepCrossing(EmbeddingModel):
+    """Residual blocks relu(x + MLP(x)) over x = [numeric, embeddings], then one sigmoid unit."""
+
+    def __init__(self, vocab, blocks: int = 4, hidden=(256, 256), **kw):
+        super().__init__(vocab, **kw)
+        self.blocks, self.hidden = blocks, hidden
+
+    def init_params(self, rng):
+        p = self.base_params(rng)
+        for b in range(self.blocks):
+            p.update(mlp_params(rng, f"r{b}", self.width, self.hidden, out=self.width))
+        p.update({"Wo": _glorot(rng, self.width, 1), "bo": np.zeros(1)})
+        return p
+
+    def logit(self, P, batch, rng):
+        x = self.embedded(P, batch)
+        for b in range(self.blocks):
+            x = G.relu(G.add(x, mlp(P, f"r{b}", x, len(self.hidden), 0.0, rng)))
+        return _vec(G.add(G.matmul(x, P["Wo"]), P["bo"]))
+
+
+class DCN(EmbeddingModel):
+    """σ(dense([cross(x), MLP(x)])): six cross layers x_{l+1} = x_0·(x_lᵀw_l) + b_l + x_l beside an MLP."""
+
+    def __init__(self, vocab, layers: int = 6, reg: float = 1e-4, **kw):
+        super().__init__(vocab, **kw)
+        self.layers = layers
+        self.l2 = {f"cw{l}": reg for l in range(layers)} | {f"cb{l}": reg for l in range(layers)}
+
+    def init_params(self, rng):
+        p = self.base_params(rng)
+        for l in range(self.layers):
+            p[f"cw{l}"] = rng.normal(0, 0.01, (self.width, 1))
+            p[f"cb{l}"] = np.zeros(self.width)
+        p.update(mlp_params(rng, "d", self.width, MLP_WIDTHS, out=None))
+        p.update({"Wo": _glorot(rng, self.width + MLP_WIDTHS[-1], 1), "bo": np.zeros(1)})
+        return p
+
+    def logit(self, P, batch, rng):
+        x0 = self.embedded(P, batch)
+        x = x0
+        for l in range(self.layers):
+            x = G.add(G.add(G.mul(x0, G.matmul(x, P[f"cw{l}"])), P[f"cb{l}"]), x)
+        deep = mlp(P, "d", x0, len(MLP_WIDTHS), 0.2, rng, out=False)
+        return _vec(G.add(G.matmul(G.concat([x, deep], axis=1), P["Wo"]), P["bo"]))
+
+
+def _pair_index(n: int):
+    a, b = np.triu_indices(n, 1)
+    return a, b
+
+
+class PNN(EmbeddingModel):
+    """MLP over [category embeddings, inner and/or outer pair products]; numeric columns unused."""
+
+    def __init__(self, vocab, mode: str = "inner", **kw):
+        if mode not in ("inner", "outer", "both"):
+            raise ValueError(f"mode must be inner, outer or both, not {mode!r}")
+        super().__init__(vocab, **kw)
+        self.mode = mode
+        self.pa, self.pb = _pair_index(self.n_fields)
+
+    def _in_width(self):
+        return self.n_fields * self.embed + len(self.pa) * (2 if self.mode == "both" else 1)
+
+    def init_params(self, rng):
+        p = self.base_params(rng)
+        if self.mode in ("outer", "both"):
+            p["K"] = rng.normal(0, 0.01, (len(self.pa), self.embed, self.embed))
+        p.update(mlp_params(rng, "d", self._in_width(), MLP_WIDTHS))
+        return p
+
+    def products(self, P, e: G.Node) -> list[G.Node]:
+        ea, eb = G.take(e, self.pa, 1), G.take(e, self.pb, 1)
+        out = []
+        if self.mode in ("inner", "both"):
+            out.append(G.sum_axis(G.mul(ea, eb), 2))
+        if self.mode in ("outer", "both"):
+            # e_bᵀ K_n e_a per pair n
+            ka = G.matmul(P["K"], G.reshape(ea, ea.shape + (1,)))
+            out.append(G.sum_axis(G.mul(eb, G.reshape(ka, ea.shape)), 2))
+        return out
+
+    def logit(self, P, batch, rng):
+        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        x = G.concat([_flat(e), *self.products(P, e)], axis=1)
+        return _vec(mlp(P, "d", x, len(MLP_WIDTHS), 0.2, rng))
+
+
+class NFM(EmbeddingModel):
+    """σ(MLP(batchnorm([numeric, ½((Σe)² − Σe²)]))); batch statistics in training, running ones in scoring."""
+
+    def init_params(self, rng):
+        p = self.base_params(rng)
+        w = self.n_dense + self.embed
+        p.update({"bn_g": np.ones(w), "bn_b": np.zeros(w), "bn_mean": np.zeros(w), "bn_var": np.ones(w)})
+        p.update(mlp_params(rng, "d", w, MLP_WIDTHS))
+        return p
+
+    def _features(self, P, batch):
+        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        s = G.sum_axis(e, 1)
+        bi = G.scale(G.add(G.square(s), G.scale(G.sum_axis(G.square(e), 1), -1.0)), 0.5)
+        return G.concat([G.Node(batch["dense"].astype(float)), bi], axis=1)
+
+    def logit(self, P, batch, rng):
+        h = self._features(P, batch)
+        if rng is not None:
+            mean, var = h.value.mean(axis=0), h.value.var(axis=0)
+        else:
+            mean, var = P["bn_mean"].value, P["bn_var"].value
+        norm = G.mul(G.add(h, -mean), 1.0 / np.sqrt(var + 1e-3))
+        h = G.add(G.mul(norm, P["bn_g"]), P["bn_b"])
+        return _vec(mlp(P, "d", h, len(MLP_WIDTHS), 0.0, rng))
+
+    def after_step(self, P, batch):
+        nodes = {k: G.Node(v) for k, v in P.items()}
+        h = self._features(nodes, batch).value
+        return {"bn_mean": 0.9 * P["bn_mean"] + 0.1 * h.mean(axis=0),
+                "bn_var": 0.9 * P["bn_var"] + 0.1 * h.var(axis=0)}
+
+
+class AFM(EmbeddingModel):
+    """σ(p·Σ a_ij(e_i ⊙ e_j) + b) with a softmax attention a over all pairs; numeric columns unused."""
+
+    def __init__(self, vocab, attention: int = 8, **kw):
+        super().__init__(vocab, **kw)
+        self.att = attention
+        self.pa, self.pb = _pair_index(self.n_fields)
+
+    def init_params(self, rng):
+        p = self.base_params(rng)
+        p.update({"aW": _glorot(rng, self.embed, self.att), "ab": np.zeros(self.att),
+                  "ah": _glorot(rng, self.att, 1), "pw": _glorot(rng, self.embed, 1), "pb": np.zeros(1)})
+        return p
+
+    def logit(self, P, batch, rng):
+        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        prod = G.mul(G.take(e, self.pa, 1), G.take(e, self.pb, 1))
+        score = G.matmul(G.relu(G.add(G.matmul(prod, P["aW"]), P["ab"])), P["ah"])
+        a = G.softmax(G.reshape(score, (score.shape[0], -1)), axis=1)
+        pooled = G.sum_axis(G.mul(prod, G.reshape(a, a.shape + (1,))), 1)
+        return _vec(G.add(G.matmul(pooled, P["pw"]), P["pb"]))
+
+
+class FFM(ClickModel):
+    """σ(w0 + Σ w_i·x_i + Σ_{i<j} (v_{i,field(j)}·v_{j,field(i)})·x_i·x_j): one vector per (feature, field)."""
+
+    sparse = ("w_sparse", "v_sparse")
+
+    def __init__(self, vocab, k: int = 8, reg: float = 1e-4, **kw):
+        super().__init__(vocab, **kw)
+        self.k = k
+        self.fields = self.n_dense + self.n_fields
+        self.l2 = {"w_dense": reg, "w_sparse": reg, "v_dense": reg, "v_sparse": reg}
+
+    def init_params(self, rng):
+        f = self.fields
+        return {"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.vocab, 1)),
+                "v_dense": rng.normal(0, 0.01, (self.n_dense, f, self.k)),
+                "v_sparse": rng.normal(0, 0.01, (self.vocab, f, self.k))}
+
+    def logit(self, P, batch, rng):
+        x = batch["dense"].astype(float)
+        idx = batch["idx"].astype(np.int64)
+        xn = G.Node(x)
+        linear = G.add(G.add(G.matmul(xn, G.reshape(P["w_dense"], (-1, 1))), P["w0"]),
+                       G.sum_axis(G.gather(P["w_sparse"], idx), 1))
+        dense_part = G.mul(G.reshape(P["v_dense"], (1,) + P["v_dense"].shape), x[:, :, None, None])
+        A = G.concat([dense_part, G.gather(P["v_sparse"], idx)], axis=1)  # n × feature i × field f × k
+        both = G.sum_axis(G.mul(A, G.transpose(A, (0, 2, 1, 3))), 3)      # n × i × j: v_{i,f(j)}·v_{j,f(i)}
+        total = G.sum_axis(G.reshape(both, (both.shape[0], -1)), 1)
+        diag = G.sum_axis(G.sum_axis(G.square(G.take(G.reshape(A, (A.shape[0], -1, self.k)),
+                                                      np.arange(self.fields) * (self.fields + 1), 1)), 2), 1)
+        pair = G.scale(G.add(total, G.scale(diag, -1.0)), 0.5)
+        return G.add(_vec(linear), pair)
+
+
+class FNN(ClickModel):
+    """σ(MLP(x_i·v_i over active features)) with v the frozen factors of a fitted FM."""
+
+    sparse = ("v_sparse",)
+    frozen = ("v_sparse", "v_dense")
+
+    def init_params(self, rng):
+        return mlp_params(rng, "d", (self.n_dense + self.n_fields) * EMBED, MLP_WIDTHS)
+
+    def logit(self, P, batch, rng):
+        x = batch["dense"].astype(float)
+        vd = G.mul(G.reshape(P["v_dense"], (1,) + P["v_dense"].shape), x[:, :, None])
+        vs = G.gather(P["v_sparse"], batch["idx"].astype(np.int64))
+        h = _flat(G.concat([vd, vs], axis=1))
+        return _vec(mlp(P, "d", h, len(MLP_WIDTHS), 0.2, rng))

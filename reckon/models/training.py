@@ -1,0 +1,300 @@
+"""Distributed mini-batch training and scoring of NumPy models.
+
+``fit_model`` trains any model that maps a batch of columns to a loss. The
+training table is hash-partitioned into fixed shards and checkpointed, so each
+epoch sees the same shards on any cluster, also after an executor is lost.
+Every epoch:
+
+1. the weights are broadcast (their size is checked first);
+2. each shard runs local mini-batch steps (SGD or Adam, with L2 penalties) in a
+   ``mapInPandas`` task, shuffling its rows by a seed of (seed, epoch, shard);
+3. each task returns the change of every dense weight and, for embedding
+   tables, only the rows it touched;
+4. the driver averages the changes weighted by the shards' row counts
+   (federated averaging) and records the epoch's mean training loss.
+
+A validation table, when given, is scored after each epoch; training stops
+early when its loss has not improved for ``patience`` epochs, and the best
+weights are kept. ``score`` appends model outputs with one Arrow pass over
+broadcast weights.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reckon.models import _grad as G
+from reckon.session import checkpoint_dir, ship_package
+
+MAX_BROADCAST_BYTES = 1 << 30  # weights above this size cannot be broadcast to every task
+
+
+@dataclass
+class TrainConfig:
+    epochs: int = 10
+    batch_size: int = 256
+    learning_rate: float = 0.01
+    optimizer: str = "adam"
+    seed: int = 7
+    shards: int | None = None
+    patience: int | None = None
+
+
+@dataclass
+class FitResult:
+    params: dict
+    history: list = field(default_factory=list)
+    validation: list = field(default_factory=list)
+
+
+def _pack(arrays: dict) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **arrays)
+    return buf.getvalue()
+
+
+def _unpack(blob: bytes) -> dict:
+    with np.load(io.BytesIO(blob)) as z:
+        return {k: z[k] for k in z.files}
+
+
+def batch_arrays(pdf: pd.DataFrame, columns: dict[str, str]) -> dict[str, np.ndarray]:
+    """Model inputs from a pandas batch: array columns are stacked, scalars become vectors."""
+    out = {}
+    for name, col in columns.items():
+        values = pdf[col].to_numpy()
+        if len(values) and isinstance(values[0], (np.ndarray, list)):
+            out[name] = np.stack([np.asarray(v) for v in values])
+        else:
+            out[name] = values
+    return out
+
+
+def _l2(model, nodes) -> G.Node | None:
+    total = None
+    for name, coef in getattr(model, "l2", {}).items():
+        n = nodes.get(name)
+        if n is None or coef == 0:
+            continue
+        term = G.scale(G.sum_axis(G.reshape(G.square(n), (-1,)), 0), coef)
+        total = term if total is None else G.add(total, term)
+    return total
+
+
+def _train_shard(model, params, columns, cfg: TrainConfig, epoch: int):
+    sparse = set(getattr(model, "sparse", ()))
+    frozen = set(getattr(model, "frozen", ()))
+    b1, b2, eps = 0.9, 0.999, 1e-8
+
+    def run(batches):
+        import pyspark
+        shard = pyspark.TaskContext.get().partitionId()
+        rng = np.random.default_rng([cfg.seed, epoch, shard])
+        start = {k: v for k, v in params.value.items()}
+        P = {k: v.copy() for k, v in start.items()}
+        m = {k: np.zeros_like(v) for k, v in P.items()}
+        s = {k: np.zeros_like(v) for k, v in P.items()}
+        t = np.zeros(1)
+        touched = {k: set() for k in sparse}
+        rows, loss_sum = 0, 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.iloc[rng.permutation(len(pdf))]
+            for lo in range(0, len(pdf), cfg.batch_size):
+                part = pdf.iloc[lo:lo + cfg.batch_size]
+                batch = batch_arrays(part, columns)
+                nodes = {k: G.Node(v) for k, v in P.items()}
+                # embedding rows are gathered; penalties apply to the gathered rows only
+                loss = model.loss(nodes, batch, rng)
+                data_loss = float(loss.value)
+                pen = _l2(model, {k: n for k, n in nodes.items() if k not in sparse})
+                total = loss if pen is None else G.add(loss, pen)
+                G.backward(total)
+                t[0] += 1
+                for k, n in nodes.items():
+                    if k in frozen:
+                        continue
+                    coef = getattr(model, "l2", {}).get(k, 0.0)
+                    if k in sparse:
+                        if n.sparse_rows is None:
+                            continue
+                        r, g = n.sparse_rows
+                        g = g + 2 * coef * P[k][r]
+                        touched[k].update(r.tolist())
+                        if cfg.optimizer == "adam":
+                            m[k][r] = b1 * m[k][r] + (1 - b1) * g
+                            s[k][r] = b2 * s[k][r] + (1 - b2) * g * g
+                            mh, sh = m[k][r] / (1 - b1 ** t[0]), s[k][r] / (1 - b2 ** t[0])
+                            P[k][r] -= cfg.learning_rate * mh / (np.sqrt(sh) + eps)
+                        else:
+                            P[k][r] -= cfg.learning_rate * g
+                    elif n.grad is not None:
+                        g = n.grad
+                        if cfg.optimizer == "adam":
+                            m[k] = b1 * m[k] + (1 - b1) * g
+                            s[k] = b2 * s[k] + (1 - b2) * g * g
+                            mh, sh = m[k] / (1 - b1 ** t[0]), s[k] / (1 - b2 ** t[0])
+                            P[k] -= cfg.learning_rate * mh / (np.sqrt(sh) + eps)
+                        else:
+                            P[k] -= cfg.learning_rate * g
+                if hasattr(model, "after_step"):
+                    P.update(model.after_step(P, batch))
+                rows += len(part)
+                loss_sum += data_loss * len(part)
+        delta = {}
+        for k in P:
+            if k in frozen:
+                continue
+            if k in sparse:
+                r = np.array(sorted(touched[k]), dtype=np.int64)
+                delta[f"{k}::rows"] = r
+                delta[f"{k}::delta"] = (P[k][r] - start[k][r]) if len(r) else np.zeros((0,) + P[k].shape[1:])
+            else:
+                delta[k] = P[k] - start[k]
+        yield pd.DataFrame({"rows": [rows], "loss": [loss_sum], "blob": [_pack(delta)]})
+    return run
+
+
+def prepare_shards(df: DataFrame, shards: int, key_cols: list[str]) -> DataFrame:
+    """Fix the training shards: hash-partition on ``key_cols`` and checkpoint."""
+    checkpoint_dir(df.sparkSession)
+    return df.repartition(shards, *[F.col(c) for c in key_cols]).checkpoint(eager=True)
+
+
+def _check_size(params: dict) -> None:
+    size = sum(v.nbytes for v in params.values())
+    if size > MAX_BROADCAST_BYTES:
+        raise ValueError(f"model weights take {size} bytes, above the broadcast limit of {MAX_BROADCAST_BYTES}")
+
+
+def fit_model(train: DataFrame, model, columns: dict[str, str], cfg: TrainConfig,
+              validation: DataFrame | None = None, init: dict | None = None) -> FitResult:
+    """Train ``model`` on ``train`` (already sharded, see ``prepare_shards``); see the module notes."""
+    spark = train.sparkSession
+    sc = spark.sparkContext
+    ship_package(spark)
+    params = init if init is not None else model.init_params(np.random.default_rng(cfg.seed))
+    params = {k: np.asarray(v, dtype=np.float64) for k, v in params.items()}
+    schema = T.StructType([T.StructField("rows", T.LongType()), T.StructField("loss", T.DoubleType()),
+                           T.StructField("blob", T.BinaryType())])
+    needed = sorted(set(columns.values()))
+    result = FitResult(params=params)
+    best, best_loss, since = params, math.inf, 0
+    for epoch in range(cfg.epochs):
+        _check_size(params)
+        bc = sc.broadcast(params)
+        try:
+            parts = train.select(*needed).mapInPandas(_train_shard(model, bc, columns, cfg, epoch), schema).collect()
+        finally:
+            bc.unpersist()
+        total = sum(int(p["rows"]) for p in parts)
+        if total == 0:
+            break
+        new = {k: v.copy() for k, v in params.items()}
+        for p in parts:
+            w = int(p["rows"]) / total
+            delta = _unpack(p["blob"])
+            for k in params:
+                if f"{k}::rows" in delta:
+                    r = delta[f"{k}::rows"]
+                    if len(r):
+                        new[k][r] += w * delta[f"{k}::delta"]
+                elif k in delta:
+                    new[k] += w * delta[k]
+        params = new
+        result.history.append(sum(float(p["loss"]) for p in parts) / total)
+        if validation is not None:
+            vloss = evaluate_loss(validation, model, params, columns)
+            result.validation.append(vloss)
+            if vloss < best_loss - 1e-12:
+                best, best_loss, since = params, vloss, 0
+            else:
+                since += 1
+                if cfg.patience is not None and since >= cfg.patience:
+                    break
+    result.params = best if validation is not None and best_loss < math.inf else params
+    return result
+
+
+def _loss_fn(model, bc, columns):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            batch = batch_arrays(pdf, columns)
+            nodes = {k: G.Node(v) for k, v in bc.value.items()}
+            loss = model.loss(nodes, batch, None)
+            yield pd.DataFrame({"rows": [len(pdf)], "loss": [float(loss.value) * len(pdf)]})
+    return run
+
+
+def evaluate_loss(df: DataFrame, model, params: dict, columns: dict[str, str]) -> float:
+    """Mean model loss over ``df`` at ``params`` (one distributed pass)."""
+    ship_package(df.sparkSession)
+    bc = df.sparkSession.sparkContext.broadcast(params)
+    try:
+        out = (df.select(*sorted(set(columns.values())))
+               .mapInPandas(_loss_fn(model, bc, columns), "rows long, loss double")
+               .agg(F.sum("rows").alias("n"), F.sum("loss").alias("l")).first())
+    finally:
+        bc.unpersist(blocking=False)
+    return float(out["l"]) / max(int(out["n"] or 0), 1)
+
+
+def _score_fn(model, bc, columns, keep, outputs):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            batch = batch_arrays(pdf, columns)
+            nodes = {k: G.Node(v) for k, v in bc.value.items()}
+            preds = model.predict(nodes, batch)
+            out = pdf[keep].copy()
+            for name in outputs:
+                out[name] = np.asarray(preds[name], dtype=np.float64)
+            yield out
+    return run
+
+
+def score(df: DataFrame, model, params: dict, columns: dict[str, str], keep: list[str],
+          outputs: list[str]) -> DataFrame:
+    """``keep`` columns plus each model output (double) per row, one Arrow pass over broadcast weights.
+
+    The broadcast stays alive for the returned plan, which can be evaluated more than once.
+    """
+    _check_size(params)
+    ship_package(df.sparkSession)
+    bc = df.sparkSession.sparkContext.broadcast(params)
+    fields = [f for f in df.schema.fields if f.name in keep]
+    schema = T.StructType([*fields, *[T.StructField(o, T.DoubleType()) for o in outputs]])
+    cols = sorted(set(columns.values()) | set(keep))
+    return df.select(*cols).mapInPandas(_score_fn(model, bc, columns, keep, outputs), schema)
+
+
+def save_params(spark, params: dict, path: str) -> None:
+    """Write the weights as a Parquet table (name, row, shape, values): one row per leading-axis slice."""
+    records = []
+    for name, arr in params.items():
+        flat = arr.reshape(arr.shape[0], -1) if arr.ndim > 1 else arr.reshape(1, -1)
+        for i, row in enumerate(flat):
+            records.append((name, i, list(arr.shape), row.astype(float).tolist()))
+    spark.createDataFrame(records, "name string, row int, shape array<int>, values array<double>") \
+        .write.mode("errorifexists").parquet(path)
+
+
+def save_history(spark, history: list, path: str, validation: list | None = None) -> DataFrame:
+    """Write the per-epoch training (and validation) loss and return it."""
+    rows = [(i + 1, float(l), float(validation[i]) if validation and i < len(validation) else None)
+            for i, l in enumerate(history)]
+    df = spark.createDataFrame(rows, "epoch int, train_loss double, validation_loss double")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
