@@ -1,0 +1,62 @@
+"""Multi-gate mixture-of-experts over dense features, one output per task.
+
+Each batch holds ``x`` (n × d features), the two binary labels ``clicked`` and
+``finished``, the standardized dwell target ``dwell`` and ``has_dwell`` (0 where
+the dwell time is missing, so such rows add no dwell term). Experts are
+one-layer ReLU networks; every task mixes the experts by its own softmax gate
+and applies its own one-hidden-layer tower.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reckon.models import _grad as G
+from reckon.models.click import _glorot
+
+TASKS = ("click", "finish", "dwell")
+
+
+class MMoE:
+    sparse: tuple = ()
+    frozen: tuple = ()
+
+    def __init__(self, n_features: int, experts: int = 3, expert_width: int = 16, tower_width: int = 8,
+                 reg: float = 1e-5):
+        self.d, self.n_exp, self.ew, self.tw = n_features, experts, expert_width, tower_width
+        self.l2 = {"eW": reg}
+
+    def init_params(self, rng):
+        p = {"eW": np.stack([_glorot(rng, self.d, self.ew) for _ in range(self.n_exp)]),  # experts × d × w
+             "eb": np.zeros((self.n_exp, 1, self.ew))}
+        for t in TASKS:
+            p[f"g_{t}"] = _glorot(rng, self.d, self.n_exp)
+            p[f"tW_{t}"] = _glorot(rng, self.ew, self.tw)
+            p[f"tb_{t}"] = np.zeros(self.tw)
+            p[f"oW_{t}"] = _glorot(rng, self.tw, 1)
+            p[f"ob_{t}"] = np.zeros(1)
+        return p
+
+    def outputs(self, P, x: np.ndarray) -> dict[str, G.Node]:
+        xn = G.Node(x)
+        experts = G.relu(G.add(G.matmul(xn, P["eW"]), P["eb"]))          # experts × n × w
+        experts = G.transpose(experts, (1, 0, 2))                        # n × experts × w
+        out = {}
+        for t in TASKS:
+            gate = G.softmax(G.matmul(xn, P[f"g_{t}"]), axis=1)          # n × experts
+            mixed = G.sum_axis(G.mul(experts, G.reshape(gate, gate.shape + (1,))), 1)
+            h = G.relu(G.add(G.matmul(mixed, P[f"tW_{t}"]), P[f"tb_{t}"]))
+            out[t] = G.reshape(G.add(G.matmul(h, P[f"oW_{t}"]), P[f"ob_{t}"]), (-1,))
+        return out
+
+    def loss(self, P, batch, rng) -> G.Node:
+        o = self.outputs(P, batch["x"].astype(float))
+        click = G.sigmoid_log_loss(o["click"], batch["clicked"].astype(float))
+        finish = G.sigmoid_log_loss(o["finish"], batch["finished"].astype(float))
+        dwell = G.squared_error(o["dwell"], batch["dwell"].astype(float), batch["has_dwell"].astype(float))
+        return G.add(G.add(click, finish), dwell)
+
+    def predict(self, P, batch) -> dict:
+        o = self.outputs(P, batch["x"].astype(float))
+        sig = lambda z: 1.0 / (1.0 + np.exp(-z))
+        return {"p_click": sig(o["click"].value), "p_finish": sig(o["finish"].value), "dwell_std": o["dwell"].value}

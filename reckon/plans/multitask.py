@@ -1,0 +1,64 @@
+"""Multi-task job: one mixture-of-experts model for click, finish and dwell time.
+
+Samples whose id ends in 0 or 1 (``sample_id mod 10 < 2``) are the test rows.
+The dwell target is standardized by the train mean and deviation (one
+aggregate), trained by squared error on the rows that have it, and reported back
+in seconds. The fitted weights and the per-epoch loss are written under a fresh
+run folder.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reckon.models.multitask import MMoE
+from reckon.models.training import TrainConfig, fit_model, prepare_shards, save_history, save_params, score
+from reckon.plans.common import load
+from reckon.session import new_run_dir
+
+TEST_MODULUS, TEST_BELOW = 10, 2  # test rows: sample_id mod 10 < 2
+ROWS_PER_SHARD = 50_000
+COLUMNS = {"x": "features", "clicked": "clicked", "finished": "finished", "dwell": "dwell", "has_dwell": "has_dwell"}
+
+
+def task_split(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    test = F.pmod(F.col("sample_id"), F.lit(TEST_MODULUS)) < TEST_BELOW
+    return samples.filter(~test), samples.filter(test)
+
+
+def multi_task_mmoe(spark: SparkSession, root: str) -> DataFrame:
+    """Train one MMoE for the three tasks on the train samples and score the test samples.
+
+    Returns ``sample_id, p_click, p_finish, dwell_pred``.
+    """
+    samples = load(spark, root, "task_samples").select(
+        "sample_id", F.col("features").cast("array<double>").alias("features"),
+        "clicked", "finished", "dwell_seconds")
+    train, test = task_split(samples)
+    stats = train.agg(F.avg("dwell_seconds").alias("m"), F.stddev_pop("dwell_seconds").alias("s"),
+                      F.count("*").alias("n"), F.max(F.size("features")).alias("d")).first()
+    mean = float(stats["m"] or 0.0)
+    std = float(stats["s"] or 0.0) or 1.0
+    width = int(stats["d"] or 0)
+
+    def prepared(df: DataFrame) -> DataFrame:
+        return df.select("sample_id", "features", "clicked", "finished",
+                         F.coalesce((F.col("dwell_seconds") - mean) / std, F.lit(0.0)).alias("dwell"),
+                         F.col("dwell_seconds").isNotNull().cast("double").alias("has_dwell"))
+
+    run_dir = new_run_dir(spark, "multi_task_mmoe")
+    shards = max(1, min(spark.sparkContext.defaultParallelism * 8, math.ceil(int(stats["n"]) / ROWS_PER_SHARD)))
+    fit_rows = prepare_shards(prepared(train), shards, ["sample_id"])
+    model = MMoE(width)
+    cfg = TrainConfig(epochs=30, batch_size=64, learning_rate=0.005, optimizer="adam")
+    fitted = fit_model(fit_rows, model, COLUMNS, cfg)
+    save_params(spark, fitted.params, os.path.join(run_dir, "model"))
+    save_history(spark, fitted.history, os.path.join(run_dir, "training_loss"))
+    scored = score(prepared(test), model, fitted.params, {"x": "features"}, ["sample_id"],
+                   ["p_click", "p_finish", "dwell_std"])
+    return scored.select("sample_id", "p_click", "p_finish",
+                         (F.col("dwell_std") * std + mean).alias("dwell_pred"))
