@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reckon.session import checkpoint_dir, ship_package
+
 MAX_BROADCAST_TABLE_BYTES = 256 << 20  # largest embedding table sent whole to every task
 
 
@@ -101,6 +103,7 @@ def pool_by_attention(samples: DataFrame, query: str, history: str, table: DataF
     ``id`` to ``vector``. Ids missing from the table are zero vectors.
     """
     spark = samples.sparkSession
+    ship_package(spark)
     stats = table.agg(F.count("*").alias("n")).first()
     size = int(stats["n"] or 0) * (dim * 8 + 8)
     out_schema = T.StructType([*[f for f in samples.schema.fields if f.name in keep],
@@ -116,6 +119,7 @@ def pool_by_attention(samples: DataFrame, query: str, history: str, table: DataF
     # large table: explode, join and regroup (order kept by position)
     keyed = samples.select(*keep, F.col(query).alias("_q"), F.col(history).alias("_h"),
                            F.monotonically_increasing_id().alias("_row"))
+    checkpoint_dir(spark)
     keyed = keyed.checkpoint(eager=True)
     exploded = keyed.select("_row", F.posexplode(F.col("_h")).alias("_p", "id"))
     vecs = (exploded.join(table, "id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reckon.functions.vectors import array_dot, components, formula_vector, l2_normalize
-from reckon.operators import interactions
+from reckon.operators import attention, interactions
 from reckon.operators.keys import dense_index
 from reckon.operators.ranking import top_k_per_group
 from reckon.plans.common import COUNTED_RATINGS_CTE, load, load_counted
@@ -410,3 +410,31 @@ FROM x GROUP BY user_id
 
 
 POOL_WEIGHTED_SEQUENCE_SQL = _weighted_sql()
+
+
+# ---------------------------------------------------------------- attention pooling
+
+ATTENTION_HIDDEN = 8
+
+
+def next_movie_samples(counted: DataFrame, maxlen: int = RECENT) -> DataFrame:
+    """``user_id, seq, movie_id, hist``: every event after a user's first with its preceding movies, newest first.
+
+    The history is a bounded trailing window frame, so no list grows past ``maxlen``.
+    """
+    w = Window.partitionBy("user_id").orderBy("rated_at", "movie_id")
+    return (counted.select("user_id", "movie_id", F.row_number().over(w).cast("int").alias("seq"),
+                           F.reverse(F.collect_list("movie_id").over(w.rowsBetween(-maxlen, -1))).alias("hist"))
+            .filter(F.col("seq") >= 2))
+
+
+def pool_by_attention(spark: SparkSession, root: str) -> DataFrame:
+    """Each next-movie sample's history vectors pooled by attention against the candidate movie.
+
+    Returns ``user_id, seq, movie_id, pooled, weights`` (weights newest first).
+    """
+    counted = load_counted(spark, root)
+    table = movie_table(counted).withColumnRenamed("movie_id", "id")
+    return attention.pool_by_attention(next_movie_samples(counted), "movie_id", "hist", table,
+                                       attention.attention_params(DIM, ATTENTION_HIDDEN), DIM,
+                                       ["user_id", "seq", "movie_id"])
