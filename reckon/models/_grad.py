@@ -1,9 +1,10 @@
 """Reverse-mode gradients over NumPy arrays, private to the model trainers.
 
-Only the handful of operations the click and multi-task models use: matrix
-products, element-wise arithmetic with broadcasting, ReLU, dropout, row gathers
-from embedding tables, concatenation, reductions, softmax and the sigmoid
-log loss. Each ``Node`` keeps its value, its parents and how to pass a
+Only the handful of operations the models use: matrix products, element-wise
+arithmetic with broadcasting, ReLU, PReLU, sigmoid and tanh, dropout, row
+gathers from embedding tables, concatenation, reductions, softmax, layer and L2
+normalization, and the losses (sigmoid log loss, squared error, softmax cross
+entropy, in-batch softmax). Each ``Node`` keeps its value, its parents and how to pass a
 gradient back to them.
 """
 
@@ -228,6 +229,77 @@ def squared_error(pred: Node, y: np.ndarray, weight: np.ndarray) -> Node:
     return out
 
 
+def sigmoid(a: Node) -> Node:
+    s = 1.0 / (1.0 + np.exp(-a.value))
+    out = Node(s, (a,))
+    out.back = lambda g: _acc(a, g * s * (1 - s))
+    return out
+
+
+def hard_sigmoid(a: Node) -> Node:
+    """clip(0.2·x + 0.5, 0, 1)."""
+    z = 0.2 * a.value + 0.5
+    inside = (z > 0) & (z < 1)
+    out = Node(np.clip(z, 0.0, 1.0), (a,))
+    out.back = lambda g: _acc(a, g * 0.2 * inside)
+    return out
+
+
+def prelu(a: Node, alpha: Node) -> Node:
+    """x for x > 0, else α·x, with one learned α per unit of the last axis."""
+    pos = a.value > 0
+    out = Node(np.where(pos, a.value, alpha.value * a.value), (a, alpha))
+    out.back = lambda g: (_acc(a, g * np.where(pos, 1.0, alpha.value)),
+                          _acc(alpha, _unbroadcast(g * np.where(pos, 0.0, a.value), alpha.shape)))
+    return out
+
+
+def l2_normalize(a: Node, eps: float = 1e-12) -> Node:
+    """x / sqrt(max(Σx², ε)) along the last axis."""
+    sq = (a.value ** 2).sum(axis=-1, keepdims=True)
+    n = np.sqrt(np.maximum(sq, eps))
+    y = a.value / n
+    clipped = sq < eps
+    out = Node(y, (a,))
+    out.back = lambda g: _acc(a, np.where(clipped, g / n, (g - y * (g * y).sum(axis=-1, keepdims=True)) / n))
+    return out
+
+
+def layer_norm(a: Node, gamma: Node, beta: Node, eps: float = 1e-8) -> Node:
+    """γ·(x − mean)/sqrt(var + ε) + β over the last axis."""
+    mu = a.value.mean(axis=-1, keepdims=True)
+    xc = a.value - mu
+    var = (xc ** 2).mean(axis=-1, keepdims=True)
+    inv = 1.0 / np.sqrt(var + eps)
+    xh = xc * inv
+    out = Node(xh * gamma.value + beta.value, (a, gamma, beta))
+
+    def back(g):
+        d = a.shape[-1]
+        gx = g * gamma.value
+        _acc(a, inv / d * (d * gx - gx.sum(axis=-1, keepdims=True) - xh * (gx * xh).sum(axis=-1, keepdims=True)))
+        _acc(gamma, _unbroadcast(g * xh, gamma.shape))
+        _acc(beta, _unbroadcast(g, beta.shape))
+    out.back = back
+    return out
+
+
+def softmax_cross_entropy(logits: Node, targets: np.ndarray) -> Node:
+    """Mean over rows of −Σ t·log softmax(z); targets may be smoothed."""
+    z = logits.value - logits.value.max(axis=-1, keepdims=True)
+    logp = z - np.log(np.exp(z).sum(axis=-1, keepdims=True))
+    n = max(len(targets), 1)
+    out = Node(-(targets * logp).sum() / n, (logits,))
+    p = np.exp(logp)
+    out.back = lambda g: _acc(logits, g * (p * targets.sum(axis=-1, keepdims=True) - targets) / n)
+    return out
+
+
+def in_batch_softmax(logits: Node) -> Node:
+    """Mean over rows i of logsumexp_j(l_ij) − l_ii: row i's positive is column i."""
+    return softmax_cross_entropy(logits, np.eye(logits.shape[0], logits.shape[1]))
+
+
 def backward(loss: Node) -> None:
     order, seen = [], set()
 

@@ -1,0 +1,116 @@
+"""Attention-over-history model (DIN) for whether a viewer likes their latest movies.
+
+Each batch holds ``movie`` (n candidate movie ids), ``hist`` (n × L history movie ids, 0
+padding), mapped to 1-based indices of the model's sorted movie vocabulary
+(0 unknown), the profile indices
+``gender``, ``age`` and ``genre`` (0 unknown) and ``label``. One movie table
+serves candidate and history. Each history vector k is scored against the
+candidate q by an MLP over ``[q, k, q − k, q ⊙ k]`` with PReLU units; scores are
+softmax-normalized over the valid positions and an empty history pools to zero.
+The pooled vector, the candidate and the profile embeddings pass batch
+normalization and a PReLU MLP to one logit.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reckon.models import _grad as G
+from reckon.models.click import _glorot
+
+NEG = -1e9
+
+
+def prelu_mlp_params(rng, prefix, fan_in, widths, out=1) -> dict:
+    p, d = {}, fan_in
+    for i, w in enumerate(widths):
+        p[f"{prefix}W{i}"] = _glorot(rng, d, w)
+        p[f"{prefix}b{i}"] = np.zeros(w)
+        p[f"{prefix}a{i}"] = np.full(w, 0.25)
+        d = w
+    p[f"{prefix}Wo"] = _glorot(rng, d, out)
+    p[f"{prefix}bo"] = np.zeros(out)
+    return p
+
+
+def prelu_mlp(P, prefix, x, n_layers):
+    h = x
+    for i in range(n_layers):
+        h = G.prelu(G.add(G.matmul(h, P[f"{prefix}W{i}"]), P[f"{prefix}b{i}"]), P[f"{prefix}a{i}"])
+    return G.add(G.matmul(h, P[f"{prefix}Wo"]), P[f"{prefix}bo"])
+
+
+def masked_softmax(scores: G.Node, mask: np.ndarray) -> G.Node:
+    """Softmax over valid positions of each row; rows with none give all zeros."""
+    a = G.softmax(G.add(scores, (1.0 - mask) * NEG), axis=1)
+    return G.mul(a, mask.astype(float))
+
+
+def attention_pool(P, q: G.Node, keys: G.Node, mask: np.ndarray, prefix: str, layers: int) -> G.Node:
+    """Σ softmax(MLP([q, k, q − k, q ⊙ k]))·k over the valid positions."""
+    n, L, d = keys.shape
+    qq = G.add(G.reshape(q, (n, 1, d)), np.zeros((1, L, 1)))
+    x = G.concat([qq, keys, G.add(qq, G.scale(keys, -1.0)), G.mul(qq, keys)], axis=2)
+    s = G.reshape(prelu_mlp(P, prefix, x, layers), (n, L))
+    a = masked_softmax(s, mask)
+    return G.sum_axis(G.mul(keys, G.reshape(a, (n, L, 1))), 1)
+
+
+class DIN:
+    sparse = ("E_movie", "E_gender", "E_age", "E_genre")
+    frozen: tuple = ()
+
+    def __init__(self, n_movies: int, n_gender: int, n_age: int, n_genre: int, dim: int = 8,
+                 attention=(80, 40), hidden=(256, 128, 64), reg: float = 1e-6, movie_ids=None):
+        self.movie_ids = None if movie_ids is None else np.asarray(movie_ids, dtype=np.int64)
+        self.sizes = {"E_movie": n_movies + 1, "E_gender": n_gender + 1, "E_age": n_age + 1, "E_genre": n_genre + 1}
+        self.dim, self.att, self.hidden = dim, tuple(attention), tuple(hidden)
+        self.l2 = {"dW0": reg}
+
+    def init_params(self, rng):
+        p = {name: rng.normal(0, 0.05, (size, self.dim)) for name, size in self.sizes.items()}
+        p.update(prelu_mlp_params(rng, "att", 4 * self.dim, self.att))
+        w = 5 * self.dim
+        p.update({"bn_g": np.ones(w), "bn_b": np.zeros(w), "bn_mean": np.zeros(w), "bn_var": np.ones(w)})
+        p.update(prelu_mlp_params(rng, "d", w, self.hidden))
+        return p
+
+    def movie_index(self, ids) -> np.ndarray:
+        """1-based position of each movie id in the sorted vocabulary; 0 for padding and unknown ids."""
+        ids = np.asarray(ids, dtype=np.int64)
+        if self.movie_ids is None:
+            return ids
+        pos = np.searchsorted(self.movie_ids, ids)
+        found = (pos < len(self.movie_ids)) & (self.movie_ids[np.minimum(pos, len(self.movie_ids) - 1)] == ids)
+        return np.where(found & (ids != 0), pos + 1, 0)
+
+    def _features(self, P, batch) -> G.Node:
+        hist = self.movie_index(batch["hist"])
+        q = G.gather(P["E_movie"], self.movie_index(batch["movie"]))
+        keys = G.gather(P["E_movie"], hist)
+        pooled = attention_pool(P, q, keys, (hist > 0).astype(float), "att", len(self.att))
+        prof = [G.gather(P[t], np.asarray(batch[c], dtype=np.int64))
+                for t, c in (("E_gender", "gender"), ("E_age", "age"), ("E_genre", "genre"))]
+        return G.concat([pooled, q, *prof], axis=1)
+
+    def logit(self, P, batch, training: bool) -> G.Node:
+        h = self._features(P, batch)
+        if training:
+            mean, var = h.value.mean(axis=0), h.value.var(axis=0)
+        else:
+            mean, var = P["bn_mean"].value, P["bn_var"].value
+        norm = G.mul(G.add(h, -mean), 1.0 / np.sqrt(var + 1e-3))
+        h = G.add(G.mul(norm, P["bn_g"]), P["bn_b"])
+        return G.reshape(prelu_mlp(P, "d", h, len(self.hidden)), (-1,))
+
+    def loss(self, P, batch, rng) -> G.Node:
+        return G.sigmoid_log_loss(self.logit(P, batch, rng is not None), np.asarray(batch["label"], dtype=float))
+
+    def predict(self, P, batch) -> dict:
+        z = self.logit(P, batch, False).value
+        return {"probability": 1.0 / (1.0 + np.exp(-z))}
+
+    def after_step(self, P, batch):
+        h = self._features({k: G.Node(v) for k, v in P.items()}, batch).value
+        return {"bn_mean": 0.9 * P["bn_mean"] + 0.1 * h.mean(axis=0),
+                "bn_var": 0.9 * P["bn_var"] + 0.1 * h.var(axis=0)}

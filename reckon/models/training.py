@@ -13,9 +13,9 @@ Every epoch:
 4. the driver averages the changes weighted by the shards' row counts
    (federated averaging) and records the epoch's mean training loss.
 
-A validation table, when given, is scored after each epoch; training stops
-early when its loss has not improved for ``patience`` epochs, and the best
-weights are kept. ``score`` appends model outputs with one Arrow pass over
+A validation table, when given, is scored before training and after each
+epoch; training stops early when its loss has not improved for ``patience``
+epochs, and the best weights (possibly the starting ones) are kept. ``score`` appends model outputs with one Arrow pass over
 broadcast weights.
 """
 
@@ -170,10 +170,21 @@ def prepare_shards(df: DataFrame, shards: int, key_cols: list[str]) -> DataFrame
     return df.repartition(shards, *[F.col(c) for c in key_cols]).checkpoint(eager=True)
 
 
-def _check_size(params: dict) -> None:
-    size = sum(v.nbytes for v in params.values())
+def check_broadcast_size(size: int) -> None:
+    """Refuse to send ``size`` bytes to every task when that is above the broadcast limit."""
     if size > MAX_BROADCAST_BYTES:
-        raise ValueError(f"model weights take {size} bytes, above the broadcast limit of {MAX_BROADCAST_BYTES}")
+        raise ValueError(f"{size} bytes is above the broadcast limit of {MAX_BROADCAST_BYTES}")
+
+
+def _check_size(params: dict) -> None:
+    check_broadcast_size(sum(v.nbytes for v in params.values()))
+
+
+def split_by_hash(df: DataFrame, keys: list[str], fraction: float, seed: int = 13) -> tuple[DataFrame, DataFrame]:
+    """(rest, held out): a reproducible ``fraction`` of rows by the hash of their keys, for early stopping."""
+    from reckon.functions.hashing import seeded_hash
+    held = (seeded_hash(seed, *[F.col(k) for k in keys]) % F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
+    return df.filter(~held), df.filter(held)
 
 
 def fit_model(train: DataFrame, model, columns: dict[str, str], cfg: TrainConfig,
@@ -189,6 +200,9 @@ def fit_model(train: DataFrame, model, columns: dict[str, str], cfg: TrainConfig
     needed = sorted(set(columns.values()))
     result = FitResult(params=params)
     best, best_loss, since = params, math.inf, 0
+    if validation is not None:
+        # the starting weights compete too, so training never keeps weights worse than where it began
+        best_loss = evaluate_loss(validation, model, params, columns)
     for epoch in range(cfg.epochs):
         _check_size(params)
         bc = sc.broadcast(params)
@@ -221,7 +235,7 @@ def fit_model(train: DataFrame, model, columns: dict[str, str], cfg: TrainConfig
                 since += 1
                 if cfg.patience is not None and since >= cfg.patience:
                     break
-    result.params = best if validation is not None and best_loss < math.inf else params
+    result.params = best if validation is not None else params
     return result
 
 

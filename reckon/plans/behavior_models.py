@@ -1,0 +1,94 @@
+"""Attention-over-history job: predict whether a viewer likes their latest movies.
+
+Input is the behaviour table (latest-rating samples with the ten newest liked
+history movies, profiles and a hash split). Profiles become small indices
+(gender, age band, primary genre; 0 unknown). Movie ids map to one 1-based
+vocabulary over the counted ratings, shared by candidate and history; the
+vocabulary is written beside the model. The model is fitted on the train
+samples (a hashed tenth of them held out for early stopping) and scores the
+test samples.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reckon.models.behavior import DIN
+from reckon.models.training import (TrainConfig, check_broadcast_size, fit_model, prepare_shards, save_history,
+                                    save_params, score, split_by_hash)
+from reckon.operators.keys import dense_index
+from reckon.plans.common import load, load_counted
+from reckon.plans.histories import behavior_samples
+from reckon.session import new_run_dir
+from reckon.sources.ingest import AGE_BANDS, publish
+
+ROWS_PER_SHARD = 50_000
+COLUMNS = {"movie": "movie_id", "hist": "hist", "gender": "gender_idx", "age": "age_idx", "genre": "genre_idx",
+           "label": "label"}
+
+
+def encode_profiles(samples: DataFrame) -> tuple[DataFrame, int, int]:
+    """Adds gender_idx (1 F, 2 M), age_idx (band position) and genre_idx (1-based sorted genre); 0 unknown."""
+    gender = F.upper(F.trim(F.col("gender")))
+    gender_idx = F.when(gender == "F", 1).when(gender == "M", 2).otherwise(0)
+    bands = F.array(*[F.lit(a) for a in AGE_BANDS])
+    age_idx = F.coalesce(F.array_position(bands, F.col("age")).cast("int"), F.lit(0))
+    genres = dense_index(samples.select("primary_genre").filter(F.col("primary_genre").isNotNull()).distinct(),
+                         ["primary_genre"], "genre_idx", start=1)
+    n_genre = genres.count()
+    out = (samples.join(genres, "primary_genre", "left")
+           .withColumn("genre_idx", F.coalesce(F.col("genre_idx"), F.lit(0)).cast("int"))
+           .withColumn("gender_idx", gender_idx.cast("int"))
+           .withColumn("age_idx", age_idx))
+    return out, n_genre, len(AGE_BANDS)
+
+
+def movie_vocabulary(counted: DataFrame) -> np.ndarray:
+    """Sorted distinct movie ids of the counted ratings (the catalogue side of the model, size-checked)."""
+    ids = counted.select("movie_id").distinct()
+    check_broadcast_size(ids.count() * 8)
+    return np.sort(np.array([r[0] for r in ids.collect()], dtype=np.int64))
+
+
+def base_log_odds(rows: DataFrame, label: str = "label") -> float:
+    """log(p / (1 − p)) of the positive rate, clipped away from 0 and 1: the output bias of a constant model."""
+    p = rows.agg(F.avg(label)).first()[0]
+    p = min(max(float(p if p is not None else 0.5), 1e-4), 1 - 1e-4)
+    return math.log(p / (1 - p))
+
+
+def din_click(spark: SparkSession, root: str) -> DataFrame:
+    """Fit DIN on the behaviour samples and score the test samples.
+
+    Returns ``user_id, movie_id, label, probability, prediction``.
+    """
+    counted = load_counted(spark, root)
+    samples = behavior_samples(counted, load(spark, root, "viewers"), load(spark, root, "movies"))
+    encoded, n_genre, n_age = encode_profiles(samples)
+    run_dir = new_run_dir(spark, "din_click")
+    stored = publish(encoded.select("user_id", "movie_id", "label", "hist", "gender_idx", "age_idx", "genre_idx",
+                                    "split"), run_dir, "samples")
+    vocab = movie_vocabulary(counted)
+    publish(spark.createDataFrame([(int(m), i + 1) for i, m in enumerate(vocab)], "movie_id long, movie_idx int"),
+            run_dir, "movie_vocabulary")
+    train, test = stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "test")
+    fit_rows, validation = split_by_hash(train, ["user_id", "movie_id"], 0.1)
+    n = fit_rows.count()
+    shards = max(1, min(spark.sparkContext.defaultParallelism * 8, math.ceil(n / ROWS_PER_SHARD)))
+    model = DIN(len(vocab), 2, n_age, n_genre, movie_ids=vocab)
+    cfg = TrainConfig(epochs=12, batch_size=64, learning_rate=0.002, optimizer="adam", patience=3)
+    init = model.init_params(np.random.default_rng(cfg.seed))
+    init["dWo"][:] = 0.0  # the model starts as the constant base-rate predictor
+    init["dbo"][:] = base_log_odds(fit_rows)
+    fitted = fit_model(prepare_shards(fit_rows, shards, ["user_id"]), model, COLUMNS, cfg, validation=validation,
+                       init=init)
+    save_params(spark, fitted.params, os.path.join(run_dir, "model"))
+    save_history(spark, fitted.history, os.path.join(run_dir, "training_loss"), fitted.validation)
+    scored = score(test, model, fitted.params, COLUMNS, ["user_id", "movie_id", "label"], ["probability"])
+    return scored.select("user_id", "movie_id", "label", "probability",
+                         (F.col("probability") > 0.5).cast("int").alias("prediction"))
