@@ -78,7 +78,7 @@ def matmul(a: Node, b: Node) -> Node:
     out = Node(a.value @ b.value, (a, b))
 
     def back(g):
-        _acc(a, g @ np.swapaxes(b.value, -1, -2))
+        _acc(a, _unbroadcast(g @ np.swapaxes(b.value, -1, -2), a.shape))
         gb = np.swapaxes(a.value, -1, -2) @ g
         _acc(b, _unbroadcast(gb, b.shape))
     out.back = back

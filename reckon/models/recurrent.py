@@ -1,0 +1,79 @@
+"""Recurrent viewer encoder: an LSTM over a viewer's ordered ratings.
+
+Each step reads the movie's embedding and the rating scaled to [0, 1]. Gates
+i, f and o use the hard sigmoid clip(0.2·x + 0.5, 0, 1), the candidate g uses
+tanh; c = f·c + i·g and h = o·tanh(c). The forget-gate bias starts at 1. Padded
+steps (movie 0) leave the state unchanged. Training attaches a logistic head
+that predicts whether the viewer likes the next movie; the encoder's output is
+the final state h.
+
+Batches hold ``movies`` (n × T ids, oldest first, 0 padding), ``ratings``
+(n × T) and, in training, ``label``.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reckon.models import _grad as G
+from reckon.models.click import _glorot
+
+
+class LSTMEncoder:
+    sparse = ("E_movie",)
+    frozen: tuple = ()
+
+    def __init__(self, movie_ids, dim: int = 8, units: int = 16, reg: float = 1e-6):
+        self.movie_ids = np.asarray(movie_ids, dtype=np.int64)
+        self.dim, self.units = dim, units
+        self.l2 = {"W": reg, "U": reg}
+
+    def init_params(self, rng):
+        u, d = self.units, self.dim + 1
+        b = np.zeros(4 * u)
+        b[u:2 * u] = 1.0  # forget gate starts open
+        return {"E_movie": rng.normal(0, 0.05, (len(self.movie_ids) + 1, self.dim)),
+                "W": _glorot(rng, d, 4 * u), "U": _glorot(rng, u, 4 * u), "b": b,
+                "hw": _glorot(rng, u, 1), "hb": np.zeros(1)}
+
+    def movie_index(self, ids) -> np.ndarray:
+        ids = np.asarray(ids, dtype=np.int64)
+        pos = np.searchsorted(self.movie_ids, ids)
+        found = (pos < len(self.movie_ids)) & (self.movie_ids[np.minimum(pos, len(self.movie_ids) - 1)] == ids)
+        return np.where(found & (ids != 0), pos + 1, 0)
+
+    def encode(self, P, batch) -> G.Node:
+        ids = np.asarray(batch["movies"], dtype=np.int64)
+        n, steps = ids.shape
+        ratings = np.nan_to_num(np.asarray(batch["ratings"], dtype=np.float64)) / 5.0
+        emb = G.gather(P["E_movie"], self.movie_index(ids))                    # n × T × d
+        x = G.concat([emb, G.Node(ratings[:, :, None])], axis=2)
+        xw = G.add(G.matmul(x, P["W"]), P["b"])                                 # n × T × 4u
+        u = self.units
+        gate = [np.arange(k * u, (k + 1) * u) for k in range(4)]
+        h = G.Node(np.zeros((n, u)))
+        c = G.Node(np.zeros((n, u)))
+        valid = (ids != 0).astype(float)
+        for t in range(steps):
+            m = valid[:, t:t + 1]
+            if not m.any():
+                continue
+            z = G.add(G.take(xw, np.array([t]), 1), G.reshape(G.matmul(h, P["U"]), (n, 1, 4 * u)))
+            z = G.reshape(z, (n, 4 * u))
+            i = G.hard_sigmoid(G.take(z, gate[0], 1))
+            f = G.hard_sigmoid(G.take(z, gate[1], 1))
+            g = G.tanh(G.take(z, gate[2], 1))
+            o = G.hard_sigmoid(G.take(z, gate[3], 1))
+            c_new = G.add(G.mul(f, c), G.mul(i, g))
+            h_new = G.mul(o, G.tanh(c_new))
+            c = G.add(G.mul(c_new, m), G.mul(c, 1.0 - m))
+            h = G.add(G.mul(h_new, m), G.mul(h, 1.0 - m))
+        return h
+
+    def loss(self, P, batch, rng) -> G.Node:
+        z = G.reshape(G.add(G.matmul(self.encode(P, batch), P["hw"]), P["hb"]), (-1,))
+        return G.sigmoid_log_loss(z, np.asarray(batch["label"], dtype=float))
+
+    def predict(self, P, batch) -> dict:
+        h = self.encode(P, batch).value
+        return {f"h{k}": h[:, k] for k in range(h.shape[1])}

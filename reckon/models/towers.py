@@ -1,0 +1,80 @@
+"""Two-tower retrieval model trained with the in-batch softmax.
+
+The viewer tower reads the user, gender, age-band and occupation embeddings
+and the mean of the history movie embeddings; the movie tower reads the movie
+and genre embeddings. Each tower is an MLP (ReLU 64, then a linear 32) whose
+output is L2-normalized. Within a batch, viewer i's positive is movie i and the
+other rows' movies are its negatives: logits are u·v/τ − log Q(movie), Q being
+the movie's share of train targets, which corrects for popular movies being
+drawn as negatives more often.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reckon.models import _grad as G
+from reckon.models.click import _glorot
+
+USER_INPUTS = ("user", "gender", "age", "occupation")
+
+
+class TwoTower:
+    sparse = ("E_user", "E_gender", "E_age", "E_occupation", "E_movie", "E_genre")
+    frozen: tuple = ()
+
+    def __init__(self, sizes: dict[str, int], log_q: np.ndarray, dim: int = 8, widths=(64, 32),
+                 temperature: float = 0.05):
+        self.sizes, self.dim, self.widths, self.temperature = dict(sizes), dim, tuple(widths), temperature
+        self.log_q = np.asarray(log_q, dtype=np.float64)
+        self.l2 = {}
+
+    def init_params(self, rng):
+        p = {f"E_{name}": rng.normal(0, 0.05, (size, self.dim)) for name, size in self.sizes.items()}
+        for tower, fan_in in (("u", 5 * self.dim), ("m", 2 * self.dim)):
+            d = fan_in
+            for i, w in enumerate(self.widths):
+                p[f"{tower}W{i}"] = _glorot(rng, d, w)
+                p[f"{tower}b{i}"] = np.zeros(w)
+                d = w
+        return p
+
+    def _mlp(self, P, tower, x):
+        h = x
+        last = len(self.widths) - 1
+        for i in range(len(self.widths)):
+            h = G.add(G.matmul(h, P[f"{tower}W{i}"]), P[f"{tower}b{i}"])
+            if i < last:
+                h = G.relu(h)
+        return G.l2_normalize(h)
+
+    def user_vectors(self, P, batch) -> G.Node:
+        hist = np.asarray(batch["hist"], dtype=np.int64)
+        mask = (hist > 0).astype(float)
+        n_valid = np.maximum(mask.sum(axis=1, keepdims=True), 1.0)
+        pooled = G.mul(G.sum_axis(G.mul(G.gather(P["E_movie"], hist), mask[:, :, None]), 1), 1.0 / n_valid)
+        parts = [G.gather(P[f"E_{name}"], self._index(batch[name], name)) for name in USER_INPUTS]
+        return self._mlp(P, "u", G.concat([*parts, pooled], axis=1))
+
+    def movie_vectors(self, P, batch) -> G.Node:
+        parts = [G.gather(P["E_movie"], self._index(batch["movie"], "movie")),
+                 G.gather(P["E_genre"], self._index(batch["genre"], "genre"))]
+        return self._mlp(P, "m", G.concat(parts, axis=1))
+
+    def _index(self, values, name) -> np.ndarray:
+        idx = np.nan_to_num(np.asarray(values, dtype=np.float64), nan=0.0).astype(np.int64)
+        return np.where((idx >= 0) & (idx < self.sizes[name]), idx, 0)
+
+    def loss(self, P, batch, rng) -> G.Node:
+        u, v = self.user_vectors(P, batch), self.movie_vectors(P, batch)
+        logits = G.scale(G.matmul(u, G.transpose(v, (1, 0))), 1.0 / self.temperature)
+        correction = -self.log_q[self._index(batch["movie"], "movie")][None, :]
+        return G.in_batch_softmax(G.add(logits, correction))
+
+    def predict(self, P, batch) -> dict:
+        side = batch.get("side")
+        if side is not None and len(side) and side[0] == "movie":
+            vec = self.movie_vectors(P, batch).value
+        else:
+            vec = self.user_vectors(P, batch).value
+        return {f"v{i}": vec[:, i] for i in range(vec.shape[1])}

@@ -89,6 +89,29 @@ def _l2(model, nodes) -> G.Node | None:
     return total
 
 
+class _RowState:
+    """Adam moments for the touched rows of one embedding table, grown as new rows appear."""
+
+    def __init__(self, shape):
+        self.slot = np.full(shape[0], -1, dtype=np.int64)
+        self.tail = shape[1:]
+        self.m = np.zeros((0,) + self.tail)
+        self.s = np.zeros((0,) + self.tail)
+        self.used = 0
+
+    def for_rows(self, rows: np.ndarray):
+        new = rows[self.slot[rows] < 0]
+        if len(new):
+            need = self.used + len(new)
+            if need > len(self.m):
+                size = max(need, 2 * len(self.m), 1024)
+                grow = lambda a: np.concatenate([a, np.zeros((size - len(a),) + self.tail)])
+                self.m, self.s = grow(self.m), grow(self.s)
+            self.slot[new] = np.arange(self.used, need)
+            self.used = need
+        return self.m, self.s, self.slot[rows]
+
+
 def _train_shard(model, params, columns, cfg: TrainConfig, epoch: int):
     sparse = set(getattr(model, "sparse", ()))
     frozen = set(getattr(model, "frozen", ()))
@@ -99,9 +122,12 @@ def _train_shard(model, params, columns, cfg: TrainConfig, epoch: int):
         shard = pyspark.TaskContext.get().partitionId()
         rng = np.random.default_rng([cfg.seed, epoch, shard])
         start = {k: v for k, v in params.value.items()}
-        P = {k: v.copy() for k, v in start.items()}
-        m = {k: np.zeros_like(v) for k, v in P.items()}
-        s = {k: np.zeros_like(v) for k, v in P.items()}
+        P = {k: (v if k in frozen else v.copy()) for k, v in start.items()}
+        dense_keys = [k for k in P if k not in sparse and k not in frozen]
+        m = {k: np.zeros_like(P[k]) for k in dense_keys}
+        s = {k: np.zeros_like(P[k]) for k in dense_keys}
+        # Adam state of embedding tables only for the rows this shard touches
+        rows_state = {k: _RowState(P[k].shape) for k in sparse if k not in frozen}
         t = np.zeros(1)
         touched = {k: set() for k in sparse}
         rows, loss_sum = 0, 0.0
@@ -131,9 +157,10 @@ def _train_shard(model, params, columns, cfg: TrainConfig, epoch: int):
                         g = g + 2 * coef * P[k][r]
                         touched[k].update(r.tolist())
                         if cfg.optimizer == "adam":
-                            m[k][r] = b1 * m[k][r] + (1 - b1) * g
-                            s[k][r] = b2 * s[k][r] + (1 - b2) * g * g
-                            mh, sh = m[k][r] / (1 - b1 ** t[0]), s[k][r] / (1 - b2 ** t[0])
+                            mk, sk, slots = rows_state[k].for_rows(r)
+                            mk[slots] = b1 * mk[slots] + (1 - b1) * g
+                            sk[slots] = b2 * sk[slots] + (1 - b2) * g * g
+                            mh, sh = mk[slots] / (1 - b1 ** t[0]), sk[slots] / (1 - b2 ** t[0])
                             P[k][r] -= cfg.learning_rate * mh / (np.sqrt(sh) + eps)
                         else:
                             P[k][r] -= cfg.learning_rate * g

@@ -1,0 +1,106 @@
+"""Two-tower retrieval job: train viewer and movie towers, export unit vectors, retrieve.
+
+Input is the next-movie retrieval table (1-based ids, profiles, newest-first
+history of fifty, each viewer's last sample held out for test). The towers are
+fitted on the train samples with the popularity-corrected in-batch softmax.
+Then every encoded viewer and movie gets a unit vector (both tables and the
+tower weights are written under a fresh run folder), and for each test sample
+the fifty movies of highest score u·v are retrieved block by block (ties by
+movie index). The job returns whether the held-out movie is among them.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reckon.models.towers import TwoTower
+from reckon.models.training import TrainConfig, check_broadcast_size, fit_model, prepare_shards, save_history, \
+    save_params, score
+from reckon.operators.retrieval import top_k_by_dot
+from reckon.plans.common import load, load_counted
+from reckon.plans.datasets import retrieval_samples
+from reckon.session import new_run_dir
+from reckon.sources.ingest import primary_genre_raw, publish
+
+RETRIEVED = 50
+WIDTH = 32
+EMBED = 16
+ROWS_PER_SHARD = 50_000
+USER_COLUMNS = {"user": "user_idx", "gender": "gender_idx", "age": "age", "occupation": "occupation_idx",
+                "hist": "hist", "side": "side"}
+COLUMNS = {**USER_COLUMNS, "movie": "movie_idx", "genre": "genre_idx"}
+MOVIE_COLUMNS = {"movie": "movie_idx", "genre": "genre_idx", "side": "side"}
+
+
+def _model_rows(df: DataFrame) -> DataFrame:
+    return df.withColumn("occupation_idx", F.coalesce(F.col("occupation") + 1, F.lit(0)).cast("int")) \
+             .withColumn("age", F.coalesce(F.col("age"), F.lit(0)).cast("int")) \
+             .withColumn("side", F.lit("user"))
+
+
+def movie_log_q(train: DataFrame, n_movies: int) -> np.ndarray:
+    """log of each movie's share of train targets, indexed by movie_idx; unseen movies get half a count."""
+    check_broadcast_size(n_movies * 8)
+    counts = np.full(n_movies, 0.5)
+    rows = train.groupBy("movie_idx").count().collect()
+    for r in rows:
+        counts[int(r["movie_idx"])] = float(r["count"])
+    return np.log(counts / counts.sum())
+
+
+def _vectors(scored: DataFrame, key: str) -> DataFrame:
+    return scored.select(key, F.array(*[F.col(f"v{i}") for i in range(WIDTH)]).alias("vector"))
+
+
+def two_tower_retrieval(spark: SparkSession, root: str) -> DataFrame:
+    """``user_idx, seq, movie_idx, hit`` for every test sample (hit = 1 when retrieved in the top fifty)."""
+    viewers, movies = load(spark, root, "viewers"), load(spark, root, "movies")
+    samples, vocabs = retrieval_samples(load_counted(spark, root), viewers, movies)
+    run_dir = new_run_dir(spark, "two_tower_retrieval")
+    stored = _model_rows(publish(samples, run_dir, "samples"))
+    vocab = {name: publish(v, run_dir, f"vocab_{name}") for name, v in vocabs.items()}
+    train, test = stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "test")
+
+    top = stored.agg(*[F.max(c).alias(c) for c in ("user_idx", "movie_idx", "gender_idx", "genre_idx", "age",
+                                                   "occupation_idx")], F.count("*").alias("n")).first()
+    sizes = {"user": top["user_idx"] + 1, "movie": top["movie_idx"] + 1, "gender": top["gender_idx"] + 1,
+             "genre": top["genre_idx"] + 1, "age": top["age"] + 1, "occupation": top["occupation_idx"] + 1}
+    model = TwoTower({k: int(v or 1) for k, v in sizes.items()}, movie_log_q(train, int(sizes["movie"])), EMBED)
+    n_train = train.count()
+    shards = max(1, min(spark.sparkContext.defaultParallelism * 8, math.ceil(n_train / ROWS_PER_SHARD)))
+    cfg = TrainConfig(epochs=15, batch_size=256, learning_rate=0.003, optimizer="adam")
+    fitted = fit_model(prepare_shards(train, shards, ["user_idx", "seq"]), model, COLUMNS, cfg)
+    save_params(spark, fitted.params, os.path.join(run_dir, "towers"))
+    save_history(spark, fitted.history, os.path.join(run_dir, "training_loss"))
+
+    outputs = [f"v{i}" for i in range(WIDTH)]
+    # every encoded viewer: the test sample's history where there is one, else an empty history
+    profiles = (vocab["user"].withColumnRenamed("value", "user_id")
+                .join(viewers.select("user_id", "gender", "age", "occupation"), "user_id", "left")
+                .join(vocab["gender"].withColumnRenamed("value", "gender"), "gender", "left")
+                .select("user_idx", F.coalesce("gender_idx", F.lit(0)).alias("gender_idx"), "age", "occupation"))
+    user_rows = _model_rows(profiles.join(test.select("user_idx", "hist"), "user_idx", "left")
+                            .withColumn("hist", F.coalesce("hist", F.array_repeat(F.lit(0), 50))))
+    users = _vectors(score(user_rows, model, fitted.params, USER_COLUMNS, ["user_idx"], outputs), "user_idx")
+    genre = movies.select(F.col("movie_id").alias("value"), primary_genre_raw(F.col("genres")).alias("genre"))
+    movie_rows = (vocab["movie"].join(genre, "value", "left")
+                  .join(vocab["genre"].withColumnRenamed("value", "genre"), "genre", "left")
+                  .select("movie_idx", F.coalesce("genre_idx", F.lit(0)).alias("genre_idx"),
+                          F.lit("movie").alias("side")))
+    items = _vectors(score(movie_rows, model, fitted.params, MOVIE_COLUMNS, ["movie_idx"], outputs), "movie_idx")
+    users = publish(users, run_dir, "user_embeddings")
+    items = publish(items, run_dir, "movie_embeddings")
+
+    queries = users.join(test.select("user_idx"), "user_idx", "left_semi").select(F.col("user_idx").cast("long").alias("query"), F.col("vector").alias("qvec"),
+                           F.lit(None).cast("array<bigint>").alias("excluded"))
+    found = top_k_by_dot(queries, items.select(F.col("movie_idx").cast("long").alias("item"),
+                                               F.col("vector").alias("ivec")), RETRIEVED)
+    hits = found.select(F.col("query").cast("int").alias("user_idx"), F.col("item").cast("int").alias("movie_idx"),
+                        F.lit(1).alias("hit"))
+    return (test.select("user_idx", "seq", "movie_idx").join(hits, ["user_idx", "movie_idx"], "left")
+            .select("user_idx", "seq", "movie_idx", F.coalesce("hit", F.lit(0)).alias("hit")))

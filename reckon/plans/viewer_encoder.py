@@ -1,0 +1,70 @@
+"""Recurrent viewer encoder job: one state vector per viewer from their ordered ratings.
+
+Training samples are every counted rating after a viewer's first, with the
+twenty ratings before it (oldest first, left-padded) as input and "liked"
+(rating > 3) as the target of a logistic head. After training, each viewer's
+twenty latest ratings are encoded into the final LSTM state. The histories are
+bounded trailing window frames, so no list grows with a viewer's activity.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reckon.models.recurrent import LSTMEncoder
+from reckon.models.training import TrainConfig, fit_model, prepare_shards, save_history, save_params, score, \
+    split_by_hash
+from reckon.plans.behavior_models import movie_vocabulary
+from reckon.plans.common import load_counted
+from reckon.session import new_run_dir
+from reckon.sources.ingest import publish
+
+STEPS = 20
+UNITS = 16
+ROWS_PER_SHARD = 50_000
+COLUMNS = {"movies": "movies", "ratings": "ratings", "label": "label"}
+
+
+def _left_pad(col: str, steps: int) -> F.Column:
+    return F.concat(F.array_repeat(F.lit(0), F.lit(steps) - F.size(col)), F.col(col))
+
+
+def encoder_rows(counted: DataFrame, steps: int = STEPS) -> tuple[DataFrame, DataFrame]:
+    """(training samples, latest window per viewer), both with left-padded ``movies`` and ``ratings``."""
+    w = Window.partitionBy("user_id").orderBy("rated_at", "movie_id")
+    before = w.rowsBetween(-steps, -1)
+    upto = w.rowsBetween(-(steps - 1), 0)
+    rows = counted.select(
+        "user_id", F.row_number().over(w).alias("seq"), F.count("*").over(Window.partitionBy("user_id")).alias("n"),
+        (F.col("rating") > 3).cast("int").alias("label"),
+        F.collect_list("movie_id").over(before).alias("_bm"), F.collect_list("rating").over(before).alias("_br"),
+        F.collect_list("movie_id").over(upto).alias("_um"), F.collect_list("rating").over(upto).alias("_ur"))
+    samples = rows.filter(F.col("seq") >= 2).select(
+        "user_id", "seq", "label", _left_pad("_bm", steps).alias("movies"), _left_pad("_br", steps).alias("ratings"))
+    latest = rows.filter(F.col("seq") == F.col("n")).select(
+        "user_id", _left_pad("_um", steps).alias("movies"), _left_pad("_ur", steps).alias("ratings"))
+    return samples, latest
+
+
+def lstm_user_encoder(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, state`` (array<double> of 16) for every viewer with a counted rating."""
+    counted = load_counted(spark, root)
+    run_dir = new_run_dir(spark, "lstm_user_encoder")
+    samples, latest = encoder_rows(counted)
+    samples = publish(samples, run_dir, "samples")
+    fit_rows, validation = split_by_hash(samples, ["user_id", "seq"], 0.05)
+    n = fit_rows.count()
+    shards = max(1, min(spark.sparkContext.defaultParallelism * 8, math.ceil(n / ROWS_PER_SHARD)))
+    model = LSTMEncoder(movie_vocabulary(counted), units=UNITS)
+    cfg = TrainConfig(epochs=4, batch_size=256, learning_rate=0.005, optimizer="adam", patience=1)
+    fitted = fit_model(prepare_shards(fit_rows, shards, ["user_id", "seq"]), model, COLUMNS, cfg,
+                       validation=validation)
+    save_params(spark, fitted.params, os.path.join(run_dir, "model"))
+    save_history(spark, fitted.history, os.path.join(run_dir, "training_loss"), fitted.validation)
+    outputs = [f"h{k}" for k in range(UNITS)]
+    encoded = score(latest, model, fitted.params, {"movies": "movies", "ratings": "ratings"}, ["user_id"], outputs)
+    return encoded.select("user_id", F.array(*[F.col(o) for o in outputs]).alias("state"))
