@@ -229,6 +229,14 @@ def squared_error(pred: Node, y: np.ndarray, weight: np.ndarray) -> Node:
     return out
 
 
+def maximum(a: Node, b: Node) -> Node:
+    """Element-wise maximum; the gradient goes to the larger input (to ``a`` on ties)."""
+    first = a.value >= b.value
+    out = Node(np.where(first, a.value, b.value), (a, b))
+    out.back = lambda g: (_acc(a, g * first), _acc(b, g * ~first))
+    return out
+
+
 def sigmoid(a: Node) -> Node:
     s = 1.0 / (1.0 + np.exp(-a.value))
     out = Node(s, (a,))

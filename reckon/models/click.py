@@ -349,3 +349,64 @@ class FNN(ClickModel):
         vs = G.gather(P["v_sparse"], batch["idx"].astype(np.int64))
         h = _flat(G.concat([vd, vs], axis=1))
         return _vec(mlp(P, "d", h, len(MLP_WIDTHS), 0.2, rng))
+
+
+class PNNFGCNN(PNN):
+    """PNN (inner products) over the category fields plus fields generated by convolution.
+
+    Each stage convolves the field × embedding matrix along the field axis
+    (same padding, tanh), max-pools pairs of fields, and recombines the pooled
+    maps with a ReLU layer into ``maps`` new fields per pooled position. The next
+    stage reads the pooled (not the recombined) maps.
+    """
+
+    def __init__(self, vocab, filters=(14, 16), widths=(7, 7), maps=(3, 3), pools=(2, 2), **kw):
+        super().__init__(vocab, mode="inner", **kw)
+        self.filters, self.widths, self.maps, self.pools = tuple(filters), tuple(widths), tuple(maps), tuple(pools)
+        rows, channels, self.stages = self.n_fields, 1, []
+        generated = 0
+        for f, w, m, p in zip(self.filters, self.widths, self.maps, self.pools):
+            pooled = rows // p
+            self.stages.append((rows, channels, f, w, m, p, pooled))
+            generated += pooled * m
+            rows, channels = pooled, f
+        self.total_fields = self.n_fields + generated
+        self.pa, self.pb = _pair_index(self.total_fields)
+
+    def _in_width(self):
+        return self.total_fields * self.embed + len(self.pa)
+
+    def init_params(self, rng):
+        p = self.base_params(rng)
+        for s, (rows, c_in, f, w, m, pool, pooled) in enumerate(self.stages):
+            p[f"cK{s}"] = _glorot(rng, w * c_in, f)
+            p[f"cb{s}"] = np.zeros(f)
+            p[f"rW{s}"] = _glorot(rng, pooled * self.embed * f, pooled * m * self.embed)
+            p[f"rb{s}"] = np.zeros(pooled * m * self.embed)
+        p.update(mlp_params(rng, "d", self._in_width(), MLP_WIDTHS))
+        return p
+
+    def generated_fields(self, P, e: G.Node) -> list[G.Node]:
+        n = e.shape[0]
+        x = G.reshape(e, (n, self.n_fields, self.embed, 1))
+        out = []
+        for s, (rows, c_in, f, w, m, pool, pooled) in enumerate(self.stages):
+            left = (w - 1) // 2
+            pad = lambda k: G.Node(np.zeros((n, k, self.embed, c_in)))
+            xp = G.concat([pad(left), x, pad(w - 1 - left)], axis=1)
+            windows = G.concat([G.take(xp, np.arange(rows) + t, 1) for t in range(w)], axis=3)
+            conv = G.tanh(G.add(G.matmul(windows, P[f"cK{s}"]), P[f"cb{s}"]))          # n × rows × k × f
+            pooled_maps = G.take(conv, np.arange(pooled) * pool, 1)
+            for j in range(1, pool):
+                pooled_maps = G.maximum(pooled_maps, G.take(conv, np.arange(pooled) * pool + j, 1))
+            flat = G.reshape(pooled_maps, (n, -1))
+            new = G.relu(G.add(G.matmul(flat, P[f"rW{s}"]), P[f"rb{s}"]))
+            out.append(G.reshape(new, (n, pooled * m, self.embed)))
+            x = pooled_maps
+        return out
+
+    def logit(self, P, batch, rng):
+        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        fields = G.concat([e, *self.generated_fields(P, e)], axis=1)
+        x = G.concat([_flat(fields), *self.products(P, fields)], axis=1)
+        return _vec(mlp(P, "d", x, len(MLP_WIDTHS), 0.2, rng))

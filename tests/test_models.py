@@ -82,3 +82,19 @@ def test_mmoe_gradients_match_finite_differences():
     for name in ("eW", "g_click", "tW_dwell", "ob_finish"):
         idx = tuple(rng.integers(0, s) for s in params[name].shape)
         assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-6)
+
+
+def test_fgcnn_gradients_match_finite_differences():
+    from reckon.models.click import PNNFGCNN
+    rng = np.random.default_rng(1)
+    model = PNNFGCNN(30, filters=(3, 2), widths=(3, 3), maps=(2, 1), pools=(2, 2), n_dense=2, n_fields=6, embed=2)
+    params = model.init_params(rng)
+    batch = {"dense": rng.normal(size=(5, 2)), "idx": rng.integers(0, 30, (5, 6)), "label": rng.integers(0, 2, 5)}
+    nodes = {k: G.Node(v) for k, v in params.items()}
+    G.backward(model.loss(nodes, batch, None))
+    for name in ("cK0", "cK1", "rW0", "rb1", "dW0"):
+        idx = tuple(rng.integers(0, s) for s in params[name].shape)
+        assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-6)
+    r, g = nodes["E"].sparse_rows
+    row = int(r[0])
+    assert np.isclose(g[0][1], _numeric_grad(model, params, batch, "E", (row, 1)), atol=1e-6)
