@@ -1,0 +1,117 @@
+"""Small encoder–decoder transformer that classifies token sequences.
+
+Token embeddings (width d) are scaled by √d and added to sinusoidal positions.
+Encoder blocks are post-norm: x = LN(x + MHA(x, x)), x = LN(x + FF(x)); decoder
+blocks add a causal self-attention and a cross-attention over the encoder
+output. Attention has no output projection; keys at padding are masked. The
+decoder output is averaged over the valid positions and a softmax layer gives
+the class probabilities. Batches hold ``ids`` (n × T, left-padded with 0),
+``dec`` (the decoder's tokens, the ids by default) and, in training, ``target``
+(n × classes, one-hot or smoothed).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reckon.models import _grad as G
+from reckon.models.click import _glorot
+
+NEG = -1e9
+
+
+def positions(length: int, dim: int) -> np.ndarray:
+    """Sinusoidal position table: sin at even, cos at odd components."""
+    pos = np.arange(length)[:, None]
+    i = np.arange(dim)[None, :]
+    angle = pos / np.power(10000.0, (2 * (i // 2)) / dim)
+    return np.where(i % 2 == 0, np.sin(angle), np.cos(angle))
+
+
+class TransformerClassifier:
+    sparse = ("E",)
+    frozen: tuple = ()
+
+    def __init__(self, vocab: int, length: int, dim: int = 8, heads: int = 2, encoders: int = 2,
+                 decoders: int = 2, ff: int = 50, classes: int = 2, dropout: float = 0.1, eps: float = 1e-8,
+                 embedding_l2: float = 1e-3):
+        self.vocab, self.length, self.dim, self.heads = vocab, length, dim, heads
+        self.encoders, self.decoders, self.ff, self.classes, self.dropout, self.eps = \
+            encoders, decoders, ff, classes, dropout, eps
+        self.pe = positions(length, dim)
+        self.l2 = {"E": embedding_l2}
+
+    def init_params(self, rng):
+        d = self.dim
+        p = {"E": rng.normal(0, 0.1, (self.vocab, d))}
+
+        def attention(prefix):
+            for w in ("q", "k", "v"):
+                p[f"{prefix}W{w}"] = _glorot(rng, d, d)
+            p[f"{prefix}g"], p[f"{prefix}b"] = np.ones(d), np.zeros(d)
+
+        def feed_forward(prefix):
+            p[f"{prefix}W1"], p[f"{prefix}b1"] = _glorot(rng, d, self.ff), np.zeros(self.ff)
+            p[f"{prefix}W2"], p[f"{prefix}b2"] = _glorot(rng, self.ff, d), np.zeros(d)
+            p[f"{prefix}g"], p[f"{prefix}b"] = np.ones(d), np.zeros(d)
+
+        for i in range(self.encoders):
+            attention(f"e{i}a")
+            feed_forward(f"e{i}f")
+        for i in range(self.decoders):
+            attention(f"d{i}s")
+            attention(f"d{i}c")
+            feed_forward(f"d{i}f")
+        p["Wc"], p["bc"] = _glorot(rng, d, self.classes), np.zeros(self.classes)
+        return p
+
+    def _heads(self, x: G.Node) -> G.Node:
+        n, t, d = x.shape
+        return G.transpose(G.reshape(x, (n, t, self.heads, d // self.heads)), (0, 2, 1, 3))
+
+    def _attend(self, P, prefix, x, kv, bias) -> G.Node:
+        n, t, d = x.shape
+        q = self._heads(G.matmul(x, P[f"{prefix}Wq"]))
+        k = self._heads(G.matmul(kv, P[f"{prefix}Wk"]))
+        v = self._heads(G.matmul(kv, P[f"{prefix}Wv"]))
+        scores = G.add(G.scale(G.matmul(q, G.transpose(k, (0, 1, 3, 2))), 1.0 / np.sqrt(d // self.heads)), bias)
+        out = G.matmul(G.softmax(scores, axis=-1), v)
+        out = G.reshape(G.transpose(out, (0, 2, 1, 3)), (n, t, d))
+        return G.layer_norm(G.add(x, out), P[f"{prefix}g"], P[f"{prefix}b"], self.eps)
+
+    def _feed_forward(self, P, prefix, x, rng) -> G.Node:
+        h = G.relu(G.add(G.matmul(x, P[f"{prefix}W1"]), P[f"{prefix}b1"]))
+        h = G.dropout(G.add(G.matmul(h, P[f"{prefix}W2"]), P[f"{prefix}b2"]), self.dropout, rng)
+        return G.layer_norm(G.add(x, h), P[f"{prefix}g"], P[f"{prefix}b"], self.eps)
+
+    def _embed(self, P, ids) -> G.Node:
+        return G.add(G.scale(G.gather(P["E"], ids), np.sqrt(self.dim)), self.pe[None, :ids.shape[1], :])
+
+    def class_logits(self, P, batch, rng) -> G.Node:
+        ids = np.asarray(batch["ids"], dtype=np.int64)
+        dec = np.asarray(batch.get("dec", batch["ids"]), dtype=np.int64)
+        t = ids.shape[1]
+        key_pad = np.where(ids == 0, NEG, 0.0)[:, None, None, :]
+        causal = np.where(np.tril(np.ones((t, t))) > 0, 0.0, NEG)[None, None, :, :]
+        dec_pad = np.where(dec == 0, NEG, 0.0)[:, None, None, :]
+        x = self._embed(P, ids)
+        for i in range(self.encoders):
+            x = self._feed_forward(P, f"e{i}f", self._attend(P, f"e{i}a", x, x, key_pad), rng)
+        y = self._embed(P, dec)
+        for i in range(self.decoders):
+            y = self._attend(P, f"d{i}s", y, y, causal + dec_pad)
+            y = self._attend(P, f"d{i}c", y, x, key_pad)
+            y = self._feed_forward(P, f"d{i}f", y, rng)
+        valid = (ids != 0).astype(float)
+        mean = G.mul(G.sum_axis(G.mul(y, valid[:, :, None]), 1), 1.0 / np.maximum(valid.sum(1, keepdims=True), 1.0))
+        return G.add(G.matmul(mean, P["Wc"]), P["bc"])
+
+    def loss(self, P, batch, rng) -> G.Node:
+        target = np.stack([np.asarray(v, dtype=np.float64) for v in batch["target"]])
+        return G.softmax_cross_entropy(self.class_logits(P, batch, rng), target)
+
+    def predict(self, P, batch) -> dict:
+        z = self.class_logits(P, batch, None).value
+        z = z - z.max(axis=1, keepdims=True)
+        p = np.exp(z) / np.exp(z).sum(axis=1, keepdims=True)
+        return {"probability": p[:, 1]}

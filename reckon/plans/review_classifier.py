@@ -1,0 +1,53 @@
+"""Review sentiment job: a small transformer over the review token sequences.
+
+Input is the token table (lower-cased white-space tokens, a 5,000-id
+vocabulary, rows of up to 128 tokens left-padded). Reviews whose H(review_id)
+mod 10 < 2 are the test rows; a hashed tenth of the rest is held out to stop
+training early when its loss stops improving. The fitted weights and the loss
+history are written under a fresh run folder.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reckon.functions.hashing import hash_fraction_below
+from reckon.models.training import TrainConfig, fit_model, prepare_shards, save_history, save_params, score, \
+    split_by_hash
+from reckon.models.transformer import TransformerClassifier
+from reckon.plans.common import load
+from reckon.plans.datasets import review_tokens, token_sequences, token_vocabulary
+from reckon.session import new_run_dir
+from reckon.sources.ingest import publish
+
+VOCABULARY = 5000
+LENGTH = 128
+ROWS_PER_SHARD = 20_000
+COLUMNS = {"ids": "ids", "target": "target"}
+
+
+def transformer_review_classify(spark: SparkSession, root: str) -> DataFrame:
+    """``review_id, sentiment, probability, prediction`` for every test review."""
+    reviews = load(spark, root, "reviews")
+    tokenized = review_tokens(reviews)
+    vocab = token_vocabulary(tokenized, VOCABULARY)
+    run_dir = new_run_dir(spark, "transformer_review_classify")
+    publish(vocab, run_dir, "vocabulary")
+    rows = token_sequences(tokenized, vocab, LENGTH).join(reviews.select("review_id", "sentiment"), "review_id")
+    test_row = hash_fraction_below(F.col("review_id").cast("string"), 10, 2)
+    rows = publish(rows.withColumn("split", F.when(test_row, "test").otherwise("train")), run_dir, "sequences")
+    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
+    fit_rows, validation = split_by_hash(train, ["review_id"], 0.1)
+    shards = max(1, min(spark.sparkContext.defaultParallelism * 8, math.ceil(fit_rows.count() / ROWS_PER_SHARD)))
+    model = TransformerClassifier(VOCABULARY, LENGTH)
+    cfg = TrainConfig(epochs=15, batch_size=32, learning_rate=0.001, optimizer="adam", patience=3)
+    fitted = fit_model(prepare_shards(fit_rows, shards, ["review_id"]), model, COLUMNS, cfg, validation=validation)
+    save_params(spark, fitted.params, os.path.join(run_dir, "model"))
+    save_history(spark, fitted.history, os.path.join(run_dir, "training_loss"), fitted.validation)
+    scored = score(test, model, fitted.params, {"ids": "ids"}, ["review_id", "sentiment"], ["probability"])
+    return scored.select("review_id", "sentiment", "probability",
+                         (F.col("probability") > 0.5).cast("int").alias("prediction"))

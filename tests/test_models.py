@@ -98,3 +98,17 @@ def test_fgcnn_gradients_match_finite_differences():
     r, g = nodes["E"].sparse_rows
     row = int(r[0])
     assert np.isclose(g[0][1], _numeric_grad(model, params, batch, "E", (row, 1)), atol=1e-6)
+
+
+def test_transformer_gradients_match_finite_differences():
+    from reckon.models.transformer import TransformerClassifier
+    rng = np.random.default_rng(2)
+    model = TransformerClassifier(12, 6, dim=4, heads=2, encoders=1, decoders=1, ff=5, dropout=0.0)
+    params = model.init_params(rng)
+    ids = np.array([[0, 0, 3, 4, 5, 6], [0, 1, 2, 3, 4, 11], [0, 0, 0, 0, 0, 7]])
+    batch = {"ids": ids, "target": [np.array([1.0, 0.0]), np.array([0.0, 1.0]), np.array([0.1, 0.9])]}
+    nodes = {k: G.Node(v) for k, v in params.items()}
+    G.backward(model.loss(nodes, batch, None))
+    for name in ("e0aWq", "e0fW1", "d0sWv", "d0cWk", "d0fg", "Wc"):
+        idx = tuple(rng.integers(0, s) for s in params[name].shape)
+        assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-5)
