@@ -292,6 +292,25 @@ def layer_norm(a: Node, gamma: Node, beta: Node, eps: float = 1e-8) -> Node:
     return out
 
 
+def batch_norm(a: Node, gamma: Node, beta: Node, eps: float = 1e-3) -> Node:
+    """γ·(x − batch mean)/sqrt(batch var + ε) + β over the rows (axis 0), with the exact gradient."""
+    mu = a.value.mean(axis=0, keepdims=True)
+    xc = a.value - mu
+    var = (xc ** 2).mean(axis=0, keepdims=True)
+    inv = 1.0 / np.sqrt(var + eps)
+    xh = xc * inv
+    out = Node(xh * gamma.value + beta.value, (a, gamma, beta))
+
+    def back(g):
+        n = a.shape[0]
+        gx = g * gamma.value
+        _acc(a, inv / n * (n * gx - gx.sum(axis=0, keepdims=True) - xh * (gx * xh).sum(axis=0, keepdims=True)))
+        _acc(gamma, _unbroadcast(g * xh, gamma.shape))
+        _acc(beta, _unbroadcast(g, beta.shape))
+    out.back = back
+    return out
+
+
 def softmax_cross_entropy(logits: Node, targets: np.ndarray) -> Node:
     """Mean over rows of −Σ t·log softmax(z); targets may be smoothed."""
     z = logits.value - logits.value.max(axis=-1, keepdims=True)

@@ -96,11 +96,10 @@ class DIN:
     def logit(self, P, batch, training: bool) -> G.Node:
         h = self._features(P, batch)
         if training:
-            mean, var = h.value.mean(axis=0), h.value.var(axis=0)
+            h = G.batch_norm(h, P["bn_g"], P["bn_b"], 1e-3)
         else:
-            mean, var = P["bn_mean"].value, P["bn_var"].value
-        norm = G.mul(G.add(h, -mean), 1.0 / np.sqrt(var + 1e-3))
-        h = G.add(G.mul(norm, P["bn_g"]), P["bn_b"])
+            norm = G.mul(G.add(h, -P["bn_mean"].value), 1.0 / np.sqrt(P["bn_var"].value + 1e-3))
+            h = G.add(G.mul(norm, P["bn_g"]), P["bn_b"])
         return G.reshape(prelu_mlp(P, "d", h, len(self.hidden)), (-1,))
 
     def loss(self, P, batch, rng) -> G.Node:

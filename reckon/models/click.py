@@ -246,7 +246,7 @@ class PNN(EmbeddingModel):
 
 
 class NFM(EmbeddingModel):
-    """σ(MLP(batchnorm([numeric, ½((Σe)² − Σe²)]))); batch statistics in training, running ones in scoring."""
+    """σ(MLP(batchnorm([numeric, ½((Σe)² − Σe²)]))); batch statistics (exact gradient) in training, running ones in scoring."""
 
     def init_params(self, rng):
         p = self.base_params(rng)
@@ -264,11 +264,10 @@ class NFM(EmbeddingModel):
     def logit(self, P, batch, rng):
         h = self._features(P, batch)
         if rng is not None:
-            mean, var = h.value.mean(axis=0), h.value.var(axis=0)
+            h = G.batch_norm(h, P["bn_g"], P["bn_b"], 1e-3)
         else:
-            mean, var = P["bn_mean"].value, P["bn_var"].value
-        norm = G.mul(G.add(h, -mean), 1.0 / np.sqrt(var + 1e-3))
-        h = G.add(G.mul(norm, P["bn_g"]), P["bn_b"])
+            norm = G.mul(G.add(h, -P["bn_mean"].value), 1.0 / np.sqrt(P["bn_var"].value + 1e-3))
+            h = G.add(G.mul(norm, P["bn_g"]), P["bn_b"])
         return _vec(mlp(P, "d", h, len(MLP_WIDTHS), 0.0, rng))
 
     def after_step(self, P, batch):

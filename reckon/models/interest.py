@@ -1,0 +1,130 @@
+"""Interest-evolution model (DIEN) over a viewer's liked history.
+
+A GRU reads the history oldest first (the interest extractor). Each of its
+states is scored against the candidate movie by a PReLU MLP over
+``[q, h, q − h, q ⊙ h]`` and the scores are softmax-normalized over the valid
+positions. A second GRU without biases (the interest evolution layer) is gated
+by those scores: h = (1 − a·z)·h + a·z·h̃, so a position with no attention
+leaves the state unchanged. Its last state, the candidate and the profile
+embeddings feed a PReLU MLP and a sigmoid. Padding steps are skipped.
+
+The auxiliary loss asks a 100-50-1 sigmoid network f to tell the next history
+movie from a random catalogue movie given the extractor state:
+α·mean(−log f(h_t, e_{t+1}) − log(1 − f(h_t, e_neg))) over valid (t, t+1).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reckon.models import _grad as G
+from reckon.models.behavior import DIN, masked_softmax, prelu_mlp, prelu_mlp_params
+from reckon.models.click import _glorot, mlp, mlp_params
+
+
+def _gru_params(rng, prefix, d_in, units, bias=True) -> dict:
+    p = {}
+    for gate in ("z", "r", "h"):
+        p[f"{prefix}W{gate}"] = _glorot(rng, d_in, units)
+        p[f"{prefix}U{gate}"] = _glorot(rng, units, units)
+        if bias:
+            p[f"{prefix}b{gate}"] = np.zeros(units)
+    return p
+
+
+def _gru_step(P, prefix, x, h, attention=None):
+    def lin(gate, inp_h):
+        out = G.add(G.matmul(x, P[f"{prefix}W{gate}"]), G.matmul(inp_h, P[f"{prefix}U{gate}"]))
+        key = f"{prefix}b{gate}"
+        return G.add(out, P[key]) if key in P else out
+    z = G.sigmoid(lin("z", h))
+    r = G.sigmoid(lin("r", h))
+    cand = G.tanh(lin("h", G.mul(r, h)))
+    if attention is not None:
+        z = G.mul(z, attention)
+    return G.add(h, G.mul(z, G.add(cand, G.scale(h, -1.0))))
+
+
+class DIEN(DIN):
+    def __init__(self, *args, alpha: float = 1.0, aux_hidden=(100, 50), att_hidden=(64, 16), **kw):
+        super().__init__(*args, attention=att_hidden, **kw)
+        self.alpha, self.aux_hidden = alpha, tuple(aux_hidden)
+
+    def init_params(self, rng):
+        p = super().init_params(rng)
+        d = self.dim
+        p.update(_gru_params(rng, "g1", d, d))
+        p.update(_gru_params(rng, "g2", d, d, bias=False))
+        p.update(mlp_params(rng, "aux", 2 * d, self.aux_hidden))
+        return p
+
+    def _oldest_first(self, hist) -> np.ndarray:
+        hist = self.movie_index(hist)
+        out = np.zeros_like(hist)
+        for r, row in enumerate(hist):
+            valid = row[row > 0]
+            out[r, :len(valid)] = valid[::-1]
+        return out
+
+    def _run(self, P, batch, rng):
+        seq = self._oldest_first(batch["hist"])
+        n, L = seq.shape
+        mask = (seq > 0).astype(float)
+        q = G.gather(P["E_movie"], self.movie_index(batch["movie"]))
+        e = G.gather(P["E_movie"], seq)
+        h = G.Node(np.zeros((n, self.dim)))
+        states = []
+        for t in range(L):
+            m = mask[:, t:t + 1]
+            x = G.reshape(G.take(e, np.array([t]), 1), (n, self.dim))
+            h = G.add(G.mul(_gru_step(P, "g1", x, h), m), G.mul(h, 1.0 - m))
+            states.append(h)
+        H = G.concat([G.reshape(s, (n, 1, self.dim)) for s in states], axis=1)         # n × L × d
+        qq = G.add(G.reshape(q, (n, 1, self.dim)), np.zeros((1, L, 1)))
+        x = G.concat([qq, H, G.add(qq, G.scale(H, -1.0)), G.mul(qq, H)], axis=2)
+        a = masked_softmax(G.reshape(prelu_mlp(P, "att", x, len(self.att)), (n, L)), mask)
+        h2 = G.Node(np.zeros((n, self.dim)))
+        for t in range(L):
+            m = mask[:, t:t + 1]
+            xt = G.reshape(G.take(H, np.array([t]), 1), (n, self.dim))
+            at = G.reshape(G.take(a, np.array([t]), 1), (n, 1))
+            h2 = G.add(G.mul(_gru_step(P, "g2", xt, h2, at), m), G.mul(h2, 1.0 - m))
+        prof = [G.gather(P[t], np.asarray(batch[c], dtype=np.int64))
+                for t, c in (("E_gender", "gender"), ("E_age", "age"), ("E_genre", "genre"))]
+        feats = G.concat([h2, q, *prof], axis=1)
+        aux = None
+        if rng is not None and L > 1:
+            pairs = mask[:, :-1] * mask[:, 1:]
+            if pairs.sum() > 0:
+                nxt = G.take(e, np.arange(1, L), 1)
+                negatives = rng.integers(1, self.sizes["E_movie"], size=(n, L - 1))
+                negatives = np.where(negatives == seq[:, 1:], negatives % (self.sizes["E_movie"] - 1) + 1, negatives)
+                neg = G.gather(P["E_movie"], negatives)
+                hs = G.take(H, np.arange(L - 1), 1)
+                flat = lambda node: G.reshape(node, (n * (L - 1), -1))
+                pos_logit = G.reshape(mlp(P, "aux", G.concat([flat(hs), flat(nxt)], axis=1), 2, 0.0, rng), (-1,))
+                neg_logit = G.reshape(mlp(P, "aux", G.concat([flat(hs), flat(neg)], axis=1), 2, 0.0, rng), (-1,))
+                w = pairs.reshape(-1)
+                aux = G.add(G.sigmoid_log_loss(pos_logit, np.ones(len(w)), w),
+                            G.sigmoid_log_loss(neg_logit, np.zeros(len(w)), w))
+        return feats, aux
+
+    def _features(self, P, batch) -> G.Node:
+        return self._run(P, batch, None)[0]
+
+    def loss(self, P, batch, rng) -> G.Node:
+        feats, aux = self._run(P, batch, rng)
+        z = self._head(P, feats, True)
+        main = G.sigmoid_log_loss(z, np.asarray(batch["label"], dtype=float))
+        return main if aux is None else G.add(main, G.scale(aux, self.alpha))
+
+    def _head(self, P, h, training):
+        if training:
+            h = G.batch_norm(h, P["bn_g"], P["bn_b"], 1e-3)
+        else:
+            norm = G.mul(G.add(h, -P["bn_mean"].value), 1.0 / np.sqrt(P["bn_var"].value + 1e-3))
+            h = G.add(G.mul(norm, P["bn_g"]), P["bn_b"])
+        return G.reshape(prelu_mlp(P, "d", h, len(self.hidden)), (-1,))
+
+    def logit(self, P, batch, training: bool) -> G.Node:
+        return self._head(P, self._features(P, batch), training)

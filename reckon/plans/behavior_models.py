@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.models.behavior import DIN
+from reckon.models.interest import DIEN
 from reckon.models.training import (TrainConfig, check_broadcast_size, fit_model, prepare_shards, save_history,
                                     save_params, score, split_by_hash)
 from reckon.operators.keys import dense_index
@@ -92,3 +93,32 @@ def din_click(spark: SparkSession, root: str) -> DataFrame:
     scored = score(test, model, fitted.params, COLUMNS, ["user_id", "movie_id", "label"], ["probability"])
     return scored.select("user_id", "movie_id", "label", "probability",
                          (F.col("probability") > 0.5).cast("int").alias("prediction"))
+
+
+def dien_click(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the interest-evolution model (with its auxiliary loss) on the behaviour samples; score the test samples.
+
+    Returns ``user_id, movie_id, label, probability, prediction``.
+    """
+    counted = load_counted(spark, root)
+    samples = behavior_samples(counted, load(spark, root, "viewers"), load(spark, root, "movies"))
+    encoded, n_genre, n_age = encode_profiles(samples)
+    run_dir = new_run_dir(spark, "dien_click")
+    stored = publish(encoded.select("user_id", "movie_id", "label", "hist", "gender_idx", "age_idx", "genre_idx",
+                                    "split"), run_dir, "samples")
+    vocab = movie_vocabulary(counted)
+    train, test = stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "test")
+    fit_rows, validation = split_by_hash(train, ["user_id", "movie_id"], 0.1)
+    shards = max(1, min(spark.sparkContext.defaultParallelism * 8, math.ceil(fit_rows.count() / ROWS_PER_SHARD)))
+    model = DIEN(len(vocab), 2, n_age, n_genre, movie_ids=vocab)
+    cfg = TrainConfig(epochs=10, batch_size=64, learning_rate=0.002, optimizer="adam", patience=3)
+    init = model.init_params(np.random.default_rng(cfg.seed))
+    init["dWo"][:] = 0.0
+    init["dbo"][:] = base_log_odds(fit_rows)
+    fitted = fit_model(prepare_shards(fit_rows, shards, ["user_id"]), model, COLUMNS, cfg, validation=validation,
+                       init=init)
+    save_params(spark, fitted.params, os.path.join(run_dir, "model"))
+    save_history(spark, fitted.history, os.path.join(run_dir, "training_loss"), fitted.validation)
+    scored = score(test, model, fitted.params, COLUMNS, ["user_id", "movie_id", "label"], ["probability"])
+    return scored.select("user_id", "movie_id", "label", "probability",
+                         (F.col("probability") > 0.5).cast("int").alias("prediction"))

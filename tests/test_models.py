@@ -112,3 +112,24 @@ def test_transformer_gradients_match_finite_differences():
     for name in ("e0aWq", "e0fW1", "d0sWv", "d0cWk", "d0fg", "Wc"):
         idx = tuple(rng.integers(0, s) for s in params[name].shape)
         assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-5)
+
+
+def test_dien_gradients_match_finite_differences():
+    from reckon.models.interest import DIEN
+    rng = np.random.default_rng(4)
+    model = DIEN(6, 2, 3, 2, dim=3, hidden=(4,), att_hidden=(4, 3), aux_hidden=(4, 3), movie_ids=np.arange(1, 7) * 10)
+    params = model.init_params(rng)
+    # newest first, right-padded; row 3 has an empty history
+    batch = {"movie": np.array([10, 20, 30, 60]), "hist": np.array([[20, 30, 40], [50, 0, 0], [60, 10, 0], [0, 0, 0]]),
+             "gender": np.array([1, 2, 0, 1]), "age": np.array([1, 3, 2, 0]), "genre": np.array([1, 2, 0, 1]),
+             "label": np.array([1, 0, 1, 0])}
+    loss = lambda p: model.loss({k: G.Node(v) for k, v in p.items()}, batch, np.random.default_rng(9))
+    nodes = {k: G.Node(v) for k, v in params.items()}
+    G.backward(model.loss(nodes, batch, np.random.default_rng(9)))
+    for name in ("g1Wz", "g1Uh", "g2Wr", "attW0", "auxW0", "dW0"):
+        idx = tuple(rng.integers(0, s) for s in params[name].shape)
+        def at(delta):
+            p = {k: v.copy() for k, v in params.items()}
+            p[name][idx] += delta
+            return float(loss(p).value)
+        assert np.isclose(nodes[name].grad[idx], (at(1e-6) - at(-1e-6)) / 2e-6, atol=1e-6)
