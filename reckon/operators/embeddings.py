@@ -44,11 +44,14 @@ def init_embedding_tables(specs: DataFrame, seed: int = 2024, stddev: float = DE
     a broadcast of the per-table offsets, whose size is the number of tables.
     """
     spark = specs.sparkSession
-    sizes = table_sizes(specs)
-    offsets = sizes.select(
-        "table", "dim", "vocab_size",
-        (F.sum("vocab_size").over(_ordered()) - F.col("vocab_size")).alias("start"))
-    total = offsets.agg(F.sum("vocab_size")).first()[0] or 0
+    # one row per table (bounded by the number of features): offsets are summed on the driver
+    tables = sorted((r["table"], int(r["vocab_size"]), int(r["dim"])) for r in table_sizes(specs).collect())
+    entries, start = [], 0
+    for table, vocab, dim in tables:
+        entries.append((table, dim, vocab, start))
+        start += vocab
+    total = start
+    offsets = spark.createDataFrame(entries, "table string, dim int, vocab_size bigint, start bigint")
     parts = max(1, math.ceil(total / ROWS_PER_PARTITION))
     ids = spark.range(0, total, numPartitions=parts).withColumnRenamed("id", "g")
     rows = ids.join(F.broadcast(offsets),
@@ -58,7 +61,3 @@ def init_embedding_tables(specs: DataFrame, seed: int = 2024, stddev: float = DE
                          lambda k: seeded_normal(seed, F.col("table"), F.col("g") - F.col("start"), k) * stddev)
     return rows.select("table", local, vector.alias("vector"))
 
-
-def _ordered():
-    from pyspark.sql import Window
-    return Window.orderBy("table").rowsBetween(Window.unboundedPreceding, Window.currentRow)
