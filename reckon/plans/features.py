@@ -17,6 +17,7 @@ from reckon.functions.vectors import array_dot, components, formula_vector, l2_n
 from reckon.operators import attention, interactions
 from reckon.operators.keys import dense_index
 from reckon.operators.ranking import top_k_per_group
+from reckon.operators.sequences import trailing_frames
 from reckon.plans.common import COUNTED_RATINGS_CTE, load, load_counted
 
 DIM = 8
@@ -334,14 +335,15 @@ def pool_history(events: DataFrame, maxlen: int = RECENT, dim: int = DIM) -> Dat
     next-movie samples, so padding never enters and no list is materialised;
     mean divides by hist_len + 1e-8.
     """
-    w = Window.partitionBy("user_id").orderBy("rated_at", "movie_id")
-    frame = w.rowsBetween(-maxlen, -1)
     vec = components(formula_vector(F.col("movie_id"), MOVIE_T, dim), dim)
     base = events.select("user_id", "movie_id", "rated_at", *[v.alias(f"_e{f}") for f, v in enumerate(vec)])
-    pooled = base.select(
-        "user_id", F.row_number().over(w).cast("int").alias("seq"),
-        *[F.sum(f"_e{f}").over(frame).alias(f"_s{f}") for f in range(dim)],
-        *[F.max(f"_e{f}").over(frame).alias(f"_m{f}") for f in range(dim)])
+
+    def build(df, w, frame):
+        return df.select(
+            "user_id", "seq", "_context", "_chunk",
+            *[F.sum(f"_e{f}").over(frame).alias(f"_s{f}") for f in range(dim)],
+            *[F.max(f"_e{f}").over(frame).alias(f"_m{f}") for f in range(dim)])
+    pooled = trailing_frames(base, maxlen, build)
     pooled = pooled.filter(F.col("seq") >= 2).withColumn("_len", F.least(F.col("seq") - 1, F.lit(maxlen)))
     return pooled.select(
         "user_id", "seq",
@@ -422,10 +424,10 @@ def next_movie_samples(counted: DataFrame, maxlen: int = RECENT) -> DataFrame:
 
     The history is a bounded trailing window frame, so no list grows past ``maxlen``.
     """
-    w = Window.partitionBy("user_id").orderBy("rated_at", "movie_id")
-    return (counted.select("user_id", "movie_id", F.row_number().over(w).cast("int").alias("seq"),
-                           F.reverse(F.collect_list("movie_id").over(w.rowsBetween(-maxlen, -1))).alias("hist"))
-            .filter(F.col("seq") >= 2))
+    def build(df, w, frame):
+        return df.withColumn("hist", F.reverse(F.collect_list("movie_id").over(frame)))
+    return (trailing_frames(counted.select("user_id", "movie_id", "rated_at"), maxlen, build)
+            .filter(F.col("seq") >= 2).select("user_id", "seq", "movie_id", "hist"))
 
 
 def pool_by_attention(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,8 @@ Training samples are every counted rating after a viewer's first, with the
 twenty ratings before it (oldest first, left-padded) as input and "liked"
 (rating > 3) as the target of a logistic head. After training, each viewer's
 twenty latest ratings are encoded into the final LSTM state. The histories are
-bounded trailing window frames, so no list grows with a viewer's activity.
+bounded trailing window frames, so no list grows with a viewer's activity, and
+a very active viewer is split across tasks.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.models.recurrent import LSTMEncoder
 from reckon.models.training import TrainConfig, fit_model, prepare_shards, save_history, save_params, score, \
     split_by_hash
 from reckon.plans.behavior_models import movie_vocabulary
+from reckon.operators.sequences import trailing_frames
 from reckon.plans.common import load_counted
 from reckon.session import new_run_dir
 from reckon.sources.ingest import publish
@@ -35,14 +37,14 @@ def _left_pad(col: str, steps: int) -> F.Column:
 
 def encoder_rows(counted: DataFrame, steps: int = STEPS) -> tuple[DataFrame, DataFrame]:
     """(training samples, latest window per viewer), both with left-padded ``movies`` and ``ratings``."""
-    w = Window.partitionBy("user_id").orderBy("rated_at", "movie_id")
-    before = w.rowsBetween(-steps, -1)
-    upto = w.rowsBetween(-(steps - 1), 0)
-    rows = counted.select(
-        "user_id", F.row_number().over(w).alias("seq"), F.count("*").over(Window.partitionBy("user_id")).alias("n"),
-        (F.col("rating") > 3).cast("int").alias("label"),
-        F.collect_list("movie_id").over(before).alias("_bm"), F.collect_list("rating").over(before).alias("_br"),
-        F.collect_list("movie_id").over(upto).alias("_um"), F.collect_list("rating").over(upto).alias("_ur"))
+    def build(df, w, frame):
+        upto = w.rowsBetween(-(steps - 1), 0)
+        return df.select(
+            "user_id", "seq", "_context", "_chunk", (F.col("rating") > 3).cast("int").alias("label"),
+            F.collect_list("movie_id").over(frame).alias("_bm"), F.collect_list("rating").over(frame).alias("_br"),
+            F.collect_list("movie_id").over(upto).alias("_um"), F.collect_list("rating").over(upto).alias("_ur"))
+    rows = trailing_frames(counted.select("user_id", "movie_id", "rated_at", "rating"), steps, build,
+                           with_count=True).withColumnRenamed("n_events", "n")
     samples = rows.filter(F.col("seq") >= 2).select(
         "user_id", "seq", "label", _left_pad("_bm", steps).alias("movies"), _left_pad("_br", steps).alias("ratings"))
     latest = rows.filter(F.col("seq") == F.col("n")).select(

@@ -133,3 +133,20 @@ def test_dien_gradients_match_finite_differences():
             p[name][idx] += delta
             return float(loss(p).value)
         assert np.isclose(nodes[name].grad[idx], (at(1e-6) - at(-1e-6)) / 2e-6, atol=1e-6)
+
+
+def test_trailing_frames_split_hot_users_like_one_window(spark, monkeypatch, sf001):
+    from reckon.operators import sequences
+    from reckon.plans.common import load_counted
+    counted = load_counted(spark, sf001)
+    whole = sorted(tuple(map(_hashable, r)) for r in
+                   sequences.next_item_samples(counted, maxlen=5, with_count=True).collect())
+    # every user with more than 7 events is split into chunks of 7 rows
+    monkeypatch.setattr(sequences, "CHUNK_ROWS", 7)
+    split = sorted(tuple(map(_hashable, r)) for r in
+                   sequences.next_item_samples(counted, maxlen=5, with_count=True).collect())
+    assert len(split) == len(whole) and split == whole
+
+
+def _hashable(v):
+    return tuple(v) if isinstance(v, list) else v
