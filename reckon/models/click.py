@@ -301,21 +301,33 @@ class AFM(EmbeddingModel):
 
 
 class FFM(ClickModel):
-    """σ(w0 + Σ w_i·x_i + Σ_{i<j} (v_{i,field(j)}·v_{j,field(i)})·x_i·x_j): one vector per (feature, field)."""
+    """σ(w0 + Σ w_i·x_i + Σ_{i<j} (v_{i,field(j)}·v_{j,field(i)})·x_i·x_j): one vector per (feature, field).
+
+    The field-aware factors of category ids live in a table of ``buckets`` rows
+    addressed by a multiplicative hash of the id (ids are exact when the
+    vocabulary fits). The table holds fields × k values per row, so hashing keeps
+    it a fixed size that can be sent to every task whatever the vocabulary.
+    """
 
     sparse = ("w_sparse", "v_sparse")
 
-    def __init__(self, vocab, k: int = 8, reg: float = 1e-4, **kw):
+    def __init__(self, vocab, k: int = 8, reg: float = 1e-4, buckets: int = 1 << 16, **kw):
         super().__init__(vocab, **kw)
         self.k = k
         self.fields = self.n_dense + self.n_fields
+        self.buckets = min(vocab, buckets)
         self.l2 = {"w_dense": reg, "w_sparse": reg, "v_dense": reg, "v_sparse": reg}
 
     def init_params(self, rng):
         f = self.fields
         return {"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.vocab, 1)),
                 "v_dense": rng.normal(0, 0.01, (self.n_dense, f, self.k)),
-                "v_sparse": rng.normal(0, 0.01, (self.vocab, f, self.k))}
+                "v_sparse": rng.normal(0, 0.01, (self.buckets, f, self.k))}
+
+    def bucket(self, idx: np.ndarray) -> np.ndarray:
+        if self.buckets >= self.vocab:
+            return idx
+        return (idx * 2654435761) % self.buckets
 
     def logit(self, P, batch, rng):
         x = batch["dense"].astype(float)
@@ -324,7 +336,7 @@ class FFM(ClickModel):
         linear = G.add(G.add(G.matmul(xn, G.reshape(P["w_dense"], (-1, 1))), P["w0"]),
                        G.sum_axis(G.gather(P["w_sparse"], idx), 1))
         dense_part = G.mul(G.reshape(P["v_dense"], (1,) + P["v_dense"].shape), x[:, :, None, None])
-        A = G.concat([dense_part, G.gather(P["v_sparse"], idx)], axis=1)  # n × feature i × field f × k
+        A = G.concat([dense_part, G.gather(P["v_sparse"], self.bucket(idx))], axis=1)  # n × feature i × field f × k
         both = G.sum_axis(G.mul(A, G.transpose(A, (0, 2, 1, 3))), 3)      # n × i × j: v_{i,f(j)}·v_{j,f(i)}
         total = G.sum_axis(G.reshape(both, (both.shape[0], -1)), 1)
         diag = G.sum_axis(G.sum_axis(G.square(G.take(G.reshape(A, (A.shape[0], -1, self.k)),

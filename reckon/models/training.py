@@ -234,25 +234,28 @@ def fit_model(train: DataFrame, model, columns: dict[str, str], cfg: TrainConfig
         _check_size(params)
         bc = sc.broadcast(params)
         try:
-            parts = train.select(*needed).mapInPandas(_train_shard(model, bc, columns, cfg, epoch), schema).collect()
+            # shard results stream to the driver one at a time; each adds its row-weighted change
+            summed = {k: np.zeros_like(v) for k, v in params.items()}
+            total, loss_sum = 0, 0.0
+            shards = train.select(*needed).mapInPandas(_train_shard(model, bc, columns, cfg, epoch), schema)
+            for p in shards.toLocalIterator():
+                rows = int(p["rows"])
+                total += rows
+                loss_sum += float(p["loss"])
+                delta = _unpack(p["blob"])
+                for k in params:
+                    if f"{k}::rows" in delta:
+                        r = delta[f"{k}::rows"]
+                        if len(r):
+                            summed[k][r] += rows * delta[f"{k}::delta"]
+                    elif k in delta:
+                        summed[k] += rows * delta[k]
         finally:
             bc.unpersist()
-        total = sum(int(p["rows"]) for p in parts)
         if total == 0:
             break
-        new = {k: v.copy() for k, v in params.items()}
-        for p in parts:
-            w = int(p["rows"]) / total
-            delta = _unpack(p["blob"])
-            for k in params:
-                if f"{k}::rows" in delta:
-                    r = delta[f"{k}::rows"]
-                    if len(r):
-                        new[k][r] += w * delta[f"{k}::delta"]
-                elif k in delta:
-                    new[k] += w * delta[k]
-        params = new
-        result.history.append(sum(float(p["loss"]) for p in parts) / total)
+        params = {k: v + summed[k] / total for k, v in params.items()}
+        result.history.append(loss_sum / total)
         if validation is not None:
             vloss = evaluate_loss(validation, model, params, columns)
             result.validation.append(vloss)
