@@ -78,9 +78,45 @@ def matmul(a: Node, b: Node) -> Node:
     out = Node(a.value @ b.value, (a, b))
 
     def back(g):
-        _acc(a, _unbroadcast(g @ np.swapaxes(b.value, -1, -2), a.shape))
-        gb = np.swapaxes(a.value, -1, -2) @ g
-        _acc(b, _unbroadcast(gb, b.shape))
+        _acc(a, _shared_grad(g, b.value, a.shape, left=True))
+        _acc(b, _shared_grad(g, a.value, b.shape, left=False))
+    out.back = back
+    return out
+
+
+def _shared_grad(g: np.ndarray, other: np.ndarray, shape, left: bool) -> np.ndarray:
+    """Gradient of one matmul operand, summed over the batch axes it was broadcast along.
+
+    A weight matrix shared by every row (2-D against a batched input) gets one
+    flattened product; a batched weight missing only the leading axis gets an
+    einsum; anything else is multiplied out and reduced.
+    """
+    if len(shape) == 2 and g.ndim > 2:
+        if left:
+            return _unbroadcast(g @ np.swapaxes(other, -1, -2), shape)
+        flat_a = other.reshape(-1, other.shape[-1]) if other.ndim == g.ndim else None
+        if flat_a is not None:
+            return flat_a.T @ g.reshape(-1, g.shape[-1])
+    if len(shape) == g.ndim - 1 and other.ndim == g.ndim:
+        if left:
+            return np.einsum("n...ij,n...kj->...ik", g, other)
+        return np.einsum("n...ji,n...jk->...ik", other, g)
+    if left:
+        return _unbroadcast(g @ np.swapaxes(other, -1, -2), shape)
+    return _unbroadcast(np.swapaxes(other, -1, -2) @ g, shape)
+
+
+def bilinear_pairs(left: Node, kernel: Node, right: Node) -> Node:
+    """out[n, p] = Σ_ij left[n, p, i]·kernel[p, i, j]·right[n, p, j]: one k × k kernel per pair."""
+    out = Node(np.einsum("npi,pij,npj->np", left.value, kernel.value, right.value, optimize=True),
+               (left, kernel, right))
+
+    def back(g):
+        kr = np.einsum("pij,npj->npi", kernel.value, right.value, optimize=True)
+        lk = np.einsum("npi,pij->npj", left.value, kernel.value, optimize=True)
+        _acc(left, g[:, :, None] * kr)
+        _acc(right, g[:, :, None] * lk)
+        _acc(kernel, np.einsum("np,npi,npj->pij", g, left.value, right.value, optimize=True))
     out.back = back
     return out
 
@@ -164,16 +200,34 @@ def take(a: Node, index, axis: int) -> Node:
     """Select positions ``index`` along ``axis`` (a fixed integer array)."""
     out = Node(np.take(a.value, index, axis=axis), (a,))
 
+    index = np.asarray(index)
+
     def back(g):
-        full = np.zeros(a.shape)
-        sl = [slice(None)] * a.value.ndim
-        sl[axis] = index
-        np.add.at(full, tuple(sl), g)
-        _acc(a, full)
+        if index.ndim != 1:
+            full = np.zeros(a.shape)
+            sl = [slice(None)] * a.value.ndim
+            sl[axis] = index
+            np.add.at(full, tuple(sl), g)
+            _acc(a, full)
+            return
+        # scatter-add as a product with a one-hot (len(index) × size) matrix
+        onehot = np.zeros((len(index), a.shape[axis]))
+        onehot[np.arange(len(index)), index] = 1.0
+        _acc(a, np.moveaxis(np.moveaxis(g, axis, -1) @ onehot, -1, axis))
     out.back = back
     return out
 
 
+def _sum_by_row(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sums, distinct ids): the rows of ``values`` summed per id, ids ascending."""
+    order = np.argsort(ids, kind="stable")
+    sorted_ids = ids[order]
+    starts = np.flatnonzero(np.r_[True, sorted_ids[1:] != sorted_ids[:-1]]) if len(ids) else np.zeros(0, int)
+    if not len(ids):
+        return np.zeros((0, values.shape[1])), sorted_ids
+    return np.add.reduceat(values[order], starts, axis=0), sorted_ids[starts]
+
+
 def gather(table: Node, idx: np.ndarray) -> Node:
     """Rows of an embedding table; the gradient is kept as (rows, values) for sparse updates."""
     out = Node(table.value[idx], (table,))
@@ -181,20 +235,16 @@ def gather(table: Node, idx: np.ndarray) -> Node:
     def back(g):
         flat_idx = idx.reshape(-1)
         flat_g = g.reshape(len(flat_idx), -1)
-        rows, inv = np.unique(flat_idx, return_inverse=True)
-        summed = np.zeros((len(rows), flat_g.shape[1]))
-        np.add.at(summed, inv, flat_g)
+        summed, rows = _sum_by_row(flat_idx, flat_g)
         summed = summed.reshape((len(rows),) + table.shape[1:])
         if table.sparse_rows is None:
             table.sparse_rows = (rows, summed)
         else:
             r0, s0 = table.sparse_rows
             allr = np.concatenate([r0, rows])
-            alls = np.concatenate([s0, summed])
-            ur, ui = np.unique(allr, return_inverse=True)
-            acc = np.zeros((len(ur),) + table.shape[1:])
-            np.add.at(acc, ui, alls)
-            table.sparse_rows = (ur, acc)
+            alls = np.concatenate([s0, summed]).reshape(len(allr), -1)
+            acc, ur = _sum_by_row(allr, alls)
+            table.sparse_rows = (ur, acc.reshape((len(ur),) + table.shape[1:]))
     out.back = back
     return out
 

@@ -235,8 +235,7 @@ class PNN(EmbeddingModel):
             out.append(G.sum_axis(G.mul(ea, eb), 2))
         if self.mode in ("outer", "both"):
             # e_bᵀ K_n e_a per pair n
-            ka = G.matmul(P["K"], G.reshape(ea, ea.shape + (1,)))
-            out.append(G.sum_axis(G.mul(eb, G.reshape(ka, ea.shape)), 2))
+            out.append(G.bilinear_pairs(eb, P["K"], ea))
         return out
 
     def logit(self, P, batch, rng):

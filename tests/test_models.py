@@ -150,3 +150,18 @@ def test_trailing_frames_split_hot_users_like_one_window(spark, monkeypatch, sf0
 
 def _hashable(v):
     return tuple(v) if isinstance(v, list) else v
+
+
+def test_pnn_outer_gradients_match_finite_differences():
+    from reckon.models.click import PNN
+    rng = np.random.default_rng(5)
+    model = PNN(20, mode="both", n_dense=2, n_fields=4, embed=3)
+    params = model.init_params(rng)
+    batch = {"dense": rng.normal(size=(6, 2)), "idx": rng.integers(0, 20, (6, 4)), "label": rng.integers(0, 2, 6)}
+    nodes = {k: G.Node(v) for k, v in params.items()}
+    G.backward(model.loss(nodes, batch, None))
+    for name in ("K", "dW0"):
+        idx = tuple(rng.integers(0, s) for s in params[name].shape)
+        assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-6)
+    r, g = nodes["E"].sparse_rows
+    assert np.isclose(g[0][2], _numeric_grad(model, params, batch, "E", (int(r[0]), 2)), atol=1e-6)
