@@ -14,6 +14,7 @@ from reckon.models import _grad as G
 
 EMBED = 8
 MLP_WIDTHS = (256, 128, 64)
+MAX_TABLE_ROWS = 1 << 20  # per-id tables above this many rows hash ids into this many buckets
 
 
 def _glorot(rng, fan_in, fan_out):
@@ -57,13 +58,22 @@ class ClickModel:
     sparse: tuple = ()
     frozen: tuple = ()
 
-    def __init__(self, vocab: int, n_dense: int = 13, n_fields: int = 26, embed: int = EMBED):
+    def __init__(self, vocab: int, n_dense: int = 13, n_fields: int = 26, embed: int = EMBED,
+                 max_rows: int = MAX_TABLE_ROWS):
         self.vocab, self.n_dense, self.n_fields, self.embed = vocab, n_dense, n_fields, embed
+        self.rows = min(vocab, max_rows)
         self.l2 = {}
 
+    def ids(self, batch) -> np.ndarray:
+        """Table rows of the batch's category ids: the ids themselves while the vocabulary fits in
+        ``rows``, else a multiplicative hash into ``rows`` buckets, so every table sent to the
+        tasks has a fixed ceiling whatever the vocabulary."""
+        idx = batch["idx"].astype(np.int64)
+        return idx if self.rows >= self.vocab else (idx * 2654435761) % self.rows
+
     def embedded(self, P, batch) -> G.Node:
         """x = [numeric values, flattened category embeddings]."""
-        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        e = G.gather(P["E"], self.ids(batch))
         return G.concat([G.Node(batch["dense"].astype(float)), _flat(e)], axis=1)
 
     def loss(self, P, batch, rng) -> G.Node:
@@ -85,13 +95,13 @@ class FM(ClickModel):
         self.l2 = {"w_dense": w_reg, "w_sparse": w_reg, "v_dense": v_reg, "v_sparse": v_reg}
 
     def init_params(self, rng):
-        return {"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.vocab, 1)),
+        return {"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.rows, 1)),
                 "v_dense": rng.normal(0, 0.01, (self.n_dense, self.k)),
-                "v_sparse": rng.normal(0, 0.01, (self.vocab, self.k))}
+                "v_sparse": rng.normal(0, 0.01, (self.rows, self.k))}
 
     def logit(self, P, batch, rng) -> G.Node:
         x = G.Node(batch["dense"].astype(float))
-        idx = batch["idx"].astype(np.int64)
+        idx = self.ids(batch)
         linear = G.add(G.add(G.matmul(x, G.reshape(P["w_dense"], (-1, 1))), P["w0"]),
                        G.sum_axis(G.gather(P["w_sparse"], idx), 1))
         vs = G.gather(P["v_sparse"], idx)
@@ -105,7 +115,7 @@ class EmbeddingModel(ClickModel):
     sparse = ("E",)
 
     def base_params(self, rng):
-        return {"E": rng.normal(0, 0.05, (self.vocab, self.embed))}
+        return {"E": rng.normal(0, 0.05, (self.rows, self.embed))}
 
     @property
     def width(self) -> int:
@@ -119,12 +129,12 @@ class WideDeep(EmbeddingModel):
 
     def init_params(self, rng):
         p = self.base_params(rng)
-        p.update({"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.vocab, 1))})
+        p.update({"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.rows, 1))})
         p.update(mlp_params(rng, "d", self.n_fields * self.embed, MLP_WIDTHS))
         return p
 
     def logit(self, P, batch, rng):
-        idx = batch["idx"].astype(np.int64)
+        idx = self.ids(batch)
         x = G.Node(batch["dense"].astype(float))
         wide = G.add(G.add(G.matmul(x, G.reshape(P["w_dense"], (-1, 1))), P["w0"]),
                      G.sum_axis(G.gather(P["w_sparse"], idx), 1))
@@ -239,7 +249,7 @@ class PNN(EmbeddingModel):
         return out
 
     def logit(self, P, batch, rng):
-        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        e = G.gather(P["E"], self.ids(batch))
         x = G.concat([_flat(e), *self.products(P, e)], axis=1)
         return _vec(mlp(P, "d", x, len(MLP_WIDTHS), 0.2, rng))
 
@@ -255,7 +265,7 @@ class NFM(EmbeddingModel):
         return p
 
     def _features(self, P, batch):
-        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        e = G.gather(P["E"], self.ids(batch))
         s = G.sum_axis(e, 1)
         bi = G.scale(G.add(G.square(s), G.scale(G.sum_axis(G.square(e), 1), -1.0)), 0.5)
         return G.concat([G.Node(batch["dense"].astype(float)), bi], axis=1)
@@ -291,7 +301,7 @@ class AFM(EmbeddingModel):
         return p
 
     def logit(self, P, batch, rng):
-        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        e = G.gather(P["E"], self.ids(batch))
         prod = G.mul(G.take(e, self.pa, 1), G.take(e, self.pb, 1))
         score = G.matmul(G.relu(G.add(G.matmul(prod, P["aW"]), P["ab"])), P["ah"])
         a = G.softmax(G.reshape(score, (score.shape[0], -1)), axis=1)
@@ -319,7 +329,7 @@ class FFM(ClickModel):
 
     def init_params(self, rng):
         f = self.fields
-        return {"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.vocab, 1)),
+        return {"w0": np.zeros(1), "w_dense": np.zeros(self.n_dense), "w_sparse": np.zeros((self.rows, 1)),
                 "v_dense": rng.normal(0, 0.01, (self.n_dense, f, self.k)),
                 "v_sparse": rng.normal(0, 0.01, (self.buckets, f, self.k))}
 
@@ -328,14 +338,17 @@ class FFM(ClickModel):
             return idx
         return (idx * 2654435761) % self.buckets
 
+    def field_ids(self, batch) -> np.ndarray:
+        return self.bucket(batch["idx"].astype(np.int64))
+
     def logit(self, P, batch, rng):
         x = batch["dense"].astype(float)
-        idx = batch["idx"].astype(np.int64)
+        idx = self.ids(batch)
         xn = G.Node(x)
         linear = G.add(G.add(G.matmul(xn, G.reshape(P["w_dense"], (-1, 1))), P["w0"]),
                        G.sum_axis(G.gather(P["w_sparse"], idx), 1))
         dense_part = G.mul(G.reshape(P["v_dense"], (1,) + P["v_dense"].shape), x[:, :, None, None])
-        A = G.concat([dense_part, G.gather(P["v_sparse"], self.bucket(idx))], axis=1)  # n × feature i × field f × k
+        A = G.concat([dense_part, G.gather(P["v_sparse"], self.field_ids(batch))], axis=1)  # n × feature i × field f × k
         both = G.sum_axis(G.mul(A, G.transpose(A, (0, 2, 1, 3))), 3)      # n × i × j: v_{i,f(j)}·v_{j,f(i)}
         total = G.sum_axis(G.reshape(both, (both.shape[0], -1)), 1)
         diag = G.sum_axis(G.sum_axis(G.square(G.take(G.reshape(A, (A.shape[0], -1, self.k)),
@@ -356,7 +369,7 @@ class FNN(ClickModel):
     def logit(self, P, batch, rng):
         x = batch["dense"].astype(float)
         vd = G.mul(G.reshape(P["v_dense"], (1,) + P["v_dense"].shape), x[:, :, None])
-        vs = G.gather(P["v_sparse"], batch["idx"].astype(np.int64))
+        vs = G.gather(P["v_sparse"], self.ids(batch))
         h = _flat(G.concat([vd, vs], axis=1))
         return _vec(mlp(P, "d", h, len(MLP_WIDTHS), 0.2, rng))
 
@@ -416,7 +429,7 @@ class PNNFGCNN(PNN):
         return out
 
     def logit(self, P, batch, rng):
-        e = G.gather(P["E"], batch["idx"].astype(np.int64))
+        e = G.gather(P["E"], self.ids(batch))
         fields = G.concat([e, *self.generated_fields(P, e)], axis=1)
         x = G.concat([_flat(fields), *self.products(P, fields)], axis=1)
         return _vec(mlp(P, "d", x, len(MLP_WIDTHS), 0.2, rng))

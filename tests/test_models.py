@@ -165,3 +165,19 @@ def test_pnn_outer_gradients_match_finite_differences():
         assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-6)
     r, g = nodes["E"].sparse_rows
     assert np.isclose(g[0][2], _numeric_grad(model, params, batch, "E", (int(r[0]), 2)), atol=1e-6)
+
+
+@pytest.mark.parametrize("name", ["FM", "DeepFM", "FFM"])
+def test_hashed_tables_keep_exact_gradients(name):
+    from reckon.models import click
+    rng = np.random.default_rng(6)
+    model = getattr(click, name)(50, n_dense=2, n_fields=3, embed=2, max_rows=7)
+    params = model.init_params(rng)
+    assert all(v.shape[0] <= 7 for k, v in params.items() if k in model.sparse and k != "v_sparse" or k == "E")
+    batch = {"dense": rng.normal(size=(5, 2)), "idx": rng.integers(0, 50, (5, 3)), "label": rng.integers(0, 2, 5)}
+    nodes = {k: G.Node(v) for k, v in params.items()}
+    G.backward(model.loss(nodes, batch, None))
+    for table in model.sparse:
+        r, g = nodes[table].sparse_rows
+        pos = (int(r[0]),) + (0,) * (params[table].ndim - 1)
+        assert np.isclose(g[(0,) + pos[1:]], _numeric_grad(model, params, batch, table, pos), atol=1e-6)
