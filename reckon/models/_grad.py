@@ -74,8 +74,15 @@ def scale(a: Node, c: float) -> Node:
     return out
 
 
+def _mm(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """x @ w; an N-d x against a 2-d w runs as one 2-d product over the flattened leading axes."""
+    if w.ndim == 2 and x.ndim > 2:
+        return (x.reshape(-1, x.shape[-1]) @ w).reshape(x.shape[:-1] + (w.shape[-1],))
+    return x @ w
+
+
 def matmul(a: Node, b: Node) -> Node:
-    out = Node(a.value @ b.value, (a, b))
+    out = Node(_mm(a.value, b.value), (a, b))
 
     def back(g):
         _acc(a, _shared_grad(g, b.value, a.shape, left=True))
@@ -91,6 +98,8 @@ def _shared_grad(g: np.ndarray, other: np.ndarray, shape, left: bool) -> np.ndar
     flattened product; a batched weight missing only the leading axis gets an
     einsum; anything else is multiplied out and reduced.
     """
+    if left and other.ndim == 2:
+        return _unbroadcast(_mm(g, other.T), shape)
     if len(shape) == 2 and g.ndim > 2:
         if left:
             return _unbroadcast(g @ np.swapaxes(other, -1, -2), shape)
@@ -210,6 +219,14 @@ def take(a: Node, index, axis: int) -> Node:
             np.add.at(full, tuple(sl), g)
             _acc(a, full)
             return
+        if len(np.unique(index)) == len(index):
+            # distinct positions: a plain assignment
+            full = np.zeros(a.shape)
+            sl = [slice(None)] * a.value.ndim
+            sl[axis] = index
+            full[tuple(sl)] = g
+            _acc(a, full)
+            return
         # scatter-add as a product with a one-hot (len(index) × size) matrix
         onehot = np.zeros((len(index), a.shape[axis]))
         onehot[np.arange(len(index)), index] = 1.0

@@ -239,11 +239,14 @@ class PNN(EmbeddingModel):
         return p
 
     def products(self, P, e: G.Node) -> list[G.Node]:
-        ea, eb = G.take(e, self.pa, 1), G.take(e, self.pb, 1)
+        n, fields, _ = e.shape
         out = []
         if self.mode in ("inner", "both"):
-            out.append(G.sum_axis(G.mul(ea, eb), 2))
+            # all pair dot products at once: the upper triangle of each row's Gram matrix
+            gram = G.reshape(G.matmul(e, G.transpose(e, (0, 2, 1))), (n, fields * fields))
+            out.append(G.take(gram, self.pa * fields + self.pb, 1))
         if self.mode in ("outer", "both"):
+            ea, eb = G.take(e, self.pa, 1), G.take(e, self.pb, 1)
             # e_bᵀ K_n e_a per pair n
             out.append(G.bilinear_pairs(eb, P["K"], ea))
         return out
