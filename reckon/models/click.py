@@ -57,6 +57,17 @@ class ClickModel:
 
     sparse: tuple = ()
     frozen: tuple = ()
+    #: (output weights set to 0, biases set to the base log-odds): the model then starts as the
+    #: constant predictor of the train positive rate
+    start: tuple = ((), ())
+
+    def start_at(self, params: dict, log_odds: float) -> dict:
+        zeroed, biases = self.start
+        for k in zeroed:
+            params[k][...] = 0.0
+        for k in biases:
+            params[k][...] = log_odds
+        return params
 
     def __init__(self, vocab: int, n_dense: int = 13, n_fields: int = 26, embed: int = EMBED,
                  max_rows: int = MAX_TABLE_ROWS):
@@ -87,6 +98,8 @@ class ClickModel:
 class FM(ClickModel):
     """σ(w0 + Σ w_i·x_i + ½ Σ_f [(Σ v_if·x_i)² − Σ v_if²·x_i²]) on the one-hot vector."""
 
+    start = ((), ("w0",))
+
     sparse = ("w_sparse", "v_sparse")
 
     def __init__(self, vocab, k: int = 8, w_reg: float = 1e-4, v_reg: float = 1e-4, **kw):
@@ -125,6 +138,8 @@ class EmbeddingModel(ClickModel):
 class WideDeep(EmbeddingModel):
     """σ(½(wide + deep)): linear over numeric and one-hot inputs; MLP over category embeddings only."""
 
+    start = (("dWo",), ("w0", "dbo"))
+
     sparse = ("E", "w_sparse")
 
     def init_params(self, rng):
@@ -145,6 +160,8 @@ class WideDeep(EmbeddingModel):
 class DeepFM(EmbeddingModel):
     """σ(½(FM(x) + MLP(x))) with x = [numeric, embeddings]; the FM has its own k factors."""
 
+    start = (("dWo",), ("fm_w0", "dbo"))
+
     def __init__(self, vocab, k: int = 8, reg: float = 1e-4, **kw):
         super().__init__(vocab, **kw)
         self.k = k
@@ -169,6 +186,8 @@ class DeepFM(EmbeddingModel):
 class DeepCrossing(EmbeddingModel):
     """Residual blocks relu(x + MLP(x)) over x = [numeric, embeddings], then one sigmoid unit."""
 
+    start = (("Wo",), ("bo",))
+
     def __init__(self, vocab, blocks: int = 4, hidden=(256, 256), **kw):
         super().__init__(vocab, **kw)
         self.blocks, self.hidden = blocks, hidden
@@ -190,6 +209,8 @@ class DeepCrossing(EmbeddingModel):
 class DCN(EmbeddingModel):
     """σ(dense([cross(x), MLP(x)])): six cross layers x_{l+1} = x_0·(x_lᵀw_l) + b_l + x_l beside an MLP."""
 
+    start = (("Wo",), ("bo",))
+
     def __init__(self, vocab, layers: int = 6, reg: float = 1e-4, **kw):
         super().__init__(vocab, **kw)
         self.layers = layers
@@ -221,6 +242,8 @@ def _pair_index(n: int):
 class PNN(EmbeddingModel):
     """MLP over [category embeddings, inner and/or outer pair products]; numeric columns unused."""
 
+    start = (("dWo",), ("dbo",))
+
     def __init__(self, vocab, mode: str = "inner", **kw):
         if mode not in ("inner", "outer", "both"):
             raise ValueError(f"mode must be inner, outer or both, not {mode!r}")
@@ -260,6 +283,8 @@ class PNN(EmbeddingModel):
 class NFM(EmbeddingModel):
     """σ(MLP(batchnorm([numeric, ½((Σe)² − Σe²)]))); batch statistics (exact gradient) in training, running ones in scoring."""
 
+    start = (("dWo",), ("dbo",))
+
     def init_params(self, rng):
         p = self.base_params(rng)
         w = self.n_dense + self.embed
@@ -292,6 +317,8 @@ class NFM(EmbeddingModel):
 class AFM(EmbeddingModel):
     """σ(p·Σ a_ij(e_i ⊙ e_j) + b) with a softmax attention a over all pairs; numeric columns unused."""
 
+    start = (("pw",), ("pb",))
+
     def __init__(self, vocab, attention: int = 8, **kw):
         super().__init__(vocab, **kw)
         self.att = attention
@@ -321,6 +348,8 @@ class FFM(ClickModel):
     it a fixed size that can be sent to every task whatever the vocabulary.
     """
 
+    start = ((), ("w0",))
+
     sparse = ("w_sparse", "v_sparse")
 
     def __init__(self, vocab, k: int = 8, reg: float = 1e-4, buckets: int = 1 << 16, **kw):
@@ -363,6 +392,8 @@ class FFM(ClickModel):
 class FNN(ClickModel):
     """σ(MLP(x_i·v_i over active features)) with v the frozen factors of a fitted FM."""
 
+    start = (("dWo",), ("dbo",))
+
     sparse = ("v_sparse",)
     frozen = ("v_sparse", "v_dense")
 
