@@ -325,14 +325,27 @@ def score(df: DataFrame, model, params: dict, columns: dict[str, str], keep: lis
 
 
 def save_params(spark, params: dict, path: str) -> None:
-    """Write the weights as a Parquet table (name, row, shape, values): one row per leading-axis slice."""
-    records = []
+    """Write the weights as a Parquet table (name, row, shape, values): one row per leading-axis slice.
+
+    The rows are assembled as one Arrow table from the flat arrays, so a large
+    embedding table never becomes per-row Python objects.
+    """
+    import pyarrow as pa
+
+    names, rows, shapes, values = [], [], [], []
     for name, arr in params.items():
         flat = arr.reshape(arr.shape[0], -1) if arr.ndim > 1 else arr.reshape(1, -1)
-        for i, row in enumerate(flat):
-            records.append((name, i, list(arr.shape), row.astype(float).tolist()))
-    spark.createDataFrame(records, "name string, row int, shape array<int>, values array<double>") \
-        .write.mode("errorifexists").parquet(path)
+        n, width = flat.shape
+        names.append(np.full(n, name, dtype=object))
+        rows.append(np.arange(n, dtype=np.int32))
+        shapes.extend([list(arr.shape)] * n)
+        offsets = np.arange(0, (n + 1) * width, width, dtype=np.int32)
+        values.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.float64).ravel())))
+    table = pa.table({"name": pa.array(np.concatenate(names), pa.string()),
+                      "row": pa.array(np.concatenate(rows), pa.int32()),
+                      "shape": pa.array(shapes, pa.list_(pa.int32())),
+                      "values": pa.concat_arrays(values)})
+    spark.createDataFrame(table).write.mode("errorifexists").parquet(path)
 
 
 def save_history(spark, history: list, path: str, validation: list | None = None) -> DataFrame:

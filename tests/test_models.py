@@ -181,3 +181,16 @@ def test_hashed_tables_keep_exact_gradients(name):
         r, g = nodes[table].sparse_rows
         pos = (int(r[0]),) + (0,) * (params[table].ndim - 1)
         assert np.isclose(g[(0,) + pos[1:]], _numeric_grad(model, params, batch, table, pos), atol=1e-6)
+
+
+def test_saved_weights_round_trip(spark, tmp_path):
+    from reckon.models.training import save_params
+    rng = np.random.default_rng(7)
+    params = {"E": rng.normal(size=(9, 3, 2)), "w": rng.normal(size=4), "b": np.zeros(1)}
+    save_params(spark, params, str(tmp_path / "model"))
+    stored = spark.read.parquet(str(tmp_path / "model")).collect()
+    for name, arr in params.items():
+        rows = sorted((r["row"], r["values"], tuple(r["shape"])) for r in stored if r["name"] == name)
+        assert {shape for _, _, shape in rows} == {arr.shape}
+        flat = np.array([v for _, v, _ in rows]).reshape(arr.shape)
+        assert np.array_equal(flat, arr)
