@@ -35,12 +35,27 @@ def one_hot_target(label: Column, classes: int, smoothing: float = 0.0) -> Colum
     )
 
 
-def nth_free_index(excluded_sorted: Column, r: Column) -> Column:
-    """The r-th (0-based) non-negative integer that is not in ``excluded_sorted``.
+def free_slot_offsets(excluded_sorted: Column) -> Column:
+    """excluded[j] − j for distinct excluded indices in ascending order: the number of free
+    indices below each excluded one (non-decreasing)."""
+    return F.transform(excluded_sorted, lambda s, j: s - j)
 
-    ``excluded_sorted`` holds distinct indices in ascending order. Walking it once
-    and stepping past every excluded index at or below the running answer maps a
-    draw over the free slots onto the slot itself, with no retries.
+
+def nth_free_index(offsets: Column, r: Column, steps: int = 32) -> Column:
+    """The r-th (0-based) non-negative integer that is not excluded, given ``free_slot_offsets``.
+
+    The answer is r plus the number of excluded indices with offset ≤ r, found
+    by a binary search of ``steps`` halvings (enough for 2^32 excluded indices),
+    so a draw costs O(log n) whatever the length of the excluded list.
     """
-    return F.aggregate(excluded_sorted, r.cast("bigint"),
-                       lambda acc, s: F.when(s <= acc, acc + 1).otherwise(acc))
+    n = F.size(offsets)
+    init = F.struct(F.lit(0).alias("lo"), n.alias("hi"))
+
+    def halve(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        ok = acc["lo"] < acc["hi"]
+        below = F.element_at(offsets, mid + 1) <= r
+        return F.struct(F.when(ok & below, mid + 1).otherwise(acc["lo"]).alias("lo"),
+                        F.when(ok & ~below, mid).otherwise(acc["hi"]).alias("hi"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, halve)
+    return r.cast("bigint") + found["lo"]

@@ -66,20 +66,6 @@ def _finish(rows: DataFrame, maxlen: int, build, user: str, order: list[str], co
     return out
 
 
-def event_window(user: str = "user_id", order: list[str] | None = None):
-    return Window.partitionBy(user).orderBy(*(order or EVENT_ORDER))
-
-
-def numbered_events(events: DataFrame, user: str = "user_id", order: list[str] | None = None,
-                    with_count: bool = False) -> DataFrame:
-    """Add ``seq`` = 1-based place of the event in its user's (time, id) order."""
-    w = event_window(user, order)
-    out = events.withColumn("seq", F.row_number().over(w).cast("int"))
-    if with_count:
-        out = out.withColumn("n_events", F.count(F.lit(1)).over(Window.partitionBy(user)).cast("int"))
-    return out
-
-
 def next_item_samples(events: DataFrame, maxlen: int = 50, item: str = "movie_id",
                       user: str = "user_id", order: list[str] | None = None,
                       extra_hist: dict[str, str] | None = None, with_count: bool = False) -> DataFrame:

@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.functions.arrays import nth_free_index, one_hot_target, pad_left, padding_mask
+from reckon.functions.arrays import free_slot_offsets, nth_free_index, one_hot_target, pad_left, padding_mask
 from reckon.functions.hashing import seeded_hash
 from reckon.operators.keys import dense_index, encode_distinct
-from reckon.operators.sequences import next_item_samples, numbered_events
+from reckon.operators.sequences import next_item_samples, trailing_frames
 from reckon.plans.common import COUNTED_RATINGS_CTE, NUMBERED_CTE, load, load_counted
 from reckon.session import new_run_dir
 from reckon.sources.ingest import primary_genre_raw, publish
@@ -179,18 +179,20 @@ def sample_negatives(counted: DataFrame, catalogue: DataFrame, draws: int = 3, s
 
     Training samples are the i-th counted ratings with ``first_seq`` ≤ i < the
     user's count. The catalogue is numbered 0…N−1; a draw r = H(seed:user:seq:draw)
-    mod (N − seen) is mapped onto the r-th unseen slot by stepping over the
-    user's sorted seen slots, so every draw is valid without retries and depends
-    only on its key.
+    mod (N − seen) is mapped onto the r-th unseen slot by a binary search over
+    the user's sorted seen slots, so every draw is valid without retries, costs
+    O(log seen) and depends only on its key. Samples are numbered with the
+    skew-split frames, and the per-user seen list is bounded by the catalogue.
     """
-    numbered = numbered_events(counted, with_count=True)
+    numbered = trailing_frames(counted.select("user_id", "movie_id", "rated_at"), 0, lambda df, w, frame: df,
+                               with_count=True)
     samples = numbered.filter((F.col("seq") >= first_seq) & (F.col("seq") < F.col("n_events"))) \
                       .select("user_id", "seq")
     slots = dense_index(catalogue.select("movie_id", primary_genre_raw(F.col("genres")).alias("primary_genre")),
                         ["movie_id"], name="slot")
     n_slots = slots.count()
     seen = (counted.select("user_id", "movie_id").join(slots.select("movie_id", "slot"), "movie_id")
-            .groupBy("user_id").agg(F.array_sort(F.collect_list("slot")).alias("seen")))
+            .groupBy("user_id").agg(free_slot_offsets(F.array_sort(F.collect_list("slot"))).alias("seen")))
     free = F.lit(n_slots) - F.coalesce(F.size("seen"), F.lit(0))
     drawn = (samples.join(seen, "user_id", "left")
              .withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.hashing import hash_fraction_below
 from reckon.operators.ratings import history_and_targets, mark_latest
-from reckon.operators.sequences import next_item_samples, numbered_events, padded_recent_items, user_lists
+from reckon.operators.sequences import next_item_samples, padded_recent_items, trailing_frames, user_lists
 from reckon.plans.common import LATEST_SPLIT_CTE, NUMBERED_CTE, COUNTED_RATINGS_CTE, load, load_counted, sql_hash
 from reckon.sources.ingest import primary_genre_raw
 
@@ -146,7 +146,7 @@ FROM s WHERE seq >= 2
 
 def leave_last_out(counted: DataFrame) -> DataFrame:
     """Samples (seq ≥ 2) labelled 'test' for each user's last one and 'train' otherwise."""
-    numbered = numbered_events(counted, with_count=True)
+    numbered = trailing_frames(counted, 0, lambda df, w, frame: df, with_count=True)
     return (numbered.filter(F.col("seq") >= 2)
             .select("user_id", "seq", "movie_id",
                     F.when(F.col("seq") == F.col("n_events"), "test").otherwise("train").alias("split")))
