@@ -93,24 +93,15 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Add this package to the Python path of every executor, once per application.
+    """Send this package's code to Python workers inside the tasks that use it.
 
-    Jobs that run model code inside Arrow tasks call this before their first
-    task, so executors import the same code as the driver.
+    Functions and classes of the package are pickled by value with each task,
+    so executors run the same code as the driver without the package being
+    installed there and without staging any file. Jobs that run model code
+    inside Arrow tasks call this before their first task.
     """
-    import shutil
-    import tempfile
+    import reckon
+    from pyspark import cloudpickle
 
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="reckon-pkg-")
-    archive = shutil.make_archive(os.path.join(folder, "reckon"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    cloudpickle.register_pickle_by_value(reckon)
