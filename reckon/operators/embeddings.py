@@ -15,7 +15,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reckon.functions.hashing import seeded_hash
 
 TWO_POW_60 = float(1 << 60)
 ROWS_PER_PARTITION = 1_000_000
@@ -23,9 +22,15 @@ DEFAULT_STDDEV = 1e-4  # initial spread of embedding weights
 
 
 def seeded_normal(seed: int, *keys) -> Column:
-    """A standard normal draw from two uniform hashes of ``keys`` (Box–Muller)."""
-    u1 = (seeded_hash(seed, *keys, "u") + F.lit(0.5)) / F.lit(TWO_POW_60)
-    u2 = seeded_hash(seed, *keys, "v") / F.lit(TWO_POW_60)
+    """A standard normal draw (Box–Muller) from the MD5 of the ``:``-joined seed and keys.
+
+    The digest's first and second 15 hex digits give the two uniforms, so one
+    hash serves each value.
+    """
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[k.cast("string") if isinstance(k, Column) else F.lit(str(k))
+                                                      for k in keys]))
+    u1 = (F.conv(F.substring(digest, 1, 15), 16, 10).cast("double") + F.lit(0.5)) / F.lit(TWO_POW_60)
+    u2 = F.conv(F.substring(digest, 16, 15), 16, 10).cast("double") / F.lit(TWO_POW_60)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
 
 
@@ -52,7 +57,7 @@ def init_embedding_tables(specs: DataFrame, seed: int = 2024, stddev: float = DE
         start += vocab
     total = start
     offsets = spark.createDataFrame(entries, "table string, dim int, vocab_size bigint, start bigint")
-    parts = max(1, math.ceil(total / ROWS_PER_PARTITION))
+    parts = max(1, min(max(total, 1), max(math.ceil(total / ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)))
     ids = spark.range(0, total, numPartitions=parts).withColumnRenamed("id", "g")
     rows = ids.join(F.broadcast(offsets),
                     (F.col("g") >= F.col("start")) & (F.col("g") < F.col("start") + F.col("vocab_size")))
