@@ -46,16 +46,17 @@ def nth_free_index(offsets: Column, r: Column, steps: int = 32) -> Column:
 
     The answer is r plus the number of excluded indices with offset ≤ r, found
     by a binary search of ``steps`` halvings (enough for 2^32 excluded indices),
-    so a draw costs O(log n) whatever the length of the excluded list.
+    so a draw costs O(log n) whatever the length of the excluded list. ``r``
+    travels in the accumulator, so it is evaluated once rather than inlined into
+    every step.
     """
-    n = F.size(offsets)
-    init = F.struct(F.lit(0).alias("lo"), n.alias("hi"))
+    init = F.struct(F.lit(0).alias("lo"), F.size(offsets).alias("hi"), r.cast("bigint").alias("r"))
 
     def halve(acc, _):
         mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
         ok = acc["lo"] < acc["hi"]
-        below = F.element_at(offsets, mid + 1) <= r
+        below = F.element_at(offsets, mid + 1) <= acc["r"]
         return F.struct(F.when(ok & below, mid + 1).otherwise(acc["lo"]).alias("lo"),
-                        F.when(ok & ~below, mid).otherwise(acc["hi"]).alias("hi"))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, halve)
-    return r.cast("bigint") + found["lo"]
+                        F.when(ok & ~below, mid).otherwise(acc["hi"]).alias("hi"),
+                        acc["r"].alias("r"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, halve, lambda acc: acc["r"] + acc["lo"])

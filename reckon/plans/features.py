@@ -19,6 +19,7 @@ from reckon.operators.keys import dense_index
 from reckon.operators.ranking import top_k_per_group
 from reckon.operators.sequences import trailing_frames
 from reckon.plans.common import COUNTED_RATINGS_CTE, load, load_counted
+from reckon.session import ship_package
 
 DIM = 8
 USER_T, MOVIE_T, OCCUPATION_T = 1, 2, 3
@@ -227,34 +228,39 @@ NORMALIZE_EMBEDDINGS_SQL = _norm_sql()
 
 # ---------------------------------------------------------------- in-batch softmax
 
+def _batch_losses(temperature: float):
+    def run(pdf):
+        import numpy as np
+        import pandas as pd
+        u = np.stack(pdf["u"].to_numpy()).astype(np.float64)
+        v = np.stack(pdf["v"].to_numpy()).astype(np.float64)
+        logits = u @ v.T / temperature - pdf["_logq"].to_numpy(np.float64)[None, :]
+        top = logits.max(axis=1, keepdims=True)
+        lse = top[:, 0] + np.log(np.exp(logits - top).sum(axis=1))
+        return pd.DataFrame({"batch": [int(pdf["batch"].iloc[0])], "rows": [len(pdf)],
+                             "loss": [float(np.mean(lse - np.diag(logits)))]})
+    return run
+
+
 def in_batch_softmax(samples: DataFrame, batch_size: int = 256, temperature: float = TEMPERATURE) -> DataFrame:
     """Mean in-batch sampled softmax loss per batch, with the log-popularity correction.
 
     ``samples`` holds (user_id, movie_id, u, v) where u and v are the two towers'
     vectors. Batches are consecutive runs of ``batch_size`` rows in (user, movie)
-    order, numbered by the distributed dense index. Within a batch every row is
-    scored against every movie of the batch: a join on the batch id, whose size
-    is batch_size² per batch, so the work grows linearly with the data. The
+    order, numbered by the distributed dense index. Each batch is one group of at
+    most ``batch_size`` rows: an Arrow task scores every row against every movie of
+    its batch as one small matrix product and reduces it to the batch's mean loss,
+    so no pair rows are emitted and the work grows linearly with the data. The
     per-row log-sum-exp is shifted by the row maximum.
     """
+    ship_package(samples.sparkSession)
     counts = samples.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
     total = samples.count()
     numbered = dense_index(samples, ["user_id", "movie_id"], name="_pos")
     rows = (numbered.join(counts, "movie_id")
             .select((F.floor(F.col("_pos") / batch_size)).cast("bigint").alias("batch"),
-                    F.col("_pos"), "u", "v", F.log(F.col("_n") / F.lit(float(total))).alias("_logq")))
-    left = rows.select("batch", F.col("_pos").alias("i"), "u", F.col("v").alias("v_i"), F.col("_logq").alias("logq_i"))
-    right = rows.select("batch", F.col("_pos").alias("j"), F.col("v").alias("v_j"), F.col("_logq").alias("logq_j"))
-    pairs = left.join(right, "batch").select(
-        "batch", "i", "j",
-        (array_dot(F.col("u"), F.col("v_j"), DIM) / F.lit(temperature) - F.col("logq_j")).alias("l"))
-    w = Window.partitionBy("batch", "i")
-    shifted = pairs.withColumn("_m", F.max("l").over(w))
-    per_row = shifted.groupBy("batch", "i").agg(
-        (F.first("_m") + F.log(F.sum(F.exp(F.col("l") - F.col("_m"))))).alias("_lse"),
-        F.sum(F.when(F.col("i") == F.col("j"), F.col("l")).otherwise(F.lit(0.0))).alias("_lii"))
-    return per_row.groupBy("batch").agg(F.count(F.lit(1)).cast("int").alias("rows"),
-                                        F.avg(F.col("_lse") - F.col("_lii")).alias("loss"))
+                    "u", "v", F.log(F.col("_n") / F.lit(float(total))).alias("_logq")))
+    return rows.groupBy("batch").applyInPandas(_batch_losses(temperature), "batch bigint, rows int, loss double")
 
 
 def in_batch_softmax_loss(spark: SparkSession, root: str) -> DataFrame:
