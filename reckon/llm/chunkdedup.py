@@ -81,15 +81,15 @@ def _cut(text: str, places: np.ndarray, min_bytes: int) -> tuple[str, int]:
 def delete_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``documents`` without passages that occurred before, and ``n_repeats``, the number cut from each.
 
-    A chunk's first occurrence, by id (nulls last) and place, always stays. Null and empty texts
+    A chunk's first occurrence, by id (nulls first) and place, always stays. Null and empty texts
     stay as they are. Rows that repeat both id and text are one document and get the same text.
     """
     keyed = documents.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
     chunks = keyed.mapInArrow(_chunk_rows, f"key {key_type}, place long, digest long")
-    order = F.struct("key", "place")
-    origin = chunks.groupBy(F.col("digest").alias("of")).agg(F.min(order).alias("origin"), F.max(order).alias("latest")) \
-        .where("origin < latest").drop("latest")
+    order = F.struct("key.id", "key.text", "place")
+    origin = chunks.groupBy(F.col("digest").alias("of")).agg(F.min(order).alias("origin"), F.count("*").alias("n")) \
+        .where("n > 1").drop("n")
     later = chunks.join(origin, F.col("digest") == F.col("of")).where(order > F.col("origin"))
     repeats = stored(later.groupBy(F.col("key").alias("repeated")).agg(F.collect_set("place").alias("places")))
 

@@ -45,8 +45,8 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
 
 
 def row_key(identifier: Column, text: Column) -> Column:
-    """Orders rows by id, nulls last, then by text.
+    """Orders rows by id, nulls first, then by text.
 
     Rows that agree in both are one document to an operator: all of them get the same result.
     """
-    return F.struct(identifier.isNull().alias("unnamed"), identifier.alias("id"), F.xxhash64(text).alias("text"))
+    return F.struct(identifier.alias("id"), F.xxhash64(text).alias("text"))
