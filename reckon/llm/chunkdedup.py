@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reckon.llm.frames import pack, read, row_key, stored, unpack
 from reckon.session import ship_with_tasks
@@ -50,28 +51,28 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             rows = batch.slice(at, 512)
-            digests, places, counts = [], [], []
+            digests, counts = [], []
             for text in rows["text"].to_pylist():
                 data = (text or "").encode("utf-8", "replace")
                 ends = chunk_ends(data)
                 starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
                 digests += [xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                places.append(starts << 32 | ends)
                 counts.append(len(ends))
-            key = rows["key"].take(pa.array(np.repeat(np.arange(rows.num_rows), counts)))
+            of = pa.array(np.repeat(np.arange(rows.num_rows), counts))
+            place = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
             yield pa.RecordBatch.from_arrays(
-                [key, pa.array(np.concatenate(places)), pa.array(np.array(digests, dtype=np.uint64).view(np.int64))],
-                names=["key", "place", "digest"])
+                [rows["id"].take(of), rows["check"].take(of), pa.array(place),
+                 pa.array(np.array(digests, dtype=np.uint64).view(np.int64))], names=["id", "check", "place", "digest"])
 
 
 def _cut(text: str, places: np.ndarray, min_bytes: int) -> tuple[str, int]:
-    """``text`` without its runs of repeated chunks, and the number of runs."""
-    places = np.sort(places)
-    starts, ends = places >> 32, places & 0xFFFFFFFF
-    opens = np.concatenate([[True], starts[1:] != ends[:-1]])
-    first, last = starts[opens], ends[np.append(np.flatnonzero(opens)[1:] - 1, len(ends) - 1)]
+    """``text`` without its runs of repeated chunks, given their numbers, and the count of runs cut."""
+    places, data = np.sort(places), text.encode("utf-8", "replace")
+    ends = np.concatenate([[0], chunk_ends(data)])
+    opens = np.concatenate([[True], np.diff(places) > 1])
+    first, last = ends[places[opens]], ends[places[np.append(opens[1:], True)] + 1]
     long = last - first >= min_bytes
-    data, parts, at = text.encode("utf-8", "replace"), [], 0
+    parts, at = [], 0
     for a, b in zip(first[long].tolist(), last[long].tolist()):
         parts.append(data[at:a])
         at = b
@@ -84,20 +85,23 @@ def delete_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     A chunk's first occurrence, by id (nulls first) and place, always stays. Null and empty texts
     stay as they are. Rows that repeat both id and text are one document and get the same text.
     """
-    keyed = documents.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
-    key_type = keyed.schema["key"].dataType.simpleString()
-    chunks = keyed.mapInArrow(_chunk_rows, f"key {key_type}, place long, digest long")
-    order = F.struct("key.id", "key.text", "place")
+    key = row_key(F.col("doc_id"), F.col("text"))
+    keyed = documents.select(key.alias("key"), "text").select("key.id", F.col("key.text").alias("check"), "text")
+    chunks = keyed.mapInArrow(_chunk_rows, T.StructType([
+        keyed.schema["id"], T.StructField("check", T.LongType()), T.StructField("place", T.IntegerType()),
+        T.StructField("digest", T.LongType())]))
+    order = F.struct("id", "check", "place")
     origin = chunks.groupBy(F.col("digest").alias("of")).agg(F.min(order).alias("origin"), F.count("*").alias("n")) \
         .where("n > 1").drop("n")
     later = chunks.join(origin, F.col("digest") == F.col("of")).where(order > F.col("origin"))
-    repeats = stored(later.groupBy(F.col("key").alias("repeated")).agg(F.collect_set("place").alias("places")))
+    repeats = stored(later.groupBy(F.struct("id", F.col("check").alias("text")).alias("repeated"))
+                     .agg(F.collect_set("place").alias("places")))
 
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         found = [(t, 0) if t is None or p is None else _cut(t, np.asarray(p), min_bytes) for t, p in zip(texts, places)]
         return pd.DataFrame(found, columns=["text", "n"])
 
-    packed = pack(documents, text=F.col("text"), key=row_key(F.col("doc_id"), F.col("text")))
+    packed = pack(documents, text=F.col("text"), key=key)
     joined = packed.join(repeats, F.col("key") == F.col("repeated"), "left")
     joined = joined.select("row", F.pandas_udf(cut, "text string, n long")("text", "places").alias("new"))
     return unpack(joined, text=F.col("new.text"), n_repeats=F.col("new.n"))
