@@ -91,8 +91,7 @@ def delete_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
         keyed.schema["id"], T.StructField("check", T.LongType()), T.StructField("place", T.IntegerType()),
         T.StructField("digest", T.LongType())]))
     order = F.struct("id", "check", "place")
-    origin = chunks.groupBy(F.col("digest").alias("of")).agg(F.min(order).alias("origin"), F.count("*").alias("n")) \
-        .where("n > 1").drop("n")
+    origin = chunks.groupBy(F.col("digest").alias("of")).agg(F.min(order).alias("origin"))
     later = chunks.join(origin, F.col("digest") == F.col("of")).where(order > F.col("origin"))
     repeats = stored(later.groupBy(F.struct("id", F.col("check").alias("text")).alias("repeated"))
                      .agg(F.collect_set("place").alias("places")))
@@ -101,9 +100,9 @@ def delete_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
         found = [(t, 0) if t is None or p is None else _cut(t, np.asarray(p), min_bytes) for t, p in zip(texts, places)]
         return pd.DataFrame(found, columns=["text", "n"])
 
-    packed = pack(documents, text=F.col("text"), key=key)
+    packed = pack(documents, key=key)
     joined = packed.join(repeats, F.col("key") == F.col("repeated"), "left")
-    joined = joined.select("row", F.pandas_udf(cut, "text string, n long")("text", "places").alias("new"))
+    joined = joined.select("row", F.pandas_udf(cut, "text string, n long")("row.text", "places").alias("new"))
     return unpack(joined, text=F.col("new.text"), n_repeats=F.col("new.n"))
 
 

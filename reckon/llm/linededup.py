@@ -71,8 +71,9 @@ def delete_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> D
     document and get the same text. If there is a column ``n_chars`` it is counted anew.
     """
     deleted = repeated_runs(documents, min_chars).withColumnRenamed("key", "of")
-    joined = pack(documents, text=F.col("text"), key=row_key(F.col("doc_id"), F.col("text"))) \
-        .join(deleted, F.col("key") == F.col("of"), "left").withColumn("split", F.split("text", "\n"))
+    joined = pack(documents, key=row_key(F.col("doc_id"), F.col("text"))) \
+        .join(deleted, F.col("key") == F.col("of"), "left") \
+        .select("row", "lines", F.col("row.text").alias("text"), F.split("row.text", "\n").alias("split"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("split") - 1), F.col("lines"))
     text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get("split", i)), "\n"))
