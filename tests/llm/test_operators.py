@@ -217,7 +217,9 @@ def test_edited_items_are_found_within_the_budget():
         text = list(ITEM)
         for _ in range(int(items.edits[0])):
             at = draw.randrange(len(text))
-            text[at:at + draw.randint(0, 1)] = draw.choice(["", "z"])
+            text[at] = draw.choice(["", "z", text[at] + "z"])
+        if "  " in "".join(text):  # a deleted word takes a space along, which is one edit more
+            continue
         for around in ("", "before it " * 20):
             assert items.search([decontaminate.plain(around + "".join(text) + around), b"other text"]) == [[7], []]
     assert decontaminate.distance(b"kitten sits", b"..sitten sit..", 5) == 2
