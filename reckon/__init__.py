@@ -1,8 +1,7 @@
 """reckon: recommendation-data jobs on Spark.
 
 The package turns rating and click logs into training tables, computes user and
-item similarities, recommends unseen items, trains and scores click and sequence
-models, and evaluates the results. Every job is a DataFrame plan that Spark
+item similarities, recommends unseen items, fits a click model, and evaluates the results. Every job is a DataFrame plan that Spark
 partitions and shuffles; Python runs only inside Arrow batches where the built-in
 expressions cannot state the computation.
 
@@ -12,7 +11,7 @@ Layout:
 - ``functions`` column expressions (hashing, vectors, arrays, rounding)
 - ``operators`` reusable DataFrame operators (ratings, keys, sequences,
   encoders, sampling, similarity, collaborative filtering, metrics)
-- ``models``    distributed training of the click, sequence and retrieval models
+- ``llm``       operators that prepare text corpora
 - ``plans``     the named jobs, each a function of ``(spark, root)``
 - ``streaming`` the continuously updated latest-ratings table
 """

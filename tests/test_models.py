@@ -1,13 +1,10 @@
-"""Model and embedding jobs: brute-force checks of attention pooling, reproducible
-embedding tables and finite-difference gradient checks of the trained models."""
+"""Attention pooling against brute force, reproducible embedding tables and the fitted click model."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 
-from reckon.models import _grad as G
-from reckon.models.multitask import MMoE
 from reckon.operators import attention
 from reckon.operators.embeddings import init_embedding_tables
 
@@ -63,78 +60,6 @@ def test_embedding_tables_are_reproducible_and_shared(spark):
     assert sorted(tuple(r["vector"]) for r in other) != sorted(r[2] for r in rows_a)
 
 
-def _numeric_grad(model, params, batch, name, idx, eps=1e-6):
-    def loss_at(delta):
-        p = {k: v.copy() for k, v in params.items()}
-        p[name][idx] += delta
-        return float(model.loss({k: G.Node(v) for k, v in p.items()}, batch, None).value)
-    return (loss_at(eps) - loss_at(-eps)) / (2 * eps)
-
-
-def test_mmoe_gradients_match_finite_differences():
-    rng = np.random.default_rng(0)
-    model = MMoE(5, experts=3, expert_width=4, tower_width=3)
-    params = model.init_params(rng)
-    batch = {"x": rng.normal(size=(7, 5)), "clicked": rng.integers(0, 2, 7), "finished": rng.integers(0, 2, 7),
-             "dwell": rng.normal(size=7), "has_dwell": np.array([1, 1, 0, 1, 0, 1, 1.0])}
-    nodes = {k: G.Node(v) for k, v in params.items()}
-    G.backward(model.loss(nodes, batch, None))
-    for name in ("eW", "g_click", "tW_dwell", "ob_finish"):
-        idx = tuple(rng.integers(0, s) for s in params[name].shape)
-        assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-6)
-
-
-def test_fgcnn_gradients_match_finite_differences():
-    from reckon.models.click import PNNFGCNN
-    rng = np.random.default_rng(1)
-    model = PNNFGCNN(30, filters=(3, 2), widths=(3, 3), maps=(2, 1), pools=(2, 2), n_dense=2, n_fields=6, embed=2)
-    params = model.init_params(rng)
-    batch = {"dense": rng.normal(size=(5, 2)), "idx": rng.integers(0, 30, (5, 6)), "label": rng.integers(0, 2, 5)}
-    nodes = {k: G.Node(v) for k, v in params.items()}
-    G.backward(model.loss(nodes, batch, None))
-    for name in ("cK0", "cK1", "rW0", "rb1", "dW0"):
-        idx = tuple(rng.integers(0, s) for s in params[name].shape)
-        assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-6)
-    r, g = nodes["E"].sparse_rows
-    row = int(r[0])
-    assert np.isclose(g[0][1], _numeric_grad(model, params, batch, "E", (row, 1)), atol=1e-6)
-
-
-def test_transformer_gradients_match_finite_differences():
-    from reckon.models.transformer import TransformerClassifier
-    rng = np.random.default_rng(2)
-    model = TransformerClassifier(12, 6, dim=4, heads=2, encoders=1, decoders=1, ff=5, dropout=0.0)
-    params = model.init_params(rng)
-    ids = np.array([[0, 0, 3, 4, 5, 6], [0, 1, 2, 3, 4, 11], [0, 0, 0, 0, 0, 7]])
-    batch = {"ids": ids, "target": [np.array([1.0, 0.0]), np.array([0.0, 1.0]), np.array([0.1, 0.9])]}
-    nodes = {k: G.Node(v) for k, v in params.items()}
-    G.backward(model.loss(nodes, batch, None))
-    for name in ("e0aWq", "e0fW1", "d0sWv", "d0cWk", "d0fg", "Wc"):
-        idx = tuple(rng.integers(0, s) for s in params[name].shape)
-        assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-5)
-
-
-def test_dien_gradients_match_finite_differences():
-    from reckon.models.interest import DIEN
-    rng = np.random.default_rng(4)
-    model = DIEN(6, 2, 3, 2, dim=3, hidden=(4,), att_hidden=(4, 3), aux_hidden=(4, 3), movie_ids=np.arange(1, 7) * 10)
-    params = model.init_params(rng)
-    # newest first, right-padded; row 3 has an empty history
-    batch = {"movie": np.array([10, 20, 30, 60]), "hist": np.array([[20, 30, 40], [50, 0, 0], [60, 10, 0], [0, 0, 0]]),
-             "gender": np.array([1, 2, 0, 1]), "age": np.array([1, 3, 2, 0]), "genre": np.array([1, 2, 0, 1]),
-             "label": np.array([1, 0, 1, 0])}
-    loss = lambda p: model.loss({k: G.Node(v) for k, v in p.items()}, batch, np.random.default_rng(9))
-    nodes = {k: G.Node(v) for k, v in params.items()}
-    G.backward(model.loss(nodes, batch, np.random.default_rng(9)))
-    for name in ("g1Wz", "g1Uh", "g2Wr", "attW0", "auxW0", "dW0"):
-        idx = tuple(rng.integers(0, s) for s in params[name].shape)
-        def at(delta):
-            p = {k: v.copy() for k, v in params.items()}
-            p[name][idx] += delta
-            return float(loss(p).value)
-        assert np.isclose(nodes[name].grad[idx], (at(1e-6) - at(-1e-6)) / 2e-6, atol=1e-6)
-
-
 def test_trailing_frames_split_hot_users_like_one_window(spark, monkeypatch, sf001):
     from reckon.operators import sequences
     from reckon.plans.common import load_counted
@@ -152,45 +77,9 @@ def _hashable(v):
     return tuple(v) if isinstance(v, list) else v
 
 
-def test_pnn_outer_gradients_match_finite_differences():
-    from reckon.models.click import PNN
-    rng = np.random.default_rng(5)
-    model = PNN(20, mode="both", n_dense=2, n_fields=4, embed=3)
-    params = model.init_params(rng)
-    batch = {"dense": rng.normal(size=(6, 2)), "idx": rng.integers(0, 20, (6, 4)), "label": rng.integers(0, 2, 6)}
-    nodes = {k: G.Node(v) for k, v in params.items()}
-    G.backward(model.loss(nodes, batch, None))
-    for name in ("K", "dW0"):
-        idx = tuple(rng.integers(0, s) for s in params[name].shape)
-        assert np.isclose(nodes[name].grad[idx], _numeric_grad(model, params, batch, name, idx), atol=1e-6)
-    r, g = nodes["E"].sparse_rows
-    assert np.isclose(g[0][2], _numeric_grad(model, params, batch, "E", (int(r[0]), 2)), atol=1e-6)
-
-
-@pytest.mark.parametrize("name", ["FM", "DeepFM", "FFM"])
-def test_hashed_tables_keep_exact_gradients(name):
-    from reckon.models import click
-    rng = np.random.default_rng(6)
-    model = getattr(click, name)(50, n_dense=2, n_fields=3, embed=2, max_rows=7)
-    params = model.init_params(rng)
-    assert all(v.shape[0] <= 7 for k, v in params.items() if k in model.sparse and k != "v_sparse" or k == "E")
-    batch = {"dense": rng.normal(size=(5, 2)), "idx": rng.integers(0, 50, (5, 3)), "label": rng.integers(0, 2, 5)}
-    nodes = {k: G.Node(v) for k, v in params.items()}
-    G.backward(model.loss(nodes, batch, None))
-    for table in model.sparse:
-        r, g = nodes[table].sparse_rows
-        pos = (int(r[0]),) + (0,) * (params[table].ndim - 1)
-        assert np.isclose(g[(0,) + pos[1:]], _numeric_grad(model, params, batch, table, pos), atol=1e-6)
-
-
-def test_saved_weights_round_trip(spark, tmp_path):
-    from reckon.models.training import save_params
-    rng = np.random.default_rng(7)
-    params = {"E": rng.normal(size=(9, 3, 2)), "w": rng.normal(size=4), "b": np.zeros(1)}
-    save_params(spark, params, str(tmp_path / "model"))
-    stored = spark.read.parquet(str(tmp_path / "model")).collect()
-    for name, arr in params.items():
-        rows = sorted((r["row"], r["values"], tuple(r["shape"])) for r in stored if r["name"] == name)
-        assert {shape for _, _, shape in rows} == {arr.shape}
-        flat = np.array([v for _, v, _ in rows]).reshape(arr.shape)
-        assert np.array_equal(flat, arr)
+def test_factorization_machine_scores_every_test_row(spark, sf001):
+    from reckon.plans.click_models import fm_click
+    from reckon.plans.clicks import click_tables
+    rows = fm_click(spark, sf001).collect()
+    assert len(rows) == click_tables(spark, sf001)[0].where("split = 'test'").count()
+    assert all(0 <= r["probability"] <= 1 and r["prediction"] == (r["probability"] > 0.5) for r in rows)
