@@ -77,9 +77,10 @@ def _hashable(v):
     return tuple(v) if isinstance(v, list) else v
 
 
-def test_factorization_machine_scores_every_test_row(spark, sf001):
-    from reckon.plans.click_models import fm_click
+def test_factorization_machine_scores_every_test_row(spark, sf001, tmp_path):
+    from reckon.plans.click_models import factorization_machine
     from reckon.plans.clicks import click_tables
-    rows = fm_click(spark, sf001).collect()
-    assert len(rows) == click_tables(spark, sf001)[0].where("split = 'test'").count()
+    encoded = click_tables(spark, sf001)[0].cache()
+    rows = factorization_machine(encoded, str(tmp_path), epochs=2).collect()
+    assert len(rows) == encoded.where("split = 'test'").count()
     assert all(0 <= r["probability"] <= 1 and r["prediction"] == (r["probability"] > 0.5) for r in rows)
