@@ -47,6 +47,10 @@ def sum_of_squares(a: list[Column]) -> Column:
     return reduce(lambda acc, c: acc + c, [x * x for x in a])
 
 
+def zero_vector(dim: int) -> Column:
+    return F.array(*[F.lit(0.0)] * dim)
+
+
 def l2_normalize(vec: Column, dim: int, epsilon: float = 1e-12) -> Column:
     """v / sqrt(max(Σv², ε)); a zero vector stays zero."""
     parts = components(vec, dim)

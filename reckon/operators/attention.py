@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reckon.functions.vectors import components, zero_vector
 from reckon.session import checkpoint_dir, ship_package
 
 MAX_BROADCAST_TABLE_BYTES = 256 << 20  # largest embedding table sent whole to every task
@@ -130,3 +131,34 @@ def pool_by_attention(samples: DataFrame, query: str, history: str, table: DataF
               .select(*keep, F.coalesce("_q_vec", F.array_repeat(F.lit(0.0), dim)).alias("_q_vec"),
                       F.flatten(F.transform(F.coalesce("_s", F.array()), lambda s: s["v"])).alias("_hist_vecs")))
     return joined.mapInPandas(_pool_batches(params, dim, normalize, keep), out_schema)
+
+
+def _score(q: list[Column], k: list[Column], params: dict) -> Column:
+    """``attention_scores`` of one pair as an expression."""
+    x = [*q, *k, *[a - b for a, b in zip(q, k)], *[a * b for a, b in zip(q, k)]]
+    score = F.lit(float(params["b2"][0]))
+    for weights, bias, out in zip(params["w1"].T, params["b1"], params["w2"]):
+        unit = sum((F.lit(float(w)) * v for w, v in zip(weights, x) if w), F.lit(float(bias)))
+        score = score + F.greatest(unit, F.lit(0.0)) * F.lit(float(out))
+    return score
+
+
+def pool_events_by_attention(events: DataFrame, candidates: DataFrame, params: dict, dim: int,
+                             user: str = "user_id") -> DataFrame:
+    """Each candidate row with its user's events pooled by softmax attention, however many there are.
+
+    ``events`` holds (user, ``vector``), one row per event; ``candidates`` one row per user with
+    the query vector ``candidate``. Adds ``n_history`` and ``pooled`` (zeros without events). The
+    pool is a sum over rows, combined before the shuffle, so no history is ever one value.
+    """
+    q, k = components(F.col("candidate"), dim), components(F.col("vector"), dim)
+    scored = events.join(candidates.select(user, "candidate"), user).select(
+        user, _score(q, k, params).alias("score"), "vector")
+    top = scored.groupBy(user).agg(F.max("score").alias("top"))
+    weighted = scored.join(top, user).withColumn("weight", F.exp(F.col("score") - F.col("top")))
+    sums = weighted.groupBy(user).agg(
+        F.count(F.lit(1)).alias("n_history"),
+        F.array(*[F.sum(F.col("weight") * v) / F.sum("weight") for v in k]).alias("pooled"))
+    return (candidates.drop("candidate").join(sums, user, "left")
+            .withColumn("n_history", F.coalesce("n_history", F.lit(0)))
+            .withColumn("pooled", F.coalesce("pooled", zero_vector(dim))))

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reckon.functions.vectors import zero_vector
 
 TWO_POW_60 = float(1 << 60)
 ROWS_PER_PARTITION = 1_000_000
@@ -66,3 +67,12 @@ def init_embedding_tables(specs: DataFrame, seed: int = 2024, stddev: float = DE
                          lambda k: seeded_normal(seed, F.col("table"), F.col("g") - F.col("start"), k) * stddev)
     return rows.select("table", local, vector.alias("vector"))
 
+
+def lookup_vectors(rows: DataFrame, key: str, table: DataFrame, name: str, dim: int) -> DataFrame:
+    """``rows`` with the vector of each ``key`` in column ``name``.
+
+    The first column of ``table`` is the id, unique there, and ``vector`` its embedding. An id
+    without a vector gets the zero vector, so the table decides values and never which rows stay.
+    """
+    vectors = table.select(F.col(table.columns[0]).alias(key), F.col("vector").alias(name))
+    return rows.join(vectors, key, "left").withColumn(name, F.coalesce(name, zero_vector(dim)))

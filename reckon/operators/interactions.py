@@ -93,3 +93,20 @@ def cross_layers(df: DataFrame, fields: list[str], dim: int, weights: list[list[
         helper += [f"_p{layer}", *nxt]
         current = nxt
     return base.withColumn(name, F.array(*[F.col(c) for c in current])).drop(*helper)
+
+
+def attend_pairs(fields: list[str], weights: list[list[float]], outputs: list[float], dim: int) -> list[Column]:
+    """Softmax ``weights`` of all field pairs and the ``pooled`` sum of their element-wise products.
+
+    A pair product x scores Σ_a outputs[a]·max(0, Σ_f x[f]·weights[f][a]).
+    """
+    vectors = [components(F.col(c), dim) for c in fields]
+    products = [[a * b for a, b in zip(x, y)] for x, y in combinations(vectors, 2)]
+    scores = [sum((F.lit(float(out)) * F.greatest(F.lit(0.0), sum((v * F.lit(float(weights[f][a]))
+                                                                    for f, v in enumerate(x)), F.lit(0.0)))
+                   for a, out in enumerate(outputs)), F.lit(0.0)) for x in products]
+    top = F.greatest(*scores)
+    shares = [F.exp(s - top) for s in scores]
+    total = sum(shares[1:], shares[0])
+    pooled = [sum((s * x[f] for s, x in zip(shares, products)), F.lit(0.0)) / total for f in range(dim)]
+    return [F.array(*[s / total for s in shares]).alias("weights"), F.array(*pooled).alias("pooled")]

@@ -10,7 +10,7 @@ they are added to, also after an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckon.session import checkpoint_dir
@@ -66,3 +66,20 @@ def encode_distinct(values: DataFrame, key_cols: list[str], value_col: str, name
     return (numbered.join(first, key_cols)
             .withColumn(name, (F.col("_global") - F.col("offset") + F.lit(start)).cast("int"))
             .drop("_global"))
+
+
+def running_sum(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``group`` before this one by ``order``.
+
+    A group may span many tasks: each range of rows is summed by itself and shifted by the
+    totals of the group's earlier ranges.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(group, "_part").agg(F.sum(value).alias("_total"))
+    offsets = totals.select(group, "_part", F.sum("_total").over(
+        Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
+    local = F.sum(value).over(Window.partitionBy(group, "_part").orderBy(order)
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    return (ranged.withColumn(name, local).join(offsets, [group, "_part"])
+            .withColumn(name, F.coalesce(name, F.lit(0)) + F.coalesce("_offset", F.lit(0))).drop("_part", "_offset"))

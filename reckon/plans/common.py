@@ -37,9 +37,9 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def load_counted(spark: SparkSession, root: str) -> DataFrame:
-    """Counted ratings of the rating log under ``root``."""
-    return counted_ratings(load(spark, root, "ratings"))
+def load_counted(spark: SparkSession, root: str, table: str = "ratings") -> DataFrame:
+    """Counted ratings of a rating log under ``root``."""
+    return counted_ratings(load(spark, root, table))
 
 
 def sql_hash(text_sql: str) -> str:

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reckon.functions.arrays import free_slot_offsets, nth_free_index, one_hot_target, pad_left, padding_mask
+from reckon.functions.arrays import one_hot_target, pad_left, padding_mask
 from reckon.functions.hashing import seeded_hash
-from reckon.operators.keys import dense_index, encode_distinct
+from reckon.operators.keys import dense_index
 from reckon.operators.sequences import next_item_samples, trailing_frames
 from reckon.plans.common import COUNTED_RATINGS_CTE, NUMBERED_CTE, load, load_counted
 from reckon.session import new_run_dir
-from reckon.sources.ingest import primary_genre_raw, publish
+from reckon.sources.ingest import primary_genre_raw, publish, publish_splits
 
 
 # ---------------------------------------------------------------- retrieval samples
@@ -24,13 +22,11 @@ def _vocabulary(df: DataFrame, col: str, name: str) -> DataFrame:
     return dense_index(values, ["value"], name=name, start=1).withColumn(name, F.col(name).cast("int"))
 
 
-def retrieval_samples(counted: DataFrame, viewers: DataFrame, movies: DataFrame,
-                      maxlen: int = 50) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Next-movie samples with 1-based ids for two-tower retrieval, and the id vocabularies.
+def encoded_ratings(counted: DataFrame, viewers: DataFrame,
+                    movies: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Counted ratings with their profiles, ids and categories numbered from 1 (0: missing), and the vocabularies.
 
-    Only ratings with both a viewer and a movie profile take part. ``hist`` holds
-    the movie ids of up to ``maxlen`` preceding ratings, newest first; each
-    user's last sample is 'test'.
+    Only ratings with both a viewer and a movie profile take part.
     """
     profile = viewers.select("user_id", "gender", "age", "occupation")
     genre = movies.select("movie_id", primary_genre_raw(F.col("genres")).alias("genre"))
@@ -48,6 +44,17 @@ def retrieval_samples(counted: DataFrame, viewers: DataFrame, movies: DataFrame,
                .join(vocabs["genre"].withColumnRenamed("value", "genre"), "genre", "left")
                .withColumn("gender_idx", F.coalesce("gender_idx", F.lit(0)))
                .withColumn("genre_idx", F.coalesce("genre_idx", F.lit(0))))
+    return encoded, vocabs
+
+
+def retrieval_samples(counted: DataFrame, viewers: DataFrame, movies: DataFrame,
+                      maxlen: int = 50) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Next-movie samples with 1-based ids for two-tower retrieval, and the id vocabularies.
+
+    ``hist`` holds the movie ids of up to ``maxlen`` preceding ratings, newest first;
+    each user's last sample is 'test'.
+    """
+    encoded, vocabs = encoded_ratings(counted, viewers, movies)
     samples = next_item_samples(encoded, maxlen=maxlen, item="movie_idx", with_count=True)
     out = samples.select(
         "user_idx", "seq", "movie_idx", "gender_idx", "age", "occupation", "genre_idx",
@@ -63,8 +70,7 @@ def retrieval_dataset(spark: SparkSession, root: str) -> DataFrame:
     run_dir = new_run_dir(spark, "retrieval_dataset")
     for name, vocab in vocabs.items():
         publish(vocab, run_dir, f"vocab_{name}")
-    stored = publish(samples, run_dir, "samples")
-    return stored
+    return publish_splits(samples, run_dir)
 
 
 RETRIEVAL_DATASET_SQL = f"""
@@ -93,6 +99,42 @@ FROM s WHERE seq >= 2
 """
 
 
+def distinct_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Encoded profile of each viewer and movie in the retrieval data, once each.
+
+    A retrieval model exports one vector per row. Columns of the other side are null.
+    """
+    encoded, _ = encoded_ratings(load_counted(spark, root), load(spark, root, "viewers"), load(spark, root, "movies"))
+    none = F.lit(None).cast("int")
+    # Equal within a viewer or a movie, so the partial aggregate leaves one row per task and id.
+    viewers = encoded.groupBy("user_idx").agg(*[F.first(c).alias(c) for c in ("gender_idx", "age", "occupation")])
+    movies = encoded.groupBy("movie_idx").agg(F.first("genre_idx").alias("genre_idx"))
+    return (viewers.select(F.lit("user").alias("side"), F.col("user_idx").alias("idx"), "gender_idx", "age",
+                           "occupation", none.alias("genre_idx"))
+            .unionByName(movies.select(F.lit("movie").alias("side"), F.col("movie_idx").alias("idx"),
+                                       none.alias("gender_idx"), none.alias("age"), none.alias("occupation"),
+                                       "genre_idx")))
+
+
+DISTINCT_PROFILES_SQL = f"""
+WITH {COUNTED_RATINGS_CTE},
+j AS (SELECT c.user_id, c.movie_id, v.gender, v.age, v.occupation, trim(split_part(m.genres, '|', 1)) AS genre
+      FROM counted c JOIN viewers v USING (user_id) JOIN movies m USING (movie_id)),
+u AS (SELECT DISTINCT user_id, gender, age, occupation FROM j),
+m AS (SELECT DISTINCT movie_id, genre FROM j)
+SELECT 'user' AS side, CAST(row_number() OVER (ORDER BY user_id) AS INTEGER) AS idx,
+       CAST(CASE WHEN gender IS NULL THEN 0
+                 ELSE (SELECT count(DISTINCT gender) FROM u x WHERE x.gender <= u.gender) END AS INTEGER) AS gender_idx,
+       age, occupation, CAST(NULL AS INTEGER) AS genre_idx
+FROM u
+UNION ALL
+SELECT 'movie', CAST(row_number() OVER (ORDER BY movie_id) AS INTEGER), NULL, NULL, NULL,
+       CAST(CASE WHEN genre IS NULL THEN 0
+                 ELSE (SELECT count(DISTINCT genre) FROM m x WHERE x.genre <= m.genre) END AS INTEGER)
+FROM m
+"""
+
+
 # ---------------------------------------------------------------- token sequences
 
 UNKNOWN_TOKEN = 1  # id of tokens outside the vocabulary; 0 is padding
@@ -179,10 +221,10 @@ def sample_negatives(counted: DataFrame, catalogue: DataFrame, draws: int = 3, s
 
     Training samples are the i-th counted ratings with ``first_seq`` ≤ i < the
     user's count. The catalogue is numbered 0…N−1; a draw r = H(seed:user:seq:draw)
-    mod (N − seen) is mapped onto the r-th unseen slot by a binary search over
-    the user's sorted seen slots, so every draw is valid without retries, costs
-    O(log seen) and depends only on its key. Samples are numbered with the
-    skew-split frames, and the per-user seen list is bounded by the catalogue.
+    mod (N − seen) stands for the r-th unseen slot, so every draw is valid without
+    retries and depends only on its key. That slot is r plus the number of seen slots
+    with at most r unseen ones below them. A running count finds it: seen slots and
+    draws of a user are sorted together, so no row carries a list of seen movies.
     """
     numbered = trailing_frames(counted.select("user_id", "movie_id", "rated_at"), 0, lambda df, w, frame: df,
                                with_count=True)
@@ -191,15 +233,23 @@ def sample_negatives(counted: DataFrame, catalogue: DataFrame, draws: int = 3, s
     slots = dense_index(catalogue.select("movie_id", primary_genre_raw(F.col("genres")).alias("primary_genre")),
                         ["movie_id"], name="slot")
     n_slots = slots.count()
-    seen = (counted.select("user_id", "movie_id").join(slots.select("movie_id", "slot"), "movie_id")
-            .groupBy("user_id").agg(free_slot_offsets(F.array_sort(F.collect_list("slot"))).alias("seen")))
-    free = F.lit(n_slots) - F.coalesce(F.size("seen"), F.lit(0))
-    drawn = (samples.join(seen, "user_id", "left")
-             .withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>")))
-             .filter(free > 0)
-             .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
-             .withColumn("_r", F.pmod(seeded_hash(seed, F.col("user_id"), F.col("seq"), F.col("draw")), free))
-             .withColumn("slot", nth_free_index(F.col("seen"), F.col("_r"))))
+    seen = counted.select("user_id", "movie_id").join(slots.select("movie_id", "slot"), "movie_id")
+    free = F.lit(n_slots) - F.coalesce(F.col("n_seen"), F.lit(0))
+    draw = F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")
+    asked = (samples.join(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen")), "user_id", "left")
+             .filter(free > 0).select("user_id", "seq", draw, free.alias("free"))
+             .select("user_id", "seq", "draw",
+                     F.pmod(seeded_hash(seed, F.col("user_id"), F.col("seq"), F.col("draw")),
+                            F.col("free")).alias("unseen_below")))
+    by_slot = Window.partitionBy("user_id").orderBy("slot")
+    taken = seen.select("user_id", F.lit(None).cast("int").alias("seq"), F.lit(None).cast("int").alias("draw"),
+                        (F.col("slot") - F.row_number().over(by_slot) + 1).alias("unseen_below"))
+    # seen slots sort before the draws of equal rank (null draws come first)
+    so_far = Window.partitionBy("user_id").orderBy("unseen_below", "draw", "seq") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    drawn = (taken.unionByName(asked)
+             .withColumn("slot", F.col("unseen_below") + F.count_if(F.col("draw").isNull()).over(so_far))
+             .filter(F.col("draw").isNotNull()))
     return (drawn.join(slots, "slot")
             .select("user_id", "seq", F.col("draw").cast("int"), "movie_id", "primary_genre",
                     F.lit(0).alias("label")))

@@ -4,8 +4,8 @@ Each counted rating gets field vectors (user, movie, occupation) from stand-in
 embedding tables and emits interaction features for downstream models: pair
 scores, inner and outer products, bi-interaction, pooled pair products and cross
 layers. Sequence jobs look up and pool the vectors of each viewer's recent
-movies. The stand-in tables are formula vectors, so every output is exact and
-checkable; a trained table joined by id takes their place unchanged.
+movies. The operators take embedding tables and join them by id; the jobs pass
+stand-in tables of formula vectors, so every output is exact and checkable.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.vectors import array_dot, components, formula_vector, l2_normalize
 from reckon.operators import attention, interactions
+from reckon.operators.embeddings import lookup_vectors
 from reckon.operators.keys import dense_index
 from reckon.operators.ranking import top_k_per_group
 from reckon.operators.sequences import trailing_frames
@@ -38,23 +39,37 @@ def _comp_sql(x: str, t: int, f: int) -> str:
 
 # ---------------------------------------------------------------- rating fields
 
-def rating_fields(counted: DataFrame, viewers: DataFrame) -> DataFrame:
-    """Counted ratings with the user, movie and occupation field vectors.
+def stand_in_vectors(ids: DataFrame, key: str, t: int) -> DataFrame:
+    """Stand-in embedding table (``key``, vector) of the distinct ids."""
+    return ids.select(key).distinct().select(key, formula_vector(F.col(key), t, DIM).alias("vector"))
+
+
+def rating_fields(counted: DataFrame, viewers: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
+                  occupation_vectors: DataFrame) -> DataFrame:
+    """Counted ratings with the user, movie and occupation field vectors, looked up in their tables.
 
     The occupation id is occupation + 1, with 0 for a missing viewer or value;
     viewers has one row per user, so the left join keeps one row per rating.
     """
-    occ = viewers.select("user_id", (F.col("occupation") + 1).alias("_occ"))
-    joined = counted.select("user_id", "movie_id").join(occ, "user_id", "left")
-    return joined.select(
-        "user_id", "movie_id",
-        formula_vector(F.col("user_id"), USER_T, DIM).alias("e_user"),
-        formula_vector(F.col("movie_id"), MOVIE_T, DIM).alias("e_movie"),
-        formula_vector(F.coalesce(F.col("_occ"), F.lit(0)), OCCUPATION_T, DIM).alias("e_occupation"))
+    rows = _with_occupation(counted, viewers)
+    for key, table, name in [("user_id", user_vectors, "e_user"), ("movie_id", movie_vectors, "e_movie"),
+                             ("occupation", occupation_vectors, "e_occupation")]:
+        rows = lookup_vectors(rows, key, table, name, DIM)
+    return rows.select("user_id", "movie_id", *FIELDS)
+
+
+def _with_occupation(counted: DataFrame, viewers: DataFrame) -> DataFrame:
+    known = viewers.select("user_id", (F.col("occupation") + 1).alias("occupation"))
+    return (counted.select("user_id", "movie_id").join(known, "user_id", "left")
+            .withColumn("occupation", F.coalesce("occupation", F.lit(0))))
 
 
 def _fields(spark: SparkSession, root: str) -> DataFrame:
-    return rating_fields(load_counted(spark, root), load(spark, root, "viewers"))
+    counted, viewers = load_counted(spark, root), load(spark, root, "viewers")
+    ratings = load(spark, root, "ratings")
+    return rating_fields(counted, viewers, stand_in_vectors(ratings, "user_id", USER_T),
+                         stand_in_vectors(ratings, "movie_id", MOVIE_T),
+                         stand_in_vectors(_with_occupation(ratings, viewers), "occupation", OCCUPATION_T))
 
 
 _FIELDS_CTE = COUNTED_RATINGS_CTE + f""",
@@ -299,8 +314,7 @@ def _recent_rows(counted: DataFrame, n: int = RECENT) -> DataFrame:
 
 def movie_table(ids: DataFrame) -> DataFrame:
     """Stand-in embedding table (movie_id, vector) for the given movie ids."""
-    return ids.select("movie_id").distinct().select(
-        "movie_id", formula_vector(F.col("movie_id"), MOVIE_T, DIM).alias("vector"))
+    return stand_in_vectors(ids, "movie_id", MOVIE_T)
 
 
 def lookup_sequence(events: DataFrame, table: DataFrame, user: str = "user_id", item: str = "movie_id",
@@ -334,25 +348,28 @@ FROM recent WHERE r <= {RECENT} GROUP BY user_id
 """
 
 
-def pool_history(events: DataFrame, maxlen: int = RECENT, dim: int = DIM) -> DataFrame:
+def pool_history(events: DataFrame, table: DataFrame, maxlen: int = RECENT, dim: int = DIM) -> DataFrame:
     """Sum, mean and max of the preceding ``maxlen`` movie vectors for every event after a user's first.
 
+    ``table`` holds (movie_id, vector); a movie that it lacks counts as the zero vector.
+
     The pools are window aggregates over the same bounded trailing frame as the
     next-movie samples, so padding never enters and no list is materialised;
     mean divides by hist_len + 1e-8.
     """
-    vec = components(formula_vector(F.col("movie_id"), MOVIE_T, dim), dim)
-    base = events.select("user_id", "movie_id", "rated_at", *[v.alias(f"_e{f}") for f, v in enumerate(vec)])
+    vec = components(F.col("_e"), dim)
+    base = lookup_vectors(events, "movie_id", table, "_e", dim).select(
+        "user_id", "movie_id", "rated_at", *[v.alias(f"_e{f}") for f, v in enumerate(vec)])
 
     def build(df, w, frame):
         return df.select(
-            "user_id", "seq", "_context", "_chunk",
+            "user_id", "seq", "movie_id", "_context", "_chunk",
             *[F.sum(f"_e{f}").over(frame).alias(f"_s{f}") for f in range(dim)],
             *[F.max(f"_e{f}").over(frame).alias(f"_m{f}") for f in range(dim)])
     pooled = trailing_frames(base, maxlen, build)
     pooled = pooled.filter(F.col("seq") >= 2).withColumn("_len", F.least(F.col("seq") - 1, F.lit(maxlen)))
     return pooled.select(
-        "user_id", "seq",
+        "user_id", "seq", "movie_id",
         F.array(*[F.col(f"_s{f}") for f in range(dim)]).alias("sum_vec"),
         F.array(*[F.col(f"_s{f}") / (F.col("_len") + F.lit(1e-8)) for f in range(dim)]).alias("mean_vec"),
         F.array(*[F.col(f"_m{f}") for f in range(dim)]).alias("max_vec"))
@@ -360,7 +377,8 @@ def pool_history(events: DataFrame, maxlen: int = RECENT, dim: int = DIM) -> Dat
 
 def pool_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Sum, mean and max pools of each next-movie sample's history vectors."""
-    return pool_history(load_counted(spark, root))
+    counted = load_counted(spark, root)
+    return pool_history(counted, movie_table(load(spark, root, "ratings"))).drop("movie_id")
 
 
 def _pool_sql() -> str:
@@ -383,15 +401,15 @@ FROM p WHERE seq >= 2
 POOL_SEQUENCE_SQL = _pool_sql()
 
 
-def pool_weighted(recent: DataFrame, weight: str = "rating", dim: int = DIM) -> DataFrame:
-    """Per user Σ w·e and the softmax-weighted Σ s·e over the user's rows.
+def pool_weighted(recent: DataFrame, table: DataFrame, weight: str = "rating", dim: int = DIM) -> DataFrame:
+    """Per user Σ w·e and the softmax-weighted Σ s·e over the user's rows, e from ``table`` (movie_id, vector).
 
     The softmax is shifted by the user's largest weight, taken from the same
     bounded group, so large weights cannot overflow.
     """
-    vec = components(formula_vector(F.col("movie_id"), MOVIE_T, dim), dim)
+    vec = components(F.col("_e"), dim)
     wmax = F.max(weight).over(Window.partitionBy("user_id"))
-    base = recent.select("user_id", F.col(weight).cast("double").alias("_w"),
+    base = lookup_vectors(recent, "movie_id", table, "_e", dim).select("user_id", F.col(weight).cast("double").alias("_w"),
                          F.exp(F.col(weight) - wmax).alias("_x"), *[v.alias(f"_e{f}") for f, v in enumerate(vec)])
     agg = base.groupBy("user_id").agg(
         F.sum("_x").alias("_z"),
@@ -403,7 +421,7 @@ def pool_weighted(recent: DataFrame, weight: str = "rating", dim: int = DIM) ->
 
 def pool_weighted_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each viewer's latest fifty movie vectors pooled by rating weight, raw and softmax-normalised."""
-    return pool_weighted(_recent_rows(load_counted(spark, root)))
+    return pool_weighted(_recent_rows(load_counted(spark, root)), movie_table(load(spark, root, "ratings")))
 
 
 def _weighted_sql() -> str:
@@ -425,24 +443,113 @@ POOL_WEIGHTED_SEQUENCE_SQL = _weighted_sql()
 ATTENTION_HIDDEN = 8
 
 
-def next_movie_samples(counted: DataFrame, maxlen: int = RECENT) -> DataFrame:
-    """``user_id, seq, movie_id, hist``: every event after a user's first with its preceding movies, newest first.
+def pool_by_attention(spark: SparkSession, root: str) -> DataFrame:
+    """Each viewer's whole history pooled by attention against their latest movie.
 
-    The history is a bounded trailing window frame, so no list grows past ``maxlen``.
+    Returns ``user_id, movie_id`` (the latest movie), ``n_history`` and ``pooled``.
     """
-    def build(df, w, frame):
-        return df.withColumn("hist", F.reverse(F.collect_list("movie_id").over(frame)))
-    return (trailing_frames(counted.select("user_id", "movie_id", "rated_at"), maxlen, build)
-            .filter(F.col("seq") >= 2).select("user_id", "seq", "movie_id", "hist"))
+    counted = load_counted(spark, root)
+    table = movie_table(load(spark, root, "ratings"))
+    latest = _recent_rows(counted, 1).select("user_id", "movie_id")
+    events = lookup_vectors(counted.join(latest, ["user_id", "movie_id"], "left_anti"), "movie_id", table, "vector", DIM)
+    return attention.pool_events_by_attention(
+        events, lookup_vectors(latest, "movie_id", table, "candidate", DIM).select("user_id", "movie_id", "candidate"),
+        attention.attention_params(DIM, ATTENTION_HIDDEN), DIM)
 
 
-def pool_by_attention(spark: SparkSession, root: str) -> DataFrame:
-    """Each next-movie sample's history vectors pooled by attention against the candidate movie.
+# ---------------------------------------------------------------- model inputs from exported embeddings
 
-    Returns ``user_id, seq, movie_id, pooled, weights`` (weights newest first).
+def assemble_features(events: DataFrame, viewers: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
+                      numeric: list[str], maxlen: int = RECENT, dim: int = DIM) -> DataFrame:
+    """One model input per event after a user's first: ``user_id, seq, movie_id, features``.
+
+    ``features`` joins the user's vector, the movie's, the mean of the up to ``maxlen`` preceding
+    movies' vectors and the ``numeric`` columns of ``viewers``. What a table lacks counts as 0.
     """
-    counted = load_counted(spark, root)
-    table = movie_table(counted).withColumnRenamed("movie_id", "id")
-    return attention.pool_by_attention(next_movie_samples(counted), "movie_id", "hist", table,
-                                       attention.attention_params(DIM, ATTENTION_HIDDEN), DIM,
-                                       ["user_id", "seq", "movie_id"])
+    pools = pool_history(events, movie_vectors, maxlen, dim)
+    length = F.least(F.col("seq") - 1, F.lit(maxlen))
+    rows = lookup_vectors(pools, "user_id", user_vectors, "_user", dim)
+    rows = lookup_vectors(rows, "movie_id", movie_vectors, "_movie", dim)
+    rows = rows.join(viewers.select("user_id", *numeric), "user_id", "left")
+    return rows.select("user_id", "seq", "movie_id", F.concat(
+        "_user", "_movie", F.transform("sum_vec", lambda v: v / length),
+        F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric])).alias("features"))
+
+
+def panel_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model input of every next-movie sample of the rating panel, from its exported embedding tables."""
+    return assemble_features(load_counted(spark, root, "panel_ratings"), load(spark, root, "panel_viewers"),
+                             load(spark, root, "viewer_vectors"), load(spark, root, "movie_vectors"), ["age"])
+
+
+_PANEL_CTE = COUNTED_RATINGS_CTE.replace("FROM ratings", "FROM panel_ratings")
+_ZEROS = "[" + ", ".join(["0.0::DOUBLE"] * DIM) + "]"
+
+
+def _panel_features_sql() -> str:
+    frame = f"(w ROWS BETWEEN {RECENT} PRECEDING AND 1 PRECEDING)"
+    means = ", ".join(f"avg(v[{f + 1}]) OVER {frame}" for f in range(DIM))
+    return f"""
+WITH {_PANEL_CTE},
+e AS (SELECT c.*, coalesce(m.vector, {_ZEROS}) AS v FROM counted c LEFT JOIN movie_vectors m USING (movie_id)),
+s AS (SELECT user_id, movie_id, v, row_number() OVER w AS seq, [{means}] AS pooled
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY rated_at, movie_id))
+SELECT s.user_id, CAST(seq AS INTEGER) AS seq, s.movie_id,
+       list_concat(coalesce(u.vector, {_ZEROS}), s.v, s.pooled, [CAST(coalesce(p.age, 0) AS DOUBLE)]) AS features
+FROM s LEFT JOIN viewer_vectors u USING (user_id) LEFT JOIN panel_viewers p USING (user_id) WHERE seq >= 2
+"""
+
+
+PANEL_FEATURES_SQL = _panel_features_sql()
+
+
+def pair_attention_weights(dim: int = DIM) -> list[list[int]]:
+    """Fixed weights W[f][a] = ((f + 2a) mod 5) − 2 of the three attention units."""
+    return [[(f + 2 * a) % 5 - 2 for a in range(3)] for f in range(dim)]
+
+
+def attention_pair_features(events: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame,
+                            dim: int = DIM) -> DataFrame:
+    """The products of user, movie and previous-movie vectors, pooled by attention, per event after a user's first.
+
+    Returns ``user_id, seq, movie_id``, the softmax ``weights`` of the three pairs and ``pooled``.
+    """
+    def build(df, w, frame):
+        return df.withColumn("_previous", F.lag("_movie").over(w))
+
+    vectors = lookup_vectors(events.select("user_id", "movie_id", "rated_at"), "movie_id", movie_vectors, "_movie", dim)
+    rows = trailing_frames(vectors, 1, build).filter(F.col("seq") >= 2)
+    rows = lookup_vectors(rows, "user_id", user_vectors, "_user", dim)
+    return rows.select("user_id", "seq", "movie_id", *interactions.attend_pairs(
+        ["_user", "_movie", "_previous"], pair_attention_weights(dim), [1, 2, 3], dim))
+
+
+def panel_attention_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Attention-pooled field pairs of every next-movie sample of the rating panel."""
+    return attention_pair_features(load_counted(spark, root, "panel_ratings"), load(spark, root, "viewer_vectors"),
+                                   load(spark, root, "movie_vectors"))
+
+
+def _attention_pairs_sql() -> str:
+    weights = pair_attention_weights()
+    pairs = [("u", "m"), ("u", "p"), ("m", "p")]
+    products = [[f"{a}[{f}] * {b}[{f}]" for f in range(1, DIM + 1)] for a, b in pairs]
+    scores = [" + ".join(f"{a + 1} * greatest(0, " + " + ".join(f"x{n}[{f + 1}] * ({weights[f][a]})" for f in range(DIM))
+                         + ")" for a in range(3)) for n in range(3)]
+    return f"""
+WITH {_PANEL_CTE},
+e AS (SELECT c.*, coalesce(m.vector, {_ZEROS}) AS m FROM counted c LEFT JOIN movie_vectors m USING (movie_id)),
+s AS (SELECT user_id, movie_id, m, row_number() OVER w AS seq, lag(m) OVER w AS p
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY rated_at, movie_id)),
+f AS (SELECT s.*, coalesce(v.vector, {_ZEROS}) AS u FROM s LEFT JOIN viewer_vectors v USING (user_id) WHERE seq >= 2),
+x AS (SELECT *, {", ".join(f"[{', '.join(x)}] AS x{n}" for n, x in enumerate(products))} FROM f),
+a AS (SELECT *, {", ".join(f"exp({s}) AS a{n}" for n, s in enumerate(scores))} FROM x)
+SELECT user_id, CAST(seq AS INTEGER) AS seq, movie_id,
+       [{", ".join(f"a{n} / (a0 + a1 + a2)" for n in range(3))}] AS weights,
+       [{", ".join("(" + " + ".join(f"a{n} * x{n}[{f}]" for n in range(3)) + ") / (a0 + a1 + a2)"
+                   for f in range(1, DIM + 1))}] AS pooled
+FROM a
+"""
+
+
+ATTENTION_PAIRS_SQL = _attention_pairs_sql()

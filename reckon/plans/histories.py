@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.functions.hashing import hash_fraction_below
+from reckon.functions.hashing import hash_fraction_below, padded_hash_bucket, seeded_hash
+from reckon.operators.keys import dense_index
 from reckon.operators.ratings import history_and_targets, mark_latest
 from reckon.operators.sequences import next_item_samples, padded_recent_items, trailing_frames, user_lists
 from reckon.plans.common import LATEST_SPLIT_CTE, NUMBERED_CTE, COUNTED_RATINGS_CTE, load, load_counted, sql_hash
@@ -144,6 +145,29 @@ FROM s WHERE seq >= 2
 """
 
 
+HISTORY_BUCKETS = 1_000_000
+
+
+def hashed_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Next-movie samples with movies hashed into buckets: new movies need no vocabulary, and 0 stays padding."""
+    counted = load_counted(spark, root)
+    hashed = counted.withColumn("movie_bucket", padded_hash_bucket(F.col("movie_id"), HISTORY_BUCKETS))
+    return next_item_samples(hashed, item="movie_bucket").select(
+        "user_id", "seq", "movie_bucket", F.col("hist").alias("hist_buckets"), "hist_len")
+
+
+HASHED_HISTORIES_SQL = f"""
+WITH {COUNTED_RATINGS_CTE},
+b AS (SELECT *, CAST(CASE WHEN movie_id = 0 THEN 0 ELSE {sql_hash("CAST(movie_id AS VARCHAR)")} % 999999 + 1 END
+                     AS INTEGER) AS movie_bucket FROM counted),
+s AS (SELECT *, row_number() OVER w AS seq, list(movie_bucket) OVER (w ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS h
+      FROM b WINDOW w AS (PARTITION BY user_id ORDER BY rated_at, movie_id))
+SELECT user_id, CAST(seq AS INTEGER) AS seq, movie_bucket, list_resize(list_reverse(h), 50, 0) AS hist_buckets,
+       CAST(least(seq - 1, 50) AS INTEGER) AS hist_len
+FROM s WHERE seq >= 2
+"""
+
+
 def leave_last_out(counted: DataFrame) -> DataFrame:
     """Samples (seq ≥ 2) labelled 'test' for each user's last one and 'train' otherwise."""
     numbered = trailing_frames(counted, 0, lambda df, w, frame: df, with_count=True)
@@ -197,3 +221,25 @@ SELECT user_id, movie_id, rating, rated_at,
        CASE WHEN {sql_hash("'7:' || user_id || ':' || movie_id")} % 1000 < 300 THEN 'test' ELSE 'train' END AS split
 FROM counted
 """
+
+
+def exact_split(counted: DataFrame, tenths: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
+    """Exactly ``tenths`` tenths of the rows, rounded up, are 'test': the first in the order of a seeded hash."""
+    keyed = counted.withColumn("_h", seeded_hash(seed, F.col("user_id"), F.col("movie_id")))
+    placed = dense_index(keyed, ["_h", "user_id", "movie_id"], name="_place")
+    n_test = -(-placed.count() * tenths // 10)
+    return placed.withColumn("split", F.when(F.col("_place") < n_test, "test").otherwise("train")).drop("_h", "_place")
+
+
+def exact_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Reproducible random test set of exactly thirty percent of the counted ratings."""
+    return exact_split(load_counted(spark, root)).select("user_id", "movie_id", "rating", "rated_at", "split")
+
+
+EXACT_HOLDOUT_SQL = f"""
+WITH {COUNTED_RATINGS_CTE},
+o AS (SELECT *, count(*) OVER () AS n, row_number() OVER (
+        ORDER BY {sql_hash("'7:' || user_id || ':' || movie_id")}, user_id, movie_id) AS place FROM counted)
+SELECT user_id, movie_id, rating, rated_at, CASE WHEN place <= ceil(3 * n / 10) THEN 'test' ELSE 'train' END AS split
+FROM o
+"""

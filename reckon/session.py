@@ -66,8 +66,6 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 

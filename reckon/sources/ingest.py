@@ -29,6 +29,17 @@ def publish(df: DataFrame, run_dir: str, table: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def publish_splits(df: DataFrame, run_dir: str) -> DataFrame:
+    """Write the rows of each ``split`` as a Parquet table of its own and return all rows.
+
+    One pass writes both: the train table is ``run_dir/samples/split=train``, the test table
+    ``run_dir/samples/split=test``. The returned rows come from the stored tables.
+    """
+    path = os.path.join(run_dir, "samples")
+    df.write.partitionBy("split").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 # ---------------------------------------------------------------- ratings
 
 def rating_rejections(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:

@@ -34,6 +34,14 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("clicked", T.IntegerType()), ("finished", T.IntegerType()),
                             ("dwell_seconds", T.DoubleType())),
     "genre_vocab": _schema(("genre_id", T.LongType()), ("genre", T.StringType())),
+    "panel_viewers": _schema(("user_id", T.LongType()), ("gender", T.StringType()), ("age", T.IntegerType()),
+                             ("occupation", T.IntegerType())),
+    "panel_ratings": _schema(("user_id", T.LongType()), ("movie_id", T.LongType()), ("rating", T.IntegerType()),
+                             ("rated_at", T.LongType())),
+    "viewer_vectors": _schema(("user_id", T.LongType()), ("vector", T.ArrayType(T.DoubleType()))),
+    "movie_vectors": _schema(("movie_id", T.LongType()), ("vector", T.ArrayType(T.DoubleType()))),
+    "click_scores": _schema(("impression_id", T.LongType()), ("model", T.StringType()), ("label", T.IntegerType()),
+                            ("score", T.DoubleType())),
 }
 
 

@@ -9,7 +9,8 @@ import pytest
 
 from reckon.session import build_session
 
-TABLES = ["viewers", "movies", "ratings", "click_log", "exam_scores", "reviews", "task_samples", "genre_vocab"]
+TABLES = ["viewers", "movies", "ratings", "click_log", "exam_scores", "reviews", "task_samples", "genre_vocab",
+          "panel_viewers", "panel_movies", "panel_ratings", "viewer_vectors", "movie_vectors", "click_scores"]
 
 
 def data_root() -> str:

@@ -1,6 +1,6 @@
 """Jobs with an exact SQL statement of their result: (name, job, SQL)."""
 
-from reckon.plans import catalog, cf, clicks, datasets, factorization, features, histories, ingest, linear, streams
+from reckon.plans import catalog, cf, click_models, clicks, datasets, factorization, features, histories, ingest, linear, streams
 
 EXACT = [
     ("ingest_ratings", ingest.ingest_ratings, ingest.CURRENT_RATINGS_SQL),
@@ -47,4 +47,13 @@ EXACT = [
     ("mf_recommend", factorization.mf_recommend, factorization.MF_RECOMMEND_SQL),
     ("predict_and_evaluate", linear.predict_and_evaluate, linear.PREDICT_AND_EVALUATE_SQL),
     ("ratings_stream_latest", streams.ratings_stream_latest, streams.RATINGS_STREAM_LATEST_SQL),
+    ("distinct_profiles", datasets.distinct_profiles, datasets.DISTINCT_PROFILES_SQL),
+    ("encode_new_clicks", clicks.encode_new_clicks, clicks.ENCODE_NEW_CLICKS_SQL),
+    ("hashed_histories", histories.hashed_histories, histories.HASHED_HISTORIES_SQL),
+    ("exact_holdout_split", histories.exact_holdout_split, histories.EXACT_HOLDOUT_SQL),
+    ("click_model_auc", click_models.click_model_auc, click_models.CLICK_MODEL_AUC_SQL),
+    ("item_cf_holdout_recall", cf.item_cf_holdout_recall, cf.ITEM_CF_HOLDOUT_RECALL_SQL),
+    ("vector_holdout_recall", factorization.vector_holdout_recall, factorization.VECTOR_HOLDOUT_RECALL_SQL),
+    ("assemble_features", features.panel_features, features.PANEL_FEATURES_SQL),
+    ("attention_pair_features", features.panel_attention_pairs, features.ATTENTION_PAIRS_SQL),
 ]
