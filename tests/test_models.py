@@ -84,3 +84,20 @@ def test_factorization_machine_scores_every_test_row(spark, sf001, tmp_path):
     rows = factorization_machine(encoded, str(tmp_path), epochs=2).collect()
     assert len(rows) == encoded.where("split = 'test'").count()
     assert all(0 <= r["probability"] <= 1 and r["prediction"] == (r["probability"] > 0.5) for r in rows)
+
+
+def test_factorization_machine_beats_the_base_rate(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    from reckon.operators.metrics import cross_entropy
+    from reckon.plans.click_models import factorization_machine
+    from reckon.plans.clicks import click_tables
+    encoded = click_tables(spark, sf01)[0].cache()
+    scored = factorization_machine(encoded, str(tmp_path)).cache()
+    base = encoded.where("split = 'train'").agg(F.avg("label")).first()[0]
+    constant = scored.select("label", F.lit(base).alias("probability"))
+    assert cross_entropy(scored).first()["log_loss"] < cross_entropy(constant).first()["log_loss"]
+    share = scored.agg(F.avg("label")).first()[0]
+    right = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
+    assert right >= max(share, 1 - share) - 1e-12
+    assert spark.read.parquet(str(tmp_path / "history")).count() > 1
