@@ -14,7 +14,6 @@ otherwise histories are exploded, joined to the table and regrouped.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
