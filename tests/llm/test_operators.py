@@ -159,6 +159,17 @@ def test_chunks_resist_insertions():
     assert len(set(before + 9) - set(after)) <= 2 and before[-1] == len(text)
 
 
+def test_only_passages_that_occurred_in_one_piece_are_cut(spark):
+    draw = random.Random(6)
+    text = " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(100))
+    parts = [text[at:at + 90] for at in range(0, len(text), 10)]  # every phrase of the text, but no long passage
+    rows = [*enumerate(parts), (1000, text), (1001, "Before it. " + text + " Behind it."), (1002, "ha " * 33), (1003, "ho " * 2000)]
+    found = {r["doc_id"]: r for r in chunkdedup.delete_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: found[i]["text"] for i, _ in rows if i not in (1001, 1003)} == {i: t for i, t in rows if i not in (1001, 1003)}
+    assert found[1001]["n_repeats"] == 1 and len(found[1001]["text"]) < 200
+    assert found[1001]["text"].startswith("Before it. ") and found[1001]["text"].endswith(" Behind it.")
+
+
 def test_network_beats_word_frequencies_on_held_out_text():
     draw = random.Random(4)
     line = lambda: " ".join(draw.choice(["the mill was old", "a river is deep", "of stone and wood"]) for _ in range(200))
