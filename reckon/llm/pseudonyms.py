@@ -35,7 +35,7 @@ NUMBER = re.compile(r"""
   | (?<![\w.])(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\w)
   | (?<![\w-])(?P<security>\d{3}-\d\d-\d{4})(?![\w-])
   | (?<![\w.])(?P<phone>\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d(?:[ .-]?\d){5,11}|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)
-  | (?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)
+  | (?<![\w.])(?P<card>\d(?:(?:-|[ ](?!\d{1,3}(?:\.\d{1,3}){3}|\d{4}-\d\d-\d\d(?!\w)|\d\d[./]\d\d[./]\d{4}|\d{3}-\d{2,3}-\d{4}(?!\w)))?\d){12,})(?!\w)
 """, re.VERBOSE)
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+\.[A-Za-z0-9-])")
 
@@ -76,10 +76,33 @@ def check_digit(number: str) -> str:
     return str(-total % 10)
 
 
+def card_spans(found: str) -> list[tuple[int, int]]:
+    """Where valid card numbers stand in ``found``, digits that may hold other short numbers beside them.
+
+    A card fills whole groups of digits: up to five of three digits or more, or all there are.
+    Four groups of four and undivided numbers go first, then longer ones.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", found)]
+    runs = {(0, len(groups))} | {(i, j) for i in range(len(groups)) for j in range(i + 1, min(i + 5, len(groups)) + 1)
+                                 if all(b - a > 2 for a, b in groups[i:j])}
+    ranked = []
+    for i, j in runs:
+        sizes = [b - a for a, b in groups[i:j]]
+        if 13 <= sum(sizes) <= 19:
+            ranked.append((sizes != [4] * 4 and len(sizes) > 1, -sum(sizes), groups[i][0], groups[j - 1][1]))
+    spans: list[tuple[int, int]] = []
+    for *_, start, end in sorted(ranked):
+        number = re.sub(r"\D", "", found[start:end])
+        if check_digit(number[:-1]) == number[-1] and all(end <= a or b <= start for a, b in spans):
+            spans.append((start, end))
+    return sorted(spans)
+
+
 class Pseudonyms:
     """Replaces and, with ``back``, restores the values of each kind; a value that isn't valid stays."""
 
     def __init__(self, key: bytes, back: bool = False):
+        self.back = back
         self.move = lambda value, size: permute(value, size, key, back)
 
     def address(self, found: str) -> str:
@@ -112,13 +135,22 @@ class Pseudonyms:
         number = re.sub(r"\D", "", form)
         return country + _fill(form, f"{self.move(int(number), 10 ** len(number)):0{len(number)}}")
 
-    def card(self, found: str) -> str:
-        number = re.sub(r"\D", "", found)
-        if check_digit(number[:-1]) != number[-1]:
-            return found
-        n = len(number) - 1
-        changed = f"{self.move(int(number[:-1]), 10 ** n):0{n}}"
-        return _fill(found, changed + check_digit(changed))
+    def cards(self, found: str) -> list[tuple[int, int, str]]:
+        """Start, end and replacement of each card number in ``found``.
+
+        A number is moved on while its new digits would make others beside it read as a card, so
+        that the same places are found again when the step is undone.
+        """
+        spans = card_spans(found)
+        for start, end in reversed(spans) if self.back else spans:
+            while True:
+                number = re.sub(r"\D", "", found[start:end])
+                n = len(number) - 1
+                changed = f"{self.move(int(number[:-1]), 10 ** n):0{n}}"
+                found = found[:start] + _fill(found[start:end], changed + check_digit(changed)) + found[end:]
+                if card_spans(found) == spans:
+                    break
+        return [(start, end, found[start:end]) for start, end in spans]
 
     def email(self, found: str) -> str:
         """Letters stay letters of their case, digits stay digits, and signs stay as they are."""
@@ -139,6 +171,9 @@ class Pseudonyms:
             changes += [(*m.span(), self.email(m[0])) for m in EMAIL.finditer(text)]
         for stretch in STRETCH.finditer(text):
             for m in NUMBER.finditer(text, stretch.start(), stretch.end() + 1):
+                if m.lastgroup == "card":
+                    changes += [(m.start() + start, m.start() + end, new) for start, end, new in self.cards(m[0])]
+                    continue
                 new = getattr(self, m.lastgroup)(m[0])
                 if new != m[0]:
                     changes.append((*m.span(), new))

@@ -153,6 +153,17 @@ def test_pseudonyms_keep_format_and_can_be_undone():
         assert sorted(pseudonyms.permute(i, size, b"k") for i in range(size)) == list(range(size))
 
 
+def test_cards_beside_short_numbers_are_replaced():
+    # made-up values: a test card number beside invented security codes, expiry dates and other numbers
+    card, names, back = "4111 1111 1111 1111", pseudonyms.Pseudonyms(b"k"), pseudonyms.Pseudonyms(b"k", back=True)
+    alone = names.rewrite(card)[0]
+    for text in ["{} 123", "{} 12/27", "{} 1227", "{} 12/27 123", "{} 192.0.2.17", "{} 2027-12-05", "{} 212-555-0199", "{} {}"]:
+        assert names.rewrite(text.format(card, card))[0].startswith(alone), text
+    for text in [f"{before}{card}{behind}" for before in ("", "12345 ", "1227 ") for behind in ("", *(f" {i}" for i in range(100, 200)))]:
+        changed = names.rewrite(text)[0]
+        assert card not in changed and back.rewrite(changed)[0] == text
+
+
 def test_chunks_resist_insertions():
     text = " ".join(str(i * i) for i in range(2000)).encode()
     before, after = chunkdedup.chunk_ends(text), chunkdedup.chunk_ends(b"inserted " + text)
