@@ -8,6 +8,7 @@ pseudonyms in every document, so records stay linked, and who has the key can un
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from datetime import date, datetime
 from hashlib import blake2b
 from math import isqrt, prod
@@ -27,6 +28,8 @@ ROUNDS = 8
 KEY_SETTING = "reckon.pseudonym.key"
 FIRST_DAY = date(1900, 1, 1).toordinal()
 DAYS = date(2100, 1, 1).toordinal() - FIRST_DAY
+# Days after the twelfth of a month: written with slashes and the month first, they can't be read day first.
+LATE_DAYS = [day for day in range(DAYS) if date.fromordinal(day + FIRST_DAY).day > 12]
 
 # A stretch that may hold numbers; only these are searched for them.
 STRETCH = re.compile(r"[\d+(][\d ().+/-]{5,}\d")
@@ -112,14 +115,21 @@ class Pseudonyms:
         return ".".join(map(str, self.move(int.from_bytes(bytes(parts)), 1 << 32).to_bytes(4)))
 
     def date(self, found: str) -> str:
+        """Slashed dates are read day first; those only valid month first are permuted among themselves."""
         order = "%Y-%m-%d" if found[4] == "-" else f"%d{found[2]}%m{found[2]}%Y"
+        if found[2] == "/" and int(found[3:5]) > 12:
+            order = "%m/%d/%Y"
         try:
             day = datetime.strptime(found, order).toordinal() - FIRST_DAY
         except ValueError:
             return found
         if not 0 <= day < DAYS:
             return found
-        return date.fromordinal(self.move(day, DAYS) + FIRST_DAY).strftime(order)
+        if order == "%m/%d/%Y":
+            day = LATE_DAYS[self.move(bisect_left(LATE_DAYS, day), len(LATE_DAYS))]
+        else:
+            day = self.move(day, DAYS)
+        return date.fromordinal(day + FIRST_DAY).strftime(order)
 
     def security(self, found: str) -> str:
         area, group, serial = map(int, found.split("-"))

@@ -164,6 +164,15 @@ def test_cards_beside_short_numbers_are_replaced():
         assert card not in changed and back.rewrite(changed)[0] == text
 
 
+def test_dates_with_the_month_first_are_replaced():
+    names, back = pseudonyms.Pseudonyms(b"k"), pseudonyms.Pseudonyms(b"k", back=True)
+    for text in ["12/25/1990", "02/29/2000", "01/13/1900", "12/31/2099", "05/12/1990", "25/12/1990"]:
+        changed, n = names.rewrite(text)
+        assert n == 1 and changed != text and back.rewrite(changed)[0] == text
+        assert (int(changed[3:5]) > 12) == (int(text[3:5]) > 12)
+    assert names.rewrite("02/30/2000 13/13/2000 12/25/1890")[1] == 0
+
+
 def test_chunks_resist_insertions():
     text = " ".join(str(i * i) for i in range(2000)).encode()
     before, after = chunkdedup.chunk_ends(text), chunkdedup.chunk_ends(b"inserted " + text)
