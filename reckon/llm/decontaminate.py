@@ -2,9 +2,10 @@
 
 If a text holds a benchmark item with at most e edits, then at least n - q + 1 - q e of the
 item's n - q + 1 q-grams occur there on diagonals no more than e apart. Documents are
-searched in one pass against the items' grams. Stretches with too few grams of any item are
-skipped, the grams of the others are counted for each item in overlapping bands of diagonals,
-and the bands that reach the bound are verified by an alignment inside the band.
+searched in one pass against the items' grams. At least one stretch of any match is dense in
+them. All grams within an item's length of dense stretches are counted for each item in
+overlapping bands of diagonals, and the bands that reach the bound are verified by an alignment
+inside the band.
 """
 
 from __future__ import annotations
@@ -78,6 +79,7 @@ class Items:
         stretches = -(-(size - Q + 1 + self.edits) // STRETCH)
         self.least = int((-(-self.bound // stretches)).min())
         self.band = int(self.edits.max()) + 1
+        self.reach = int((size + self.edits).max())
 
     def search(self, lines: list[bytes]) -> list[list[int]]:
         """The ids of the items found in each line."""
@@ -91,8 +93,8 @@ class Items:
         if not len(dense):
             return [[] for _ in lines]
         change = np.zeros(len(hit) + 1, dtype=np.int32)
-        np.add.at(change, dense, 1)
-        np.add.at(change, until[dense], -1)
+        np.add.at(change, np.maximum(dense - self.reach, 0), 1)
+        np.add.at(change, np.minimum(until[dense] + self.reach, len(hit)), -1)
         at = np.flatnonzero(hit & (np.cumsum(change[:-1]) > 0))
         gram = grams(text)[at]
         low, high = np.searchsorted(self.grams, gram), np.searchsorted(self.grams, gram, side="right")

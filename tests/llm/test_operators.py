@@ -254,3 +254,15 @@ def test_edited_items_are_found_within_the_budget():
         for around in ("", "before it " * 20):
             assert items.search([decontaminate.plain(around + "".join(text) + around), b"other text"]) == [[7], []]
     assert decontaminate.distance(b"kitten sits", b"..sitten sit..", 5) == 2
+
+
+def test_long_items_with_clustered_edits_are_found():
+    draw = random.Random(8)
+    item = "".join(draw.choices("abcdefghijklmnopqrstuvwxy", k=400))
+    items = decontaminate.Items([7], [item.encode()])
+    for start in (0, 90, 190):
+        text = list(item)
+        for at in range(start, start + 10 * int(items.edits[0]), 10):
+            text[at] = "z"  # made-up damage, ten characters apart
+        for around in ("", " other words" * 50):
+            assert items.search([(around + "".join(text) + around).encode(), b"other text"]) == [[7], []]
