@@ -2,10 +2,12 @@
 
 A small network sees the words on both sides of a masked one and predicts it. A document's
 score is the sum of the log-probabilities of all its words, each masked in turn, so text that
-no neighbourhood explains scores low. Words are read as ``TOKENS`` tokens: the corpus's
+no neighbourhood explains scores low. The network reads words as ``TOKENS`` tokens: the corpus's
 commonest words, and classes of endings for all others. A window therefore has at most
 ``TOKENS ** 3`` values, and the network trains on the counts of all windows in the corpus,
-which fit one machine however large the corpus is.
+which fit one machine however large the corpus is. Within its class a word has the probability
+that its own count in the corpus gives it, so unknown words score lower than known ones. The
+words known this way grow with the corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm.frames import WORD_BREAK, pack, read, unpack
+from reckon.llm.frames import WORD_BREAK, pack, read, stored, unpack
 from reckon.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,10 +34,17 @@ HIDDEN = 32
 EPOCHS = 40
 BATCH = 512
 RATE = 0.01
+# Words that occur this often have a probability of their own; rarer ones of a class share one.
+KNOWN_COUNT = 50
 # Distinct words whose tokens a task remembers.
 REMEMBERED = 500_000
 
 
+def ending(plain: str) -> int:
+    """The class of a word's last two letters."""
+    return crc32(plain[-2:].encode("utf-8", "replace")) % ENDINGS
+
+
 class Reader(dict):
     """Tokens of words: 1 and up for common ones, then one for each class of endings; 0 is a text's edge."""
 
@@ -45,7 +54,7 @@ class Reader(dict):
 
     def __missing__(self, word: str) -> int:
         plain = word.lower().strip(MARKS)
-        token = self.common.get(plain) or TOKENS - ENDINGS + crc32(plain[-2:].encode("utf-8", "replace")) % ENDINGS
+        token = self.common.get(plain) or TOKENS - ENDINGS + ending(plain)
         self[word] = token
         return token
 
@@ -57,12 +66,56 @@ class Reader(dict):
         return (tokens[:-2] * TOKENS + tokens[2:]) * TOKENS + tokens[1:-1]
 
 
-def common_words(documents: DataFrame) -> list[str]:
-    """The corpus's most frequent words, without marks and capitals; ties in alphabetical order."""
-    words = documents.select(F.explode(F.split("text", WORD_BREAK)).alias("word")) \
-        .groupBy("word").count().select(F.lower(F.btrim("word", F.lit(MARKS))).alias("word"), "count").where("word != ''")
-    totals = words.groupBy("word").agg(F.sum("count").alias("n"))
-    return [row["word"] for row in totals.orderBy(F.desc("n"), "word").limit(TOKENS - ENDINGS - 1).collect()]
+@dataclass
+class Words:
+    """A corpus's commonest words, and log-probabilities of the others within their class of endings."""
+
+    common: list[str]
+    known: dict[str, float]
+    rare: list[float]
+
+
+class Shares(dict):
+    """The log-probability of each word among all words with its token."""
+
+    def __init__(self, words: Words):
+        super().__init__()
+        self.words, self.common = words, set(words.common)
+
+    def __missing__(self, word: str) -> float:
+        plain = word.lower().strip(MARKS)
+        share = 0.0 if plain in self.common else self.words.known.get(plain)
+        self[word] = share = self.words.rare[ending(plain)] if share is None else share
+        return share
+
+    def total(self, text: str | None) -> float:
+        """Sum over the words of a text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return sum(map(self.__getitem__, (text or "").split()))
+
+
+def count_words(documents: DataFrame) -> Words:
+    """The words of a corpus, without marks and capitals; of equally common ones the first in the alphabet.
+
+    In each class, one more rare word than were seen has a share, which is left for all unseen ones.
+    """
+    words = documents.select(F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word != ''") \
+        .groupBy("word").count().select(F.lower(F.btrim("word", F.lit(MARKS))).alias("word"), "count")
+    totals = stored(words.groupBy("word").agg(F.sum("count").alias("n")))
+    common = [row["word"] for row in
+              totals.where("word != ''").orderBy(F.desc("n"), "word").limit(TOKENS - ENDINGS - 1).collect()]
+    others = totals.where(~F.col("word").isin(common)).withColumn(
+        "ending", (F.crc32(F.encode(F.substring("word", -2, 2), "utf-8")) % ENDINGS).cast("int"))
+    rare = F.col("n") < KNOWN_COUNT
+    total, shares = np.ones(ENDINGS), np.ones(ENDINGS)
+    for row in others.groupBy("ending").agg(F.sum("n").alias("n"), F.sum(F.when(rare, F.col("n"))).alias("mass"),
+                                            F.count_if(rare).alias("words")).collect():
+        total[row["ending"]] += row["n"]
+        shares[row["ending"]] = ((row["mass"] or 0) + 1) / (row["words"] + 1)
+    known = others.where(~rare).select("word", "ending", "n").toPandas()
+    chance = np.log(known["n"].to_numpy(dtype=np.float64) / total[known["ending"].to_numpy(dtype=np.int64)])
+    return Words(common, dict(zip(known["word"], chance.tolist())), np.log(shares / total).tolist())
 
 
 def count_windows(documents: DataFrame, common: list[str]) -> DataFrame:
@@ -136,26 +189,28 @@ def fit(window: np.ndarray, n: np.ndarray, seed: int = 0) -> Network:
     return net
 
 
-def train(documents: DataFrame) -> tuple[list[str], Network]:
-    """The common words of a corpus and the network trained on all its windows."""
-    common = common_words(documents)
-    counted = count_windows(documents, common).orderBy("window").toPandas()
-    return common, fit(counted["window"].to_numpy(dtype=np.int64), counted["n"].to_numpy(dtype=np.float64))
+def train(documents: DataFrame) -> tuple[Words, Network]:
+    """The words of a corpus and the network trained on all its windows."""
+    words = count_words(documents)
+    counted = count_windows(documents, words.common).orderBy("window").toPandas()
+    return words, fit(counted["window"].to_numpy(dtype=np.int64), counted["n"].to_numpy(dtype=np.float64))
 
 
-def score(documents: DataFrame, common: list[str], network: Network) -> DataFrame:
+def score(documents: DataFrame, words: Words, network: Network) -> DataFrame:
     """``documents`` with ``n_scored`` words, their summed ``pseudo_log_likelihood`` and its ``mean_log_likelihood``.
 
     Null texts and those without words have no words, the sum 0 and a null mean.
     """
     table = network.log_probabilities(np.arange(TOKENS ** 2)).astype(np.float32).ravel()
-    shared = documents.sparkSession.sparkContext.broadcast(table)
+    shared = documents.sparkSession.sparkContext.broadcast((table, words))
 
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        reader = Reader(common)
+        table, words = shared.value
+        reader, shares = Reader(words.common), Shares(words)
         for texts in batches:
-            found = [shared.value[reader.windows(text)] for text in texts]
-            yield pd.DataFrame({"n": [len(x) for x in found], "total": [float(x.sum(dtype=np.float64)) for x in found]})
+            found = [table[reader.windows(text)] for text in texts]
+            total = [float(x.sum(dtype=np.float64)) + shares.total(text) for x, text in zip(found, texts)]
+            yield pd.DataFrame({"n": [len(x) for x in found], "total": total})
 
     scored = pack(documents, new=F.pandas_udf(of, "n long, total double")("text"))
     total = F.col("new.total")
