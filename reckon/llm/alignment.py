@@ -13,7 +13,6 @@ together give every overlap.
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 import re
@@ -41,7 +40,7 @@ PIECES = "piece_bpe_32k.model"
 # Both tokenizers begin a new token at a single space between other characters.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 # Characters of text that are aligned at once; a longer text is aligned on its own.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 # Pairs of ids, the commonest ones, whose counts every task holds. Rarer ones are joined.
 COMMON_PAIRS = 1 << 21
 
@@ -175,7 +174,6 @@ def align(documents: DataFrame, shared: Broadcast) -> DataFrame:
     schema = T.StructType([*kept.schema.fields, *T._parse_datatype_string(", ".join(f"{c} {t}" for c, t in ALIGNED.items())).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # nothing here makes reference cycles, and lists of tokens are slow to scan
         if "tokens" not in shared.value:  # a worker keeps them from task to task
             shared.value["tokens"] = byte_level(shared.value["files"][0]), piece_level(shared.value["files"][1])
         for batch in batches:

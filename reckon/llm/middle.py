@@ -30,6 +30,8 @@ PREFIX, MIDDLE, SUFFIX = "<P>", "<M>", "<S>"
 PLACE = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}
 ORDERS = {"plain": [""], "psm": [PREFIX, SUFFIX, MIDDLE], "spm": [SUFFIX, PREFIX, MIDDLE]}
 PIECE = 1 << 15
+# Bytes of text that a partition takes at most, apart from single longer texts.
+PARTITION = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ def _assembled(documents: DataFrame, plan: Plan) -> RDD:
             yield (doc_id is None, doc_id or 0, row["hash"], place), (piece, None if place else cut)
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("hash"))
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION)
     return rows.rdd.flatMap(cut_up).repartitionAndSortWithinPartitions(partitions, document_of)
 
 
