@@ -41,6 +41,8 @@ PIECES = "piece_bpe_32k.model"
 CUT = re.compile(r"(?<=\S) (?=\S)")
 # Characters of text that are aligned at once; a longer text is aligned on its own.
 BLOCK = 1_000_000
+# Aligned rows whose links a task holds at once.
+ROWS = 256
 # Pairs of ids, the commonest ones, whose counts every task holds. Rarer ones are joined.
 COMMON_PAIRS = 1 << 21
 
@@ -193,14 +195,21 @@ def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return a << 32 | b, np.repeat(row, batch["a_links"].flatten().to_numpy())
 
 
+def _slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """A batch in parts of few rows, which bounds what their links take."""
+    return [batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)]
+
+
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """How often each two ids are linked: ``pair``, ``n``, and ``is_best`` if no other pair of its B id is more frequent.
 
     A pair is the number ``a << 32 | b``. Tasks count their pairs first, so frequent ones don't meet in one task.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair, n = np.unique(_pairs(batch)[0], return_counts=True)
+        for batch in filter(len, batches):
+            counts = [np.unique(_pairs(rows)[0], return_counts=True) for rows in _slices(batch)]
+            pair, place = np.unique(np.concatenate([pair for pair, _ in counts]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n for _, n in counts]), len(pair)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
 
     counts = aligned.select("a_ids", "b_ids", "a_links", "b_links").mapInArrow(count, "pair long, n long") \
@@ -231,7 +240,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMO
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = known.value
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             pair, row = _pairs(batch)
             at = np.minimum(np.searchsorted(pairs, pair), max(0, len(pairs) - 1))
             found = pairs[at] == pair if len(pairs) else np.zeros(len(pair), dtype=bool)
