@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 from operator import ne
 
@@ -41,8 +42,9 @@ PIECES = "piece_bpe_32k.model"
 CUT = re.compile(r"(?<=\S) (?=\S)")
 # Characters of text that are aligned at once; a longer text is aligned on its own.
 BLOCK = 1_000_000
-# Aligned rows whose links a task holds at once.
-ROWS = 256
+# Documents whose tokens and links a task holds at once.
+ROWS = 512
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Pairs of ids, the commonest ones, whose counts every task holds. Rarer ones are joined.
 COMMON_PAIRS = 1 << 21
 
@@ -262,13 +264,25 @@ def score_links(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMO
     return scored.join(rare, "_row", "left").select(*aligned.drop("n_best", "count_sum").columns, added("n_best", "_best"), added("count_sum", "_sum"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows go to Python ``ROWS`` at a time: with their tokens, the usual thousands take hundreds of megabytes."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def align_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two vocabularies overlap in every document under ``root``, scored by the whole corpus."""
     documents = read(spark, root, "documents").select("doc_id", "text")
-    aligned = stored(align(documents, vocabularies(spark)).select(
-        "doc_id", "a_ids", "b_ids", "a_links", "b_links", "n_groups",
-        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")))
     links = F.aggregate("a_links", F.lit(0).cast("long"), lambda total, n: total + n)
-    return score_links(aligned, stored(count_pairs(aligned))).select(
-        "doc_id", F.size("a_ids").cast("long").alias("n_a"), F.size("b_ids").cast("long").alias("n_b"), "n_groups",
-        links.alias("n_links"), "n_best", "count_sum", "groups_sha256")
+    with small_batches(spark):
+        aligned = stored(align(documents, vocabularies(spark)).select(
+            "doc_id", "a_ids", "b_ids", "a_links", "b_links", "n_groups",
+            F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")))
+        return stored(score_links(aligned, stored(count_pairs(aligned))).select(
+            "doc_id", F.size("a_ids").cast("long").alias("n_a"), F.size("b_ids").cast("long").alias("n_b"), "n_groups",
+            links.alias("n_links"), "n_best", "count_sum", "groups_sha256"))
