@@ -44,7 +44,7 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 BLOCK = 1_000_000
 # Documents whose tokens and links a task holds at once.
 ROWS = 512
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_SETTINGS = ["spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
 # Pairs of ids, the commonest ones, whose counts every task holds. Rarer ones are joined.
 COMMON_PAIRS = 1 << 21
 
@@ -266,13 +266,15 @@ def score_links(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMO
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Rows go to Python ``ROWS`` at a time: with their tokens, the usual thousands take hundreds of megabytes."""
-    before = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, ROWS)
+    """Rows are read and go to Python ``ROWS`` at a time: with their tokens, the usual thousands take hundreds of megabytes."""
+    before = {setting: spark.conf.get(setting) for setting in BATCH_SETTINGS}
     try:
+        for setting in before:
+            spark.conf.set(setting, ROWS)
         yield
     finally:
-        spark.conf.set(BATCH_SETTING, before)
+        for setting, rows in before.items():
+            spark.conf.set(setting, rows)
 
 
 def align_documents(spark: SparkSession, root: str) -> DataFrame:
