@@ -30,6 +30,8 @@ EDIT_RATE = 0.05
 STRETCH = 128
 # Items are searched in blocks of about this many characters, which bounds what tasks hold.
 BLOCK_CHARS = 2_000_000
+# Bytes of a text that are searched at once.
+PART = 1 << 16
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,7 +84,22 @@ class Items:
         self.reach = int((size + self.edits).max())
 
     def search(self, lines: list[bytes]) -> list[list[int]]:
-        """The ids of the items found in each line."""
+        """The ids of the items found in each line.
+
+        Long lines are searched in parts that overlap by more than any match is long.
+        """
+        found: list[set[int]] = [set() for _ in lines]
+        parts = [(i, line[at:at + PART + self.reach]) for i, line in enumerate(lines) for at in range(0, max(1, len(line)), PART)]
+        while parts:
+            size = np.cumsum([len(part) for _, part in parts])
+            n = max(1, int(np.searchsorted(size, 2 * PART)))
+            for (i, _), ids in zip(parts[:n], self._search([part for _, part in parts[:n]])):
+                found[i] |= ids
+            parts = parts[n:]
+        return [sorted(ids) for ids in found]
+
+    def _search(self, lines: list[bytes]) -> list[set[int]]:
+        """The items in each of some lines, which are put together for it."""
         found: list[set[int]] = [set() for _ in lines]
         text = (b"\0" * Q).join(lines)
         starts = np.cumsum([0, *(len(line) + Q for line in lines)])
@@ -91,12 +108,17 @@ class Items:
         until = np.minimum(np.arange(STRETCH, len(hit) + STRETCH), len(hit))
         dense = np.flatnonzero(count[until] - count[:-1] >= self.least)
         if not len(dense):
-            return [[] for _ in lines]
+            return found
         change = np.zeros(len(hit) + 1, dtype=np.int32)
         np.add.at(change, np.maximum(dense - self.reach, 0), 1)
         np.add.at(change, np.minimum(until[dense] + self.reach, len(hit)), -1)
         at = np.flatnonzero(hit & (np.cumsum(change[:-1]) > 0))
-        gram = grams(text)[at]
+        # Of equal grams within a band's width, the first and the last meet all bands that the others meet.
+        at = at[np.argsort(grams(text)[at], kind="stable")]
+        gram, cell = grams(text)[at], at // self.band
+        new = np.append(True, (gram[1:] != gram[:-1]) | (cell[1:] != cell[:-1]))
+        keep = new | np.append(new[1:], True)
+        at, gram = at[keep], gram[keep]
         low, high = np.searchsorted(self.grams, gram), np.searchsorted(self.grams, gram, side="right")
         times = high - low
         which = np.repeat(np.arange(len(at)), times)
@@ -105,7 +127,9 @@ class Items:
         # Bands of twice the width in steps of one: any run of diagonals as wide as the edits lies in one.
         band = diagonal // self.band
         key = np.concatenate([band, band - 1]) * len(self.ids) + np.concatenate([item, item])
-        key, shared = np.unique(key, return_counts=True)
+        # A gram of the item counts once in a band, however often the text repeats it there.
+        once = np.unique(key * self.reach + np.concatenate([self.place[entry]] * 2))
+        key, shared = np.unique(once // self.reach, return_counts=True)
         key = key[shared >= self.bound[key % len(self.ids)]]
         for k in key.tolist():
             i, first = k % len(self.ids), k // len(self.ids) * self.band
@@ -120,7 +144,7 @@ class Items:
                 region = b"\0" * ahead + text[begin:end]
                 if item_line in region or distance(item_line, region, 2 * self.band + 2 * edits + 1) <= edits:
                     found[d].add(self.ids[i])
-        return [sorted(ids) for ids in found]
+        return found
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[int], list[bytes]]]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -280,3 +281,31 @@ def test_long_items_with_clustered_edits_are_found():
             text[at] = "z"  # made-up damage, ten characters apart
         for around in ("", " other words" * 50):
             assert items.search([(around + "".join(text) + around).encode(), b"other text"]) == [[7], []]
+
+
+def test_long_runs_of_one_character_are_searched_soon():
+    # made-up cloze questions, each with a blank, against forms that are nearly all blanks
+    words = lambda: "".join(random.Random(4).choices("abcdefgh ", k=2000))
+    items = [words()[i * 80:i * 80 + 40] + "_" * 20 + words()[i * 80 + 40:i * 80 + 80] for i in range(20)]
+    items = [decontaminate.plain(item).decode() for item in items]
+    own = decontaminate.Items(list(range(20)), [item.encode() for item in items])
+    started = time.process_time()
+    for blank in ("_" * 1_000_000, "_ " * 50_000, "=-" * 50_000):
+        assert own.search([blank.encode()]) == [[]]
+    assert own.search([("_" * 70_000 + items[7] + "_" * 70_000).encode(), items[3].encode()]) == [[7], [3]]
+    assert time.process_time() - started < 60
+
+
+def test_search_equals_alignment_of_every_item():
+    draw = random.Random(12)
+    text = lambda n: "".join(draw.choices("ab_", k=n))  # few letters, so that grams repeat
+    items = [text(draw.randint(40, 120)) for _ in range(12)]
+    own = decontaminate.Items(list(range(12)), [item.encode() for item in items])
+    lines = []
+    for _ in range(60):
+        inside = list(draw.choice(items))
+        for _ in range(draw.randint(0, 8)):
+            inside[draw.randrange(len(inside))] = draw.choice(["", "z", "ab"])
+        lines.append((text(50) + "".join(inside) + text(50)).encode())
+    brute = [[i for i, item in enumerate(items) if decontaminate.distance(item.encode(), line, len(line)) <= own.edits[i]] for line in lines]
+    assert own.search(lines) == brute and any(brute) and not all(brute)
