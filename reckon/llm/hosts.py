@@ -49,6 +49,10 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+# IP addresses have no suffix or domain in common; each stands alone.
+ADDRESS = r"^(\d+(\.\d+){3}|\[.*\])$"
+
+
 def _strength(groups: DataFrame) -> tuple[float, float]:
     """Bad share of all pages, and how many pages the prior of a group counts for.
 
@@ -69,7 +73,8 @@ def reputations(outcomes: DataFrame) -> DataFrame:
 
     ``outcomes`` has the columns ``host`` and ``bad`` (boolean; null: not labelled).
     """
-    labels = F.split(F.regexp_replace("host", r"^.*@|:\d*$", ""), r"\.")
+    name = F.regexp_replace("host", r"^.*@|:\d*$", "")
+    labels = F.when(name.rlike(ADDRESS), F.array(name)).otherwise(F.split(name, r"\."))
     last = lambda k: F.array_join(F.slice(labels, F.greatest(F.size(labels) - k + 1, F.lit(1)), F.lit(k)), ".")
     wide = last(2).isin(WIDE_SUFFIXES)
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad")) \

@@ -309,3 +309,13 @@ def test_search_equals_alignment_of_every_item():
         lines.append((text(50) + "".join(inside) + text(50)).encode())
     brute = [[i for i, item in enumerate(items) if decontaminate.distance(item.encode(), line, len(line)) <= own.edits[i]] for line in lines]
     assert own.search(lines) == brute and any(brute) and not all(brute)
+
+
+def test_bad_addresses_leave_other_addresses_alone(spark):
+    # made-up private addresses
+    urls = [(i, f"http://10.0.{i % 9}.7:80/{i}") for i in range(90)] + [(100 + i, f"http://good{i}.org/") for i in range(200)] + \
+        [(500, "http://192.168.9.7/"), (501, "http://10.0.3.7/new"), (502, "http://[fe80::7]/")]
+    outcomes = spark.createDataFrame([(i, i < 90) for i, _ in urls if i < 500], "page_id long, bad boolean")
+    judged = hosts.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), outcomes)
+    found = {r["page_id"]: r["verdict"] for r in judged.where("page_id >= 500 or page_id < 90").collect()}
+    assert found.pop(500) == found.pop(502) == "allow" and set(found.values()) == {"block"}
