@@ -67,13 +67,13 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, n_raters FROM r WHERE ran
 def genre_token_ids(movies: DataFrame, vocab: DataFrame) -> DataFrame:
     """(movie_id, position, genre, genre_id): each kept genre token with its vocabulary id, 0 if unknown.
 
-    The vocabulary is a fixed lookup table, so it is broadcast.
+    Spark broadcasts the vocabulary if it is small.
     """
     tokens = F.filter(F.transform(F.split(F.col("genres"), r"\|"), lambda g: F.trim(g)), lambda g: g != "")
     exploded = (movies.filter(F.col("genres").isNotNull())
                 .select("movie_id", F.posexplode(tokens).alias("pos", "genre")))
     lookup = vocab.select("genre", "genre_id")
-    return (exploded.join(F.broadcast(lookup), "genre", "left")
+    return (exploded.join(lookup, "genre", "left")
             .select("movie_id", (F.col("pos") + 1).cast("int").alias("position"), "genre",
                     F.coalesce(F.col("genre_id"), F.lit(0)).cast("bigint").alias("genre_id")))
 

@@ -116,7 +116,7 @@ def primary_genre_raw(genres) -> "F.Column":
 
 
 def clean_movies(movies: DataFrame) -> DataFrame:
-    title = F.trim(F.col("title"))
+    title = F.btrim(F.col("title"), F.lit(" \t\n\v\f\r"))
     year = F.regexp_extract(title, r"\((\d{4})\)$", 1)
     genre_list = genre_entries(F.col("genres"))
     return movies.select(
