@@ -1,4 +1,4 @@
-"""Attention pooling against brute force, reproducible embedding tables and the fitted click model."""
+"""Attention pooling against brute force, reproducible embedding tables and the fitted click models."""
 
 from __future__ import annotations
 
@@ -77,11 +77,12 @@ def _hashable(v):
     return tuple(v) if isinstance(v, list) else v
 
 
-def test_factorization_machine_scores_every_test_row(spark, sf001, tmp_path):
+@pytest.mark.parametrize("aware", [False, True])
+def test_factorization_machine_scores_every_test_row(spark, sf001, tmp_path, aware):
     from reckon.plans.click_models import factorization_machine
     from reckon.plans.clicks import click_tables
     encoded = click_tables(spark, sf001)[0].cache()
-    rows = factorization_machine(encoded, str(tmp_path), epochs=2).collect()
+    rows = factorization_machine(encoded, str(tmp_path), aware, passes=1).collect()
     assert len(rows) == encoded.where("split = 'test'").count()
     assert all(0 <= r["probability"] <= 1 and r["prediction"] == (r["probability"] > 0.5) for r in rows)
 
@@ -101,3 +102,37 @@ def test_factorization_machine_beats_the_base_rate(spark, sf01, tmp_path):
     right = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
     assert right >= max(share, 1 - share) - 1e-12
     assert spark.read.parquet(str(tmp_path / "history")).count() > 1
+
+
+def _odds(weights, at, x, bias, aware):
+    """Log-odds of one row, pair by pair."""
+    fields, total = len(at), bias + sum(weights[f, 0] * v for f, v in zip(at, x))
+    for i in range(fields):
+        for j in range(i):
+            a, b = weights[at[i], 1:], weights[at[j], 1:]
+            if aware:
+                a, b = a.reshape(fields, -1)[j], b.reshape(fields, -1)[i]
+            total += a @ b * x[i] * x[j]
+    return total
+
+
+@pytest.mark.parametrize("aware", [False, True])
+def test_machine_scores_and_steps_match_brute_force(aware):
+    from reckon.operators.machines import descend, forward
+    draw = np.random.default_rng(1)
+    weights = draw.normal(size=(7, 1 + 2 * (4 if aware else 1)))
+    at, x = draw.integers(0, 7, (5, 4)), draw.normal(size=(5, 4))
+    at[0] = 3  # one feature in every field
+    label = np.array([0, 1, 1, 0, 1])
+    assert np.allclose(forward(weights, at, x, 0.3, aware)[0], [_odds(weights, a, v, 0.3, aware) for a, v in zip(at, x)])
+
+    def loss(w):
+        return sum(np.log1p(np.exp(o)) - y * o for o, y in zip((_odds(w, a, v, 0.3, aware) for a, v in zip(at, x)), label))
+
+    moved, tiny = weights.copy(), 1e-6
+    descend(moved, at, x, label, 0.3, aware, rate=1e-3, penalty=0.0)
+    for place in np.ndindex(weights.shape):
+        nudge = np.zeros_like(weights)
+        nudge[place] = tiny
+        slope = (loss(weights + nudge) - loss(weights - nudge)) / (2 * tiny)
+        assert np.isclose((weights - moved)[place] / 1e-3, slope, atol=1e-3)
