@@ -1,16 +1,16 @@
 """Continuously updated latest rating per (viewer, movie) from a rating stream.
 
-The stream is aggregated by key with a running max of the packed (time, star)
-value, "latest, then higher star", held in the state store. The max never moves
-backwards, so a late row older than the kept one changes nothing, exact repeats
-change nothing, and no watermark is needed: no valid row is dropped for lateness.
+Each micro-batch is reduced by itself to the greatest packed (time, star) value of each key,
+"latest, then higher star". No state is kept between batches, so memory does not grow with the
+number of keys. A late row older than the kept one and exact repeats change nothing, and no
+watermark is needed: no valid row is dropped for lateness.
 
-Each micro-batch upserts its updated keys into a merge-on-read table: the batch's
+A micro-batch upserts its keys into a merge-on-read table: its
 rows go to their own ``batch=<id>`` folder, written with overwrite, so a batch
 replayed after a restart replaces its own output instead of adding to it.
 Readers take, per key, the greatest packed value over all batches, which is the
-current row. The query's checkpoint holds source offsets and state, so a restart
-resumes exactly where it stopped.
+current row; ``compact_latest_ratings`` keeps that cheap. The query's checkpoint holds the source
+offsets, so a restart resumes exactly where it stopped.
 """
 
 from __future__ import annotations
@@ -42,14 +42,13 @@ def start_latest_ratings(spark: SparkSession, source: str, table_dir: str, check
         # a single file is read through a one-name glob, so the file source treats its folder as the base
         source = os.path.join(os.path.dirname(source), "{" + os.path.basename(source) + "}")
     stream = reader.parquet(source)
-    latest = (stream.filter(is_valid_rating()).select("user_id", "movie_id", _packed().alias("packed"))
-              .groupBy("user_id", "movie_id").agg(F.max("packed").alias("packed")))
+    changes = stream.filter(is_valid_rating()).select("user_id", "movie_id", _packed().alias("packed"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
+        latest = batch.groupBy("user_id", "movie_id").agg(F.max("packed").alias("packed"))
+        latest.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
 
-    writer = (latest.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
+    writer = changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
