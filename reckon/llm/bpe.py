@@ -37,6 +37,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 HEAD = 4
 # Distinct words, and parts of texts, whose ids a task remembers.
 REMEMBERED = 400_000
+# Longer ones are read anew each time, so that memory has a bound also in texts without spaces.
+LONGEST_REMEMBERED = 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -131,13 +133,17 @@ class Automaton(dict):
                 piece = path.pop()
                 dead.add((at, piece))
                 at, end = at - len(self.labels[piece]), at - 1
-        self.words[word] = found = b"".join([self.packed[i] for i in path])
+        found = b"".join([self.packed[i] for i in path])
+        if len(word) <= LONGEST_REMEMBERED:
+            self.words[word] = found
         return found
 
     def __missing__(self, part: str) -> bytes:
         """The tokens of a part of a text that is cut into words on its own."""
         known = self.words
-        self[part] = found = b"".join([known.get(word) or self.read_word(word) for word in self.split.findall(part)])
+        found = b"".join([known.get(word) or self.read_word(word) for word in self.split.findall(part)])
+        if len(part) <= LONGEST_REMEMBERED:
+            self[part] = found
         return found
 
     def _parts(self, text: str) -> list[str]:

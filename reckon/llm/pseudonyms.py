@@ -31,8 +31,12 @@ DAYS = date(2100, 1, 1).toordinal() - FIRST_DAY
 # Days after the twelfth of a month: written with slashes and the month first, they can't be read day first.
 LATE_DAYS = [day for day in range(DAYS) if date.fromordinal(day + FIRST_DAY).day > 12]
 
+# International country codes: one or two digits where listed, else three.
+COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}")
+# Most characters of a card number: 19 digits with a sign between any two.
+WIDEST_CARD = 37
 # A stretch that may hold numbers; only these are searched for them.
-STRETCH = re.compile(r"[\d+(][\d ().+/-]{5,}\d")
+STRETCH = re.compile(r"[\d ().+/-]{7,}+")
 NUMBER = re.compile(r"""
     (?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
   | (?<![\w.])(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\w)
@@ -79,8 +83,13 @@ def check_digit(number: str) -> str:
     return str(-total % 10)
 
 
-def card_spans(found: str) -> list[tuple[int, int]]:
-    """Where valid card numbers stand in ``found``, digits that may hold other short numbers beside them.
+def is_card(found: str) -> bool:
+    number = re.sub(r"\D", "", found)
+    return check_digit(number[:-1]) == number[-1]
+
+
+def card_places(found: str) -> list[tuple[int, int]]:
+    """Where card numbers may stand by how digits are grouped, the likeliest first.
 
     A card fills whole groups of digits: up to five of three digits or more, or all there are.
     Four groups of four and undivided numbers go first, then longer ones.
@@ -93,10 +102,15 @@ def card_spans(found: str) -> list[tuple[int, int]]:
         sizes = [b - a for a, b in groups[i:j]]
         if 13 <= sum(sizes) <= 19:
             ranked.append((sizes != [4] * 4 and len(sizes) > 1, -sum(sizes), groups[i][0], groups[j - 1][1]))
-    spans: list[tuple[int, int]] = []
-    for *_, start, end in sorted(ranked):
-        number = re.sub(r"\D", "", found[start:end])
-        if check_digit(number[:-1]) == number[-1] and all(end <= a or b <= start for a, b in spans):
+    return [(start, end) for *_, start, end in sorted(ranked)]
+
+
+def card_spans(found: str) -> list[tuple[int, int]]:
+    """Where valid card numbers stand in ``found``, digits that may hold other short numbers beside them."""
+    taken, spans = bytearray(len(found)), []
+    for start, end in card_places(found):
+        if not any(taken[start:end]) and is_card(found[start:end]):
+            taken[start:end] = b"\1" * (end - start)
             spans.append((start, end))
     return sorted(spans)
 
@@ -140,10 +154,10 @@ class Pseudonyms:
         return f"{area + (area >= 666):03}-{group:02}-{serial:04}"
 
     def phone(self, found: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=[ (-])|\+\d|", found)[0]
-        form = found[len(country):]
-        number = re.sub(r"\D", "", form)
-        return country + _fill(form, f"{self.move(int(number), 10 ** len(number)):0{len(number)}}")
+        number = re.sub(r"\D", "", found)
+        country = COUNTRY.match(number)[0] if found[0] == "+" else ""
+        own = number[len(country):]
+        return _fill(found, country + (f"{self.move(int(own), 10 ** len(own)):0{len(own)}}" if own else ""))
 
     def cards(self, found: str) -> list[tuple[int, int, str]]:
         """Start, end and replacement of each card number in ``found``.
@@ -152,15 +166,27 @@ class Pseudonyms:
         that the same places are found again when the step is undone.
         """
         spans = card_spans(found)
+        chosen, rank = set(spans), {place: i for i, place in enumerate(card_places(found))}
+        places, text = sorted(rank), list(found)
+
+        def beside(start: int, end: int) -> list[tuple[int, int]]:
+            near = places[bisect_left(places, (start - WIDEST_CARD,)):bisect_left(places, (end,))]
+            return [place for place in near if place[1] > start]
+
+        def misleads(place: tuple[int, int]) -> bool:
+            return place not in chosen and is_card("".join(text[slice(*place)])) and not any(
+                rank[other] < rank[place] for other in beside(*place) if other in chosen)
+
         for start, end in reversed(spans) if self.back else spans:
             while True:
-                number = re.sub(r"\D", "", found[start:end])
+                form = "".join(text[start:end])
+                number = re.sub(r"\D", "", form)
                 n = len(number) - 1
                 changed = f"{self.move(int(number[:-1]), 10 ** n):0{n}}"
-                found = found[:start] + _fill(found[start:end], changed + check_digit(changed)) + found[end:]
-                if card_spans(found) == spans:
+                text[start:end] = _fill(form, changed + check_digit(changed))
+                if not any(map(misleads, beside(start, end))):
                     break
-        return [(start, end, found[start:end]) for start, end in spans]
+        return [(start, end, "".join(text[start:end])) for start, end in spans]
 
     def email(self, found: str) -> str:
         """Letters stay letters of their case, digits stay digits, and signs stay as they are."""
@@ -180,7 +206,8 @@ class Pseudonyms:
         if "@" in text:
             changes += [(*m.span(), self.email(m[0])) for m in EMAIL.finditer(text)]
         for stretch in STRETCH.finditer(text):
-            for m in NUMBER.finditer(text, stretch.start(), stretch.end() + 1):
+            end = stretch.start() + len(stretch[0].rstrip(" ().+/-"))
+            for m in NUMBER.finditer(text, stretch.start(), end + 1) if end > stretch.start() else ():
                 if m.lastgroup == "card":
                     changes += [(m.start() + start, m.start() + end, new) for start, end, new in self.cards(m[0])]
                     continue
