@@ -1,18 +1,22 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small network sees the words on both sides of a masked one and predicts it. A document's
+A small network sees ``REACH`` words on each side of a masked one and predicts it. A document's
 score is the sum of the log-probabilities of all its words, each masked in turn, so text that
-no neighbourhood explains scores low. The network reads words as ``TOKENS`` tokens: the corpus's
-commonest words, and classes of endings for all others. A window therefore has at most
-``TOKENS ** 3`` values, and the network trains on the counts of all windows in the corpus,
-which fit one machine however large the corpus is. Within its class a word has the probability
-that its own count in the corpus gives it, so unknown words score lower than known ones. The
-words known this way grow with the corpus.
+no neighbourhood explains scores low.
+
+The network knows every word that occurs ``KNOWN_COUNT`` times in the corpus, so its vocabulary
+grows with the corpus; ``MOST_WORDS`` bounds the memory that it takes in each task. All other words
+are read as classes of endings. The softmax over the vocabulary is split into a path of two-way
+choices down a Huffman tree, which takes about ten products a word however large the vocabulary is.
+
+Tasks train copies of the network on their own texts. After each pass, Spark averages the rows
+that tasks have changed, weighted by how often each task used them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -26,17 +30,20 @@ from reckon.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TOKENS = 128
+MARKS = ".,;:!?\"'()"
 ENDINGS = 32
 EDGE = 0
-MARKS = ".,;:!?\"'()"
-HIDDEN = 32
-EPOCHS = 40
-BATCH = 512
-RATE = 0.01
-# Words that occur this often have a probability of their own; rarer ones of a class share one.
 KNOWN_COUNT = 50
-# Distinct words whose tokens a task remembers.
+MOST_WORDS = 1 << 18
+REACH = 3
+HIDDEN = 32
+PASSES = 2
+# Share of the words that a pass masks and learns to predict; it reads all others as their neighbours.
+MASKED = 0.15
+RATE = 0.1
+BATCH = 1024
+# Words whose predictions are computed at a time, and distinct words whose tokens a task remembers.
+SLICE = 4096
 REMEMBERED = 500_000
 
 
@@ -45,155 +52,207 @@ def ending(plain: str) -> int:
     return crc32(plain[-2:].encode("utf-8", "replace")) % ENDINGS
 
 
-class Reader(dict):
-    """Tokens of words: 1 and up for common ones, then one for each class of endings; 0 is a text's edge."""
-
-    def __init__(self, common: list[str]):
-        super().__init__()
-        self.common = {word: i for i, word in enumerate(common, 1)}
-
-    def __missing__(self, word: str) -> int:
-        plain = word.lower().strip(MARKS)
-        token = self.common.get(plain) or TOKENS - ENDINGS + ending(plain)
-        self[word] = token
-        return token
-
-    def windows(self, text: str | None) -> np.ndarray:
-        """For each word of a text its left neighbour, right neighbour and itself, as one number."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        tokens = np.frombuffer(bytes([EDGE, *map(self.__getitem__, (text or "").split()), EDGE]), np.uint8).astype(np.int64)
-        return (tokens[:-2] * TOKENS + tokens[2:]) * TOKENS + tokens[1:-1]
-
-
 @dataclass
 class Words:
-    """A corpus's commonest words, and log-probabilities of the others within their class of endings."""
-
-    common: list[str]
-    known: dict[str, float]
-    rare: list[float]
-
+    """A corpus's known words with their counts, and for each class of endings its count and a rare word's share of it."""
 
-class Shares(dict):
-    """The log-probability of each word among all words with its token."""
+    known: list[str]
+    counts: np.ndarray
+    endings: np.ndarray
+    shares: np.ndarray
 
-    def __init__(self, words: Words):
-        super().__init__()
-        self.words, self.common = words, set(words.common)
-
-    def __missing__(self, word: str) -> float:
-        plain = word.lower().strip(MARKS)
-        share = 0.0 if plain in self.common else self.words.known.get(plain)
-        self[word] = share = self.words.rare[ending(plain)] if share is None else share
-        return share
 
-    def total(self, text: str | None) -> float:
-        """Sum over the words of a text."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        return sum(map(self.__getitem__, (text or "").split()))
+def count_words(documents: DataFrame, known_count: int = KNOWN_COUNT, most_words: int = MOST_WORDS) -> Words:
+    """The words of a corpus, without marks and capitals.
 
-
-def count_words(documents: DataFrame) -> Words:
-    """The words of a corpus, without marks and capitals; of equally common ones the first in the alphabet.
-
-    In each class, one more rare word than were seen has a share, which is left for all unseen ones.
+    If more than ``most_words`` words are common enough, the least common ones count as rare. In each
+    class, one more rare word than were seen has a share, which is left for all unseen ones.
     """
     words = documents.select(F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word != ''") \
         .groupBy("word").count().select(F.lower(F.btrim("word", F.lit(MARKS))).alias("word"), "count")
     totals = stored(words.groupBy("word").agg(F.sum("count").alias("n")))
-    common = [row["word"] for row in
-              totals.where("word != ''").orderBy(F.desc("n"), "word").limit(TOKENS - ENDINGS - 1).collect()]
-    others = totals.where(~F.col("word").isin(common)).withColumn(
-        "ending", (F.crc32(F.encode(F.substring("word", -2, 2), "utf-8")) % ENDINGS).cast("int"))
-    rare = F.col("n") < KNOWN_COUNT
-    total, shares = np.ones(ENDINGS), np.ones(ENDINGS)
-    for row in others.groupBy("ending").agg(F.sum("n").alias("n"), F.sum(F.when(rare, F.col("n"))).alias("mass"),
-                                            F.count_if(rare).alias("words")).collect():
-        total[row["ending"]] += row["n"]
-        shares[row["ending"]] = ((row["mass"] or 0) + 1) / (row["words"] + 1)
-    known = others.where(~rare).select("word", "ending", "n").toPandas()
-    chance = np.log(known["n"].to_numpy(dtype=np.float64) / total[known["ending"].to_numpy(dtype=np.int64)])
-    return Words(common, dict(zip(known["word"], chance.tolist())), np.log(shares / total).tolist())
-
-
-def count_windows(documents: DataFrame, common: list[str]) -> DataFrame:
-    """How often each ``window`` of three tokens occurs in all texts: at most ``TOKENS ** 3`` rows."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader, total = Reader(common), np.zeros(TOKENS ** 3, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, reader.windows(text), 1)
-        window = np.flatnonzero(total)
-        yield pd.DataFrame({"window": window, "n": total[window]})
-
-    return documents.select("text").mapInPandas(count, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
+    level = F.floor(8 * F.log2("n"))
+    least, found = 1 << 30, 0
+    for row in totals.where(F.col("n") >= known_count).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        found += row["count"]
+        if found > most_words:
+            break
+        least = row["level"]
+    is_known = (F.col("n") >= known_count) & (level >= least)
+    known = totals.where(is_known).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    counts, shares = np.ones(ENDINGS), np.ones(ENDINGS)
+    group = (F.crc32(F.encode(F.substring("word", -2, 2), "utf-8")) % ENDINGS).cast("int")
+    for row in totals.where(~is_known).groupBy(group.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        counts[row["ending"]] += row["n"]
+        shares[row["ending"]] = 1 / (row["words"] + 1)
+    return Words(known["word"].tolist(), known["n"].to_numpy(dtype=np.float64), counts, np.log(shares))
 
 
-@dataclass
-class Network:
-    """One hidden layer over the neighbours' vectors, and a softmax over all tokens."""
+class Reader(dict):
+    """Tokens of words: one for each class of endings, then one for each known word; 0 is a text's edge."""
 
-    left: np.ndarray
-    right: np.ndarray
-    out: np.ndarray
-    bias: np.ndarray
+    def __init__(self, words: Words):
+        super().__init__()
+        self.known = {word: i for i, word in enumerate(words.known, ENDINGS + 1)}
 
-    def hidden(self, context: np.ndarray) -> np.ndarray:
-        return np.tanh(self.left[context // TOKENS] + self.right[context % TOKENS])
+    def __missing__(self, word: bytes) -> int:
+        plain = word.decode("utf-8", "replace").lower().strip(MARKS)
+        self[word] = token = self.known.get(plain) or 1 + ending(plain)
+        return token
+
+    def tokens(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts with edges around each, and the number of words of each text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        edge, found, sizes = [EDGE] * REACH, [EDGE] * REACH, []
+        for text in texts:
+            words = (text or "").encode("utf-8", "replace").split()
+            found += map(self.__getitem__, words)
+            found += edge
+            sizes.append(len(words))
+        return np.array(found, dtype=np.int32), np.array(sizes, dtype=np.int64)
+
+
+class Tree:
+    """A Huffman tree over tokens 1 and up: the nodes on the way to each token, and the turns taken there."""
+
+    def __init__(self, counts: np.ndarray):
+        size = len(counts)
+        above, turn = np.zeros(2 * size - 1, dtype=np.int32), np.zeros(2 * size - 1, dtype=np.float32)
+        self.odds = np.zeros(size - 1, dtype=np.float32)
+        heap = list(zip(counts.tolist(), range(size)))
+        heapq.heapify(heap)
+        for node in range(size, 2 * size - 1):
+            low, one = heapq.heappop(heap)
+            high, other = heap[0]
+            heapq.heapreplace(heap, (low + high, node))
+            above[one] = above[other] = node
+            turn[other] = 1
+            self.odds[node - size] = np.log(high / low)
+        token, at, steps = np.arange(size), np.arange(size), []
+        while len(token):
+            steps.append((token, above[at] - size, turn[at]))
+            at = above[at]
+            token, at = token[at < 2 * size - 2], at[at < 2 * size - 2]
+        token, node, turns = map(np.concatenate, zip(*steps))
+        order = np.argsort(token, kind="stable")
+        self.nodes, self.turns = node[order].astype(np.int32), turns[order]
+        self.length = np.append(0, np.bincount(token, minlength=size))
+        self.start = np.cumsum(self.length) - self.length
+
+    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All steps to the given tokens, one way after the other: nodes, turns, and where each way starts."""
+        length = self.length[tokens]
+        starts = np.cumsum(length) - length
+        step = np.arange(length.sum()) + np.repeat(self.start[tokens] - starts, length)
+        return self.nodes[step], self.turns[step], starts
 
-    def log_probabilities(self, context: np.ndarray) -> np.ndarray:
-        scores = self.hidden(context) @ self.out + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
+class Network:
+    """Vectors of tokens, of the tree's nodes and of the places around a masked word, as rows of one matrix.
 
-def fit(window: np.ndarray, n: np.ndarray, seed: int = 0) -> Network:
-    """Train by Adam on counted windows; a context weighs by the square root of its count.
+    Neighbours' vectors, each scaled by that of its place, add up to the hidden layer. Its last unit is
+    always 1. Before training, every word has the probability that its count in the corpus gives it.
+    """
 
-    Without any window the network gives every token the same probability.
+    def __init__(self, words: Words, seed: int = 0):
+        self.tree = Tree(np.concatenate([words.endings, words.counts]))
+        self.size = 1 + ENDINGS + len(words.known)
+        self.places = 2 * self.size - 2
+        self.weights = np.random.default_rng(seed).normal(0, 0.1, (self.places + 2 * REACH, HIDDEN)).astype(np.float32)
+        self.weights[self.size:self.places] = 0
+        self.weights[self.size:self.places, -1] = self.tree.odds
+        self.weights[self.places:] *= 10
+
+    def hidden(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The hidden layer for the masked places ``at``."""
+        total = np.zeros((len(at), HIDDEN), dtype=np.float32)
+        for place, offset in enumerate([*range(-REACH, 0), *range(1, REACH + 1)], self.places):
+            total += self.weights[tokens[at + offset]] * self.weights[place]
+        total = np.tanh(total)
+        total[:, -1] = 1
+        return total
+
+    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
+        """Of every word, given its neighbours; in slices, so that long texts take no more memory."""
+        words, found = np.flatnonzero(tokens), [np.zeros(0)]
+        for first in range(0, len(words), SLICE):
+            at = words[first:first + SLICE]
+            nodes, turns, starts = self.tree.ways(tokens[at])
+            hidden = np.repeat(self.hidden(tokens, at), self.tree.length[tokens[at]], axis=0)
+            odds = np.einsum("ij,ij->i", hidden, self.weights[self.size + nodes])
+            found.append(-np.add.reduceat(np.logaddexp(0, odds * (1 - 2 * turns)), starts))
+        return np.concatenate(found)
+
+
+class Trainer:
+    """Trains a copy of a network by Adagrad, with one rate for each row, and counts how often each row is used."""
+
+    def __init__(self, network: Network, seed: int):
+        self.network, self.draw = network, np.random.default_rng(seed)
+        network.weights = network.weights.copy()
+        self.squares = np.full(len(network.weights), 1e-6, dtype=np.float32)
+        self.uses = np.zeros(len(network.weights), dtype=np.int64)
+
+    def learn(self, tokens: np.ndarray) -> None:
+        """Mask some of the words, in random order, and learn to predict them."""
+        words = np.flatnonzero(tokens)
+        masked = self.draw.permutation(words[self.draw.random(len(words)) < MASKED])
+        for first in range(0, len(masked), BATCH):
+            self._step(tokens, masked[first:first + BATCH])
+
+    def _step(self, tokens: np.ndarray, at: np.ndarray) -> None:
+        net = self.network
+        nodes, turns, starts = net.tree.ways(tokens[at])
+        nodes, length, hidden = nodes + net.size, net.tree.length[tokens[at]], net.hidden(tokens, at)
+        before, behind = np.repeat(hidden, length, axis=0), net.weights[nodes]
+        error = (1 / (1 + np.exp(-np.einsum("ij,ij->i", before, behind))) - turns)[:, None]
+        back = np.add.reduceat(error * behind, starts) * (1 - hidden ** 2)
+        rows, slopes = [nodes], [error * before]
+        for place, offset in enumerate([*range(-REACH, 0), *range(1, REACH + 1)], net.places):
+            near = tokens[at + offset]
+            rows += [near, [place]]
+            slopes += [back * net.weights[place], (back * net.weights[near]).sum(0, keepdims=True)]
+        self._move(np.concatenate(rows), np.concatenate(slopes))
+
+    def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(rows, kind="stable")
+        row, first, uses = np.unique(rows[order], return_index=True, return_counts=True)
+        slope = np.add.reduceat(slopes[order], first)
+        self.squares[row] += (slope ** 2).mean(1)
+        self.uses[row] += uses
+        self.network.weights[row] -= RATE * slope / np.sqrt(self.squares[row])[:, None]
+
+
+def train(documents: DataFrame, known_count: int = KNOWN_COUNT) -> tuple[Words, Network]:
+    """The words of a corpus and the network trained on all its texts.
+
+    There are as many training tasks as the cluster has cores, so that what they send grows with
+    the cluster and not with the number of files. Without any word the network stays untrained.
     """
-    draw = np.random.default_rng(seed)
-    start = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
-    usual = np.bincount(window % TOKENS, n, TOKENS) + 1.0
-    net = Network(start(TOKENS, HIDDEN), start(TOKENS, HIDDEN), start(HIDDEN, TOKENS),
-                  np.log(usual / usual.sum()).astype(np.float32))
-    if not len(window):
-        return net
-    targets = np.zeros((TOKENS ** 2, TOKENS), dtype=np.float32)
-    targets[window // TOKENS, window % TOKENS] = n
-    count = targets.sum(1)
-    contexts = np.flatnonzero(count)
-    weight = np.sqrt(count) / np.sqrt(count[contexts]).mean()
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in vars(net).values()]
-    step = 0
-    for epoch in range(EPOCHS):
-        order = draw.permutation(contexts)
-        for at in range(0, len(order), BATCH):
-            context = order[at:at + BATCH]
-            hidden = net.hidden(context)
-            error = np.exp(net.log_probabilities(context)) - targets[context] / count[context, None]
-            error *= weight[context, None] / len(context)
-            back = (error @ net.out.T) * (1 - hidden ** 2)
-            left, right = np.zeros_like(net.left), np.zeros_like(net.right)
-            np.add.at(left, context // TOKENS, back)
-            np.add.at(right, context % TOKENS, back)
-            step += 1
-            rate = RATE * (1 - epoch / EPOCHS) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
-            for value, slope, (mean, square) in zip(
-                    vars(net).values(), (left, right, hidden.T @ error, error.sum(0)), moments):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope ** 2 - square)
-                value -= (rate * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
-    return net
-
-
-def train(documents: DataFrame) -> tuple[Words, Network]:
-    """The words of a corpus and the network trained on all its windows."""
-    words = count_words(documents)
-    counted = count_windows(documents, words.common).orderBy("window").toPandas()
-    return words, fit(counted["window"].to_numpy(dtype=np.int64), counted["n"].to_numpy(dtype=np.float64))
+    words = count_words(documents, known_count)
+    network, context = Network(words), documents.sparkSession.sparkContext
+    texts = documents.select("text").coalesce(max(2, context.defaultParallelism))
+    columns = [f"v{i}" for i in range(HIDDEN)]
+    for number in range(PASSES):
+        shared = context.broadcast((words, network))
+
+        def learn(batches: Iterator[pd.DataFrame], shared=shared, number=number) -> Iterator[pd.DataFrame]:
+            words, network = shared.value
+            reader, trainer = Reader(words), Trainer(network, number)
+            for batch in batches:
+                for at in range(0, len(batch), 256):
+                    trainer.learn(reader.tokens(batch["text"].iloc[at:at + 256])[0])
+            used = np.flatnonzero(trainer.uses)
+            for at in range(0, len(used), 10_000):
+                rows = used[at:at + 10_000]
+                yield pd.DataFrame(trainer.network.weights[rows], columns=columns).assign(row=rows, uses=trainer.uses[rows])
+
+        changed = texts.mapInPandas(learn, ", ".join(f"{c} float" for c in columns) + ", row long, uses long")
+        mean = changed.groupBy("row").agg(*[(F.sum(F.col(c) * F.col("uses")) / F.sum("uses")).cast("float").alias(c) for c in columns])
+        found = mean.toPandas()
+        network.weights[found["row"].to_numpy(dtype=np.int64)] = found[columns].to_numpy(dtype=np.float32)
+    return words, network
 
 
 def score(documents: DataFrame, words: Words, network: Network) -> DataFrame:
@@ -201,16 +260,20 @@ def score(documents: DataFrame, words: Words, network: Network) -> DataFrame:
 
     Null texts and those without words have no words, the sum 0 and a null mean.
     """
-    table = network.log_probabilities(np.arange(TOKENS ** 2)).astype(np.float32).ravel()
-    shared = documents.sparkSession.sparkContext.broadcast((table, words))
+    shared = documents.sparkSession.sparkContext.broadcast((words, network))
 
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table, words = shared.value
-        reader, shares = Reader(words.common), Shares(words)
+        words, network = shared.value
+        reader, shares = Reader(words), np.zeros(network.size)
+        shares[1:ENDINGS + 1] = words.shares
         for texts in batches:
-            found = [table[reader.windows(text)] for text in texts]
-            total = [float(x.sum(dtype=np.float64)) + shares.total(text) for x, text in zip(found, texts)]
-            yield pd.DataFrame({"n": [len(x) for x in found], "total": total})
+            found = []
+            for at in range(0, len(texts), 64):
+                tokens, sizes = reader.tokens(texts.iloc[at:at + 64])
+                total = np.cumsum(np.append(0, network.log_probabilities(tokens) + shares[tokens[tokens > 0]]))
+                ends = np.cumsum(sizes)
+                found.append(pd.DataFrame({"n": sizes, "total": total[ends] - total[ends - sizes]}))
+            yield pd.concat(found) if found else pd.DataFrame({"n": [], "total": []})
 
     scored = pack(documents, new=F.pandas_udf(of, "n long, total double")("text"))
     total = F.col("new.total")

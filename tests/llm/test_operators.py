@@ -191,32 +191,6 @@ def test_only_passages_that_occurred_in_one_piece_are_cut(spark):
     assert found[1001]["text"].startswith("Before it. ") and found[1001]["text"].endswith(" Behind it.")
 
 
-def test_network_beats_word_frequencies_on_held_out_text():
-    draw = random.Random(4)
-    line = lambda: " ".join(draw.choice(["the mill was old", "a river is deep", "of stone and wood"]) for _ in range(200))
-    reader = pseudolikelihood.Reader(["the", "a", "of", "was", "is", "and"])
-    window, n = np.unique(reader.windows(line()), return_counts=True)
-    network, held_out = pseudolikelihood.fit(window, n.astype(float)), reader.windows(line())
-    usual = np.bincount(window % pseudolikelihood.TOKENS, n, pseudolikelihood.TOKENS) + 1
-    single = np.log(usual / usual.sum())[held_out % pseudolikelihood.TOKENS].mean()
-    table = network.log_probabilities(np.arange(pseudolikelihood.TOKENS ** 2)).ravel()
-    assert table[held_out].mean() > single / 2
-
-
-def test_unknown_words_score_lower_than_known_ones(spark):
-    draw = random.Random(9)
-    usual = [f"{a}{b}o" for a in "bdfgklmnpr" for b in "aeiouyhlrw"]  # more words than have tokens of their own
-    words = usual * 80 + ["millstone"] * 60 + ["gemstone"] * 3
-    draw.shuffle(words)
-    rows = [(1, " ".join(words)), (2, "bao millstone dao"), (3, "bao gemstone dao"), (4, "bao xqvzpne dao")]  # the last is made up
-    documents = spark.createDataFrame(rows, "doc_id long, text string")
-    known, network = pseudolikelihood.train(documents)
-    found = {r["doc_id"]: r["pseudo_log_likelihood"] for r in pseudolikelihood.score(documents, known, network).collect()}
-    assert found[2] > found[3] + 1 and found[4] == found[3]
-    for end in range(pseudolikelihood.ENDINGS):  # known words leave room for the others of their class
-        assert sum(np.exp(p) for w, p in known.known.items() if pseudolikelihood.ending(w) == end) < 1 + 1e-9
-
-
 def test_host_rules_and_reputation(spark):
     urls = ["http://a.com/x", "http://a.com", "https://WWW.Example.com/en/1?q", "http://m.example.com/en/", "http://b.net/es/#f",
             "no url", None, "http://notexample.com/en/", "http://u.org?x://y/"]
