@@ -114,11 +114,11 @@ class Reader(dict):
 
 
 class Tree:
-    """A Huffman tree over tokens 1 and up: the nodes on the way to each token, and the turns taken there."""
+    """A Huffman tree over tokens 1 and up: the nodes on the way to each token, and the turns taken there (-1 or 1)."""
 
     def __init__(self, counts: np.ndarray):
         size = len(counts)
-        above, turn = np.zeros(2 * size - 1, dtype=np.int32), np.zeros(2 * size - 1, dtype=np.float32)
+        above, turn = np.zeros(2 * size - 1, dtype=np.int32), np.ones(2 * size - 1, dtype=np.int8)
         self.odds = np.zeros(size - 1, dtype=np.float32)
         heap = list(zip(counts.tolist(), range(size)))
         heapq.heapify(heap)
@@ -127,25 +127,30 @@ class Tree:
             high, other = heap[0]
             heapq.heapreplace(heap, (low + high, node))
             above[one] = above[other] = node
-            turn[other] = 1
+            turn[other] = -1
             self.odds[node - size] = np.log(high / low)
-        token, at, steps = np.arange(size), np.arange(size), []
+        token = at = np.arange(size, dtype=np.int32)
+        steps = []
         while len(token):
-            steps.append((token, above[at] - size, turn[at]))
+            steps.append((token, above[at] - np.int32(size), turn[at]))
             at = above[at]
             token, at = token[at < 2 * size - 2], at[at < 2 * size - 2]
         token, node, turns = map(np.concatenate, zip(*steps))
         order = np.argsort(token, kind="stable")
-        self.nodes, self.turns = node[order].astype(np.int32), turns[order]
+        self.nodes, self.turns = node[order], turns[order]
         self.length = np.append(0, np.bincount(token, minlength=size))
         self.start = np.cumsum(self.length) - self.length
 
-    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All steps to the given tokens, one way after the other: nodes, turns, and where each way starts."""
-        length = self.length[tokens]
-        starts = np.cumsum(length) - length
-        step = np.arange(length.sum()) + np.repeat(self.start[tokens] - starts, length)
-        return self.nodes[step], self.turns[step], starts
+    def steps(self, tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """One step of all ways at a time: how many of ``tokens`` take it, their nodes, and -1 or 1 for the turn.
+
+        ``tokens`` come in order of falling length of their ways.
+        """
+        length, start = self.length[tokens], self.start[tokens]
+        for step in range(length[0]):
+            some = int(np.searchsorted(-length, -step))
+            at = start[:some] + step
+            yield some, self.nodes[at], self.turns[at]
 
 
 class Network:
@@ -168,21 +173,32 @@ class Network:
         """The hidden layer for the masked places ``at``."""
         total = np.zeros((len(at), HIDDEN), dtype=np.float32)
         for place, offset in enumerate([*range(-REACH, 0), *range(1, REACH + 1)], self.places):
-            total += self.weights[tokens[at + offset]] * self.weights[place]
+            total += self.weights.take(tokens[at + offset], axis=0) * self.weights[place]
         total = np.tanh(total)
         total[:, -1] = 1
         return total
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """Of every word, given its neighbours; in slices, so that long texts take no more memory."""
-        words, found = np.flatnonzero(tokens), [np.zeros(0)]
+        words = np.flatnonzero(tokens)
+        found = np.zeros(len(words))
         for first in range(0, len(words), SLICE):
-            at = words[first:first + SLICE]
-            nodes, turns, starts = self.tree.ways(tokens[at])
-            hidden = np.repeat(self.hidden(tokens, at), self.tree.length[tokens[at]], axis=0)
-            odds = np.einsum("ij,ij->i", hidden, self.weights[self.size + nodes])
-            found.append(-np.add.reduceat(np.logaddexp(0, odds * (1 - 2 * turns)), starts))
-        return np.concatenate(found)
+            order = first + self.longest_first(tokens[words[first:first + SLICE]])
+            at = words[order]
+            hidden, total = self.hidden(tokens, at), np.zeros(len(at), dtype=np.float32)
+            for some, nodes, turns in self.tree.steps(tokens[at]):
+                total[:some] -= np.log(1 + np.exp(self.against(hidden[:some], self.weights.take(self.size + nodes, axis=0), turns)))
+            found[order] = total
+        return found
+
+    def longest_first(self, tokens: np.ndarray) -> np.ndarray:
+        """The order that ``Tree.steps`` needs."""
+        return np.argsort(-self.tree.length[tokens], kind="stable")
+
+    @staticmethod
+    def against(hidden: np.ndarray, nodes: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """Log-odds against the turns taken, kept where their exponentials are finite."""
+        return np.minimum(np.einsum("ij,ij->i", hidden, nodes) * turns, 80)
 
 
 class Trainer:
@@ -203,22 +219,26 @@ class Trainer:
 
     def _step(self, tokens: np.ndarray, at: np.ndarray) -> None:
         net = self.network
-        nodes, turns, starts = net.tree.ways(tokens[at])
-        nodes, length, hidden = nodes + net.size, net.tree.length[tokens[at]], net.hidden(tokens, at)
-        before, behind = np.repeat(hidden, length, axis=0), net.weights[nodes]
-        error = (1 / (1 + np.exp(-np.einsum("ij,ij->i", before, behind))) - turns)[:, None]
-        back = np.add.reduceat(error * behind, starts) * (1 - hidden ** 2)
-        rows, slopes = [nodes], [error * before]
+        at = at[net.longest_first(tokens[at])]
+        hidden, rows, slopes = net.hidden(tokens, at), [], []
+        back = np.zeros_like(hidden)
+        for some, nodes, turns in net.tree.steps(tokens[at]):
+            behind = net.weights.take(net.size + nodes, axis=0)
+            error = (turns / (1 + np.exp(-net.against(hidden[:some], behind, turns))))[:, None]
+            back[:some] += error * behind
+            rows.append(net.size + nodes)
+            slopes.append(error * hidden[:some])
+        back *= 1 - hidden ** 2
         for place, offset in enumerate([*range(-REACH, 0), *range(1, REACH + 1)], net.places):
             near = tokens[at + offset]
             rows += [near, [place]]
-            slopes += [back * net.weights[place], (back * net.weights[near]).sum(0, keepdims=True)]
+            slopes += [back * net.weights[place], np.einsum("ij,ij->j", back, net.weights.take(near, axis=0))[None]]
         self._move(np.concatenate(rows), np.concatenate(slopes))
 
     def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        row, first, uses = np.unique(rows[order], return_index=True, return_counts=True)
-        slope = np.add.reduceat(slopes[order], first)
+        row, group, uses = np.unique(rows, return_inverse=True, return_counts=True)
+        slope = np.zeros((len(row), HIDDEN), dtype=np.float32)
+        np.add.at(slope.ravel(), (group[:, None] * HIDDEN + np.arange(HIDDEN)).ravel(), slopes.ravel())
         self.squares[row] += (slope ** 2).mean(1)
         self.uses[row] += uses
         self.network.weights[row] -= RATE * slope / np.sqrt(self.squares[row])[:, None]
@@ -250,8 +270,11 @@ def train(documents: DataFrame, known_count: int = KNOWN_COUNT) -> tuple[Words,
 
         changed = texts.mapInPandas(learn, ", ".join(f"{c} float" for c in columns) + ", row long, uses long")
         mean = changed.groupBy("row").agg(*[(F.sum(F.col(c) * F.col("uses")) / F.sum("uses")).cast("float").alias(c) for c in columns])
-        found = mean.toPandas()
-        network.weights[found["row"].to_numpy(dtype=np.int64)] = found[columns].to_numpy(dtype=np.float32)
+        found = mean.toArrow()
+        rows = found["row"].to_numpy()
+        for i, column in enumerate(columns):
+            network.weights[rows, i] = found[column].to_numpy()
+        shared.destroy()
     return words, network
 
 

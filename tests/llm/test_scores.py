@@ -73,7 +73,7 @@ def test_probabilities_equal_a_plain_computation(trained):
         for token in range(1, network.size):
             way = slice(tree.start[token], tree.start[token] + tree.length[token])
             right = 1 / (1 + np.exp(-network.weights[network.size + tree.nodes[way]] @ hidden))
-            chance[token] = np.prod(np.where(tree.turns[way] == 1, right, 1 - right))
+            chance[token] = np.prod(np.where(tree.turns[way] == -1, right, 1 - right))
         assert abs(chance.sum() - 1) < 1e-4 and abs(np.log(chance[own[i + 3]]) - found[i]) < 1e-3
 
 
