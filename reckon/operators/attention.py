@@ -14,7 +14,7 @@ otherwise histories are exploded, joined to the table and regrouped.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from reckon.functions.vectors import components, zero_vector
 from reckon.session import checkpoint_dir, ship_package
 
 MAX_BROADCAST_TABLE_BYTES = 256 << 20  # largest embedding table sent whole to every task
+SCORE_RANGE = 256.0  # width of the ranges of scores whose weights are summed together
 
 
 def attention_params(dim: int, hidden: int) -> dict[str, np.ndarray]:
@@ -149,15 +150,22 @@ def pool_events_by_attention(events: DataFrame, candidates: DataFrame, params: d
     ``events`` holds (user, ``vector``), one row per event; ``candidates`` one row per user with
     the query vector ``candidate``. Adds ``n_history`` and ``pooled`` (zeros without events). The
     pool is a sum over rows, combined before the shuffle, so no history is ever one value.
+
+    Events are scored once: weights are summed apart for each range of ``SCORE_RANGE`` scores, where they
+    can't overflow, and a user's few sums are then scaled to their highest range.
     """
     q, k = components(F.col("candidate"), dim), components(F.col("vector"), dim)
     scored = events.join(candidates.select(user, "candidate"), user).select(
         user, _score(q, k, params).alias("score"), "vector")
-    top = scored.groupBy(user).agg(F.max("score").alias("top"))
-    weighted = scored.join(top, user).withColumn("weight", F.exp(F.col("score") - F.col("top")))
-    sums = weighted.groupBy(user).agg(
-        F.count(F.lit(1)).alias("n_history"),
-        F.array(*[F.sum(F.col("weight") * v) / F.sum("weight") for v in k]).alias("pooled"))
+    part = F.rint(F.col("score") / SCORE_RANGE)
+    weighted = scored.withColumn("part", part).withColumn("weight", F.exp(F.col("score") - F.col("part") * SCORE_RANGE))
+    sums = weighted.groupBy(user, "part").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("total"),
+                                              *[F.sum(F.col("weight") * v).alias(f"_{i}") for i, v in enumerate(k)])
+    scale = F.exp((F.col("part") - F.max("part").over(Window.partitionBy(user))) * SCORE_RANGE)
+    sums = sums.withColumn("scale", scale).groupBy(user).agg(
+        F.sum("n").alias("n_history"),
+        F.array(*[F.sum(F.col("scale") * F.col(f"_{i}")) / F.sum(F.col("scale") * F.col("total")) for i in range(dim)])
+        .alias("pooled"))
     return (candidates.drop("candidate").join(sums, user, "left")
             .withColumn("n_history", F.coalesce("n_history", F.lit(0)))
             .withColumn("pooled", F.coalesce("pooled", zero_vector(dim))))

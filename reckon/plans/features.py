@@ -20,7 +20,7 @@ from reckon.operators.keys import dense_index
 from reckon.operators.ranking import top_k_per_group
 from reckon.operators.sequences import trailing_frames
 from reckon.plans.common import COUNTED_RATINGS_CTE, load, load_counted
-from reckon.session import ship_package
+from reckon.session import ship_package, written
 
 DIM = 8
 USER_T, MOVIE_T, OCCUPATION_T = 1, 2, 3
@@ -448,10 +448,11 @@ def pool_by_attention(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``user_id, movie_id`` (the latest movie), ``n_history`` and ``pooled``.
     """
-    counted = load_counted(spark, root)
-    table = movie_table(load(spark, root, "ratings"))
-    latest = _recent_rows(counted, 1).select("user_id", "movie_id")
-    events = lookup_vectors(counted.join(latest, ["user_id", "movie_id"], "left_anti"), "movie_id", table, "vector", DIM)
+    counted = written(load_counted(spark, root).select("user_id", "movie_id", "rated_at"))
+    table = movie_table(counted)
+    latest = written(_recent_rows(counted, 1).select("user_id", "movie_id"))
+    history = counted.join(latest.withColumnRenamed("movie_id", "_latest"), "user_id").where("movie_id <> _latest")
+    events = lookup_vectors(history.select("user_id", "movie_id"), "movie_id", table, "vector", DIM)
     return attention.pool_events_by_attention(
         events, lookup_vectors(latest, "movie_id", table, "candidate", DIM).select("user_id", "movie_id", "candidate"),
         attention.attention_params(DIM, ATTENTION_HIDDEN), DIM)

@@ -77,6 +77,23 @@ def test_attention_pools_whole_histories_like_brute_force(spark):
         assert r["n_history"] == len(h) and np.allclose(r["pooled"], want[0])
 
 
+def test_attention_reads_each_event_once_however_far_scores_are_apart(spark):
+    rng, read = np.random.default_rng(6), spark.sparkContext.accumulator(0)
+    history, candidate, params = rng.normal(size=(60, 3)) * 1000, rng.normal(size=3), attention.attention_params(3, 4)
+    scores = attention.attention_scores(candidate[None], history[None], params)[0]
+    assert np.ptp(scores) > 3 * attention.SCORE_RANGE
+
+    def vector(i):
+        read.add(1)
+        return history[i].tolist()
+
+    events = spark.range(60).select(F.lit(1).alias("user_id"), F.udf(vector, "array<double>")("id").alias("vector"))
+    (got,) = attention.pool_events_by_attention(
+        events, spark.createDataFrame([(1, candidate.tolist())], "user_id int, candidate array<double>"), params, 3).collect()
+    want, _ = attention.pool(candidate[None], history[None], np.ones((1, 60), bool), params)
+    assert read.value == got["n_history"] == 60 and np.allclose(got["pooled"], want[0])
+
+
 def test_pools_use_the_given_table(spark):
     events = spark.createDataFrame([(1, m, m) for m in (1, 2, 3, 4)], "user_id long, movie_id long, rated_at long")
     table = spark.createDataFrame([(1, [5.0, 1.0]), (2, [1.0, -2.0])], "movie_id long, vector array<double>")
