@@ -136,3 +136,15 @@ def test_machine_scores_and_steps_match_brute_force(aware):
         nudge[place] = tiny
         slope = (loss(weights + nudge) - loss(weights - nudge)) / (2 * tiny)
         assert np.isclose((weights - moved)[place] / 1e-3, slope, atol=1e-3)
+
+
+def test_factorization_machine_stores_each_feature_once_a_pass(spark, sf001, tmp_path, monkeypatch):
+    from reckon.operators import machines
+    from reckon.plans.click_models import factorization_machine
+    from reckon.plans.clicks import click_tables
+    monkeypatch.setattr(machines, "BLOCK_ROWS", 100)  # so that many features are in several blocks
+    factorization_machine(click_tables(spark, sf001)[0].cache(), str(tmp_path), passes=1)
+    stored = [spark.read.parquet(str(path)) for path in tmp_path.iterdir() if path.name != "scored"]
+    stored = [table for table in stored if {"key", "weights"} <= set(table.columns)]
+    assert len(stored) == 2
+    assert all(table.count() == table.select("key").distinct().count() for table in stored)
