@@ -349,7 +349,7 @@ FROM recent WHERE r <= {RECENT} GROUP BY user_id
 
 
 def pool_history(events: DataFrame, table: DataFrame, maxlen: int = RECENT, dim: int = DIM) -> DataFrame:
-    """Sum, mean and max of the preceding ``maxlen`` movie vectors for every event after a user's first.
+    """Sum, mean and max of the preceding ``maxlen`` movie vectors for every event after a user's first, and its own ``movie_vec``.
 
     ``table`` holds (movie_id, vector); a movie that it lacks counts as the zero vector.
 
@@ -363,13 +363,13 @@ def pool_history(events: DataFrame, table: DataFrame, maxlen: int = RECENT, dim:
 
     def build(df, w, frame):
         return df.select(
-            "user_id", "seq", "movie_id", "_context", "_chunk",
+            "user_id", "seq", "movie_id", "_context", "_chunk", *[f"_e{f}" for f in range(dim)],
             *[F.sum(f"_e{f}").over(frame).alias(f"_s{f}") for f in range(dim)],
             *[F.max(f"_e{f}").over(frame).alias(f"_m{f}") for f in range(dim)])
     pooled = trailing_frames(base, maxlen, build)
     pooled = pooled.filter(F.col("seq") >= 2).withColumn("_len", F.least(F.col("seq") - 1, F.lit(maxlen)))
     return pooled.select(
-        "user_id", "seq", "movie_id",
+        "user_id", "seq", "movie_id", F.array(*[F.col(f"_e{f}") for f in range(dim)]).alias("movie_vec"),
         F.array(*[F.col(f"_s{f}") for f in range(dim)]).alias("sum_vec"),
         F.array(*[F.col(f"_s{f}") / (F.col("_len") + F.lit(1e-8)) for f in range(dim)]).alias("mean_vec"),
         F.array(*[F.col(f"_m{f}") for f in range(dim)]).alias("max_vec"))
@@ -378,7 +378,7 @@ def pool_history(events: DataFrame, table: DataFrame, maxlen: int = RECENT, dim:
 def pool_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Sum, mean and max pools of each next-movie sample's history vectors."""
     counted = load_counted(spark, root)
-    return pool_history(counted, movie_table(load(spark, root, "ratings"))).drop("movie_id")
+    return pool_history(counted, movie_table(load(spark, root, "ratings"))).drop("movie_id", "movie_vec")
 
 
 def _pool_sql() -> str:
@@ -470,10 +470,9 @@ def assemble_features(events: DataFrame, viewers: DataFrame, user_vectors: DataF
     pools = pool_history(events, movie_vectors, maxlen, dim)
     length = F.least(F.col("seq") - 1, F.lit(maxlen))
     rows = lookup_vectors(pools, "user_id", user_vectors, "_user", dim)
-    rows = lookup_vectors(rows, "movie_id", movie_vectors, "_movie", dim)
     rows = rows.join(viewers.select("user_id", *numeric), "user_id", "left")
     return rows.select("user_id", "seq", "movie_id", F.concat(
-        "_user", "_movie", F.transform("sum_vec", lambda v: v / length),
+        "_user", "movie_vec", F.transform("sum_vec", lambda v: v / length),
         F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric])).alias("features"))
 
 

@@ -119,3 +119,14 @@ def test_fitted_factors_meet_their_bars(spark, sf01):
     fit = factorization.factor_loss(counted, p, q).first()
     mean = counted.agg(F.sum(F.col("rating") ** 2).alias("squares"), F.stddev_pop("rating").alias("spread")).first()
     assert fit["loss"] <= 0.15 * mean["squares"] and fit["rmse"] < mean["spread"]
+
+
+def test_model_inputs_look_up_each_movie_once(spark):
+    events = spark.createDataFrame([(1, m, m) for m in range(3)], "user_id long, movie_id long, rated_at long")
+    users = spark.createDataFrame([(1, [5.0, 6.0], 30)], "user_id long, vector array<double>, age int")
+    movies = spark.createDataFrame([(1, [1.0, 2.0]), (0, [3.0, 4.0])], "movie_id long, vector array<double>")
+    rows = features.assemble_features(events, users.drop("vector"), users.drop("age"), movies, ["age"], maxlen=2, dim=2)
+    assert {r["movie_id"]: r["features"] for r in rows.collect()} == {
+        1: [5, 6, 1, 2, 3, 4, 30], 2: [5, 6, 0, 0, 2, 3, 30]}
+    joins = rows._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter")
+    assert joins == 3  # movies, user vectors, users
